@@ -261,6 +261,63 @@ def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
     return reports.spend_by_amount_type(_model(spark, folder, tz=tz).categorised, tz)
 
 
+
+
+
+# broker feed ----------------------------------------------------------------
+
+def ingest_transaction_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed transactions decoded from the broker's transactions topic."""
+    from .sources import feed
+    return feed.decode_transactions(read_table(spark, folder, "txn_feed")).rows
+
+
+def ingest_category_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed merchant category updates decoded from the categories topic."""
+    from .sources import feed
+    return feed.decode_categories(read_table(spark, folder, "txn_feed")).rows
+
+
+def ingest_budget_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed budget updates decoded from the categories-budget topic."""
+    from .sources import feed
+    return feed.decode_budgets(read_table(spark, folder, "txn_feed")).rows
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rejects of landed rows and undecodable messages, by reason."""
+    from .operators import monitoring
+    return monitoring.reject_summary(read_table(spark, folder, "card_txns"),
+                                     read_table(spark, folder, "txn_feed"))
+
+
+def feed_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker lag of transaction messages per day."""
+    from .operators import monitoring
+    return monitoring.feed_lag_by_day(read_table(spark, folder, "txn_feed"))
+
+
+# sketches -------------------------------------------------------------------
+
+def approx_distinct_customers_per_merchant(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Estimated distinct customers per merchant and month (HLL sketches)."""
+    from .operators import sketches
+    txns = read_table(spark, folder, "card_txns")
+    return sketches.approx_distinct_customers(sketches.distinct_customer_sketches(txns, tz))
+
+
+def approx_spend_quantiles_by_category(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Approximate p50 / p90 / p99 amount per category and month."""
+    from .operators import sketches
+    return sketches.approx_spend_quantiles(_model(spark, folder, tz=tz).categorised, tz)
+
+
+def approx_top_merchants_by_count(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Heavy-hitter merchants per month from mergeable Misra-Gries summaries."""
+    from .operators import sketches
+    return sketches.heavy_hitter_merchants(read_table(spark, folder, "card_txns"), tz)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "SpendModel", "dim", "insights", "quality",
     "reports", "spend", "read_spend_tables", "read_table", "DEFAULT_AS_OF", "DEFAULT_TZ",

@@ -144,6 +144,10 @@ def _running(as_of: str = AS_OF) -> str:
 
 def queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     """Reference SQL per query name, for the given ``as_of`` and zone."""
+    return {**spend_queries(as_of, tz), **feed_queries()}
+
+
+def spend_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     v = _views(as_of, tz)
     vv = v + _versions()
     run = v + _running(as_of)
@@ -318,3 +322,66 @@ SELECT b.customer_id, b.category, b.longest_run::INTEGER AS longest_run,
                  AND r.e = l.lm), 0)::INTEGER AS latest_run
 FROM best b JOIN lastm l ON b.customer_id = l.customer_id AND b.category = l.category""",
     }
+
+
+def _feed(topic: str, fields: list[tuple[str, str, str]], lead: str = "WITH") -> str:
+    """Messages of one topic, once per key, with a flag for decodable ones."""
+    types = {"string": "('VARCHAR')", "number": "('BIGINT', 'UBIGINT', 'DOUBLE')", "integer": "('BIGINT', 'UBIGINT')"}
+    checks = " AND ".join(f"coalesce(json_type(j, '$.{name}') IN {types[kind]}, false)" for name, kind, _ in fields)
+    return f"""
+{lead} m AS (
+  SELECT * FROM txn_feed WHERE topic = '{topic}'
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "offset") = 1
+), p AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM m
+), d AS (
+  SELECT *, coalesce(j IS NOT NULL AND json_type(j) = 'OBJECT' AND {checks}, false) AS ok FROM p
+)
+"""
+
+
+def _extract(fields: list[tuple[str, str, str]]) -> str:
+    out = []
+    for name, kind, col in fields:
+        if kind == "string":
+            out.append(f"json_extract_string(j, '$.{name}') AS {col}")
+        elif kind == "number":
+            out.append(f"json_extract(j, '$.{name}')::DOUBLE AS {col}")
+        else:
+            out.append(f"epoch_ms(json_extract(j, '$.{name}')::BIGINT) AS {col}")
+    return ", ".join(out)
+
+
+TXN_FIELDS = [("transactionId", "string", "transaction_id"), ("customerId", "string", "customer_id"),
+              ("merchantCode", "string", "merchant_code"), ("transactionDesc", "string", "transaction_desc"),
+              ("amount", "number", "amount"), ("amountType", "string", "amount_type"),
+              ("timestamp", "integer", "ts")]
+CATEGORY_FIELDS = [("category", "string", "category"), ("merchantName", "string", "merchant_name"),
+                   ("merchantCode", "string", "merchant_code")]
+BUDGET_FIELDS = [("customerId", "string", "customer_id"), ("category", "string", "category"),
+                 ("monthlyBudget", "number", "monthly_budget")]
+
+
+def feed_queries() -> dict[str, str]:
+    return {
+        "ingest_transaction_feed": _feed("transactions", TXN_FIELDS)
+        + f'SELECT {_extract(TXN_FIELDS)}, "partition", "offset" FROM d WHERE ok',
+        "ingest_category_feed": _feed("categories", CATEGORY_FIELDS)
+        + f'SELECT {_extract(CATEGORY_FIELDS)}, "partition", "offset", "timestamp" FROM d WHERE ok',
+        "ingest_budget_feed": _feed("categories-budget", BUDGET_FIELDS)
+        + f'SELECT {_extract(BUDGET_FIELDS)}, "partition", "offset", "timestamp" FROM d WHERE ok',
+        "feed_lag_by_day": _feed("transactions", TXN_FIELDS) + f"""
+, r AS (SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS day,
+               trunc((epoch_ms("timestamp") - json_extract(j, '$.timestamp')::BIGINT) / 1000.0)::BIGINT AS lag
+        FROM d WHERE ok)
+SELECT day, count(*) AS messages, max(lag) AS max_lag_seconds,
+       sum(CASE WHEN lag > 3600 THEN 1 ELSE 0 END) AS over_hour, sum(CASE WHEN lag < 0 THEN 1 ELSE 0 END) AS future
+FROM r GROUP BY day""",
+        "reject_summary": _views() + _feed("transactions", TXN_FIELDS, lead=",") + """
+, u AS (
+  SELECT 'card_txns' AS source, (ts AT TIME ZONE 'UTC')::DATE AS day, reason FROM checked WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'txn_feed', ("timestamp" AT TIME ZONE 'UTC')::DATE, 'undecodable' FROM d WHERE NOT ok
+)
+SELECT source, day, reason, count(*) AS rejected FROM u GROUP BY source, day, reason""",
+    }
