@@ -67,6 +67,10 @@ class SpendModel:
     def accepted(self) -> DataFrame:
         return quality.accepted_transactions(self.tables.transactions)
 
+    def accepted_columns(self, columns: list[str]) -> DataFrame:
+        """Accepted rows, de-duplicated over only the columns a job needs."""
+        return quality.accepted_transactions(self.tables.transactions, columns)
+
     @cached_property
     def categorised(self) -> DataFrame:
         return cat.categorise(self.accepted, self.directory, self.directory_lookup)
@@ -87,7 +91,8 @@ class SpendModel:
     # stage two -----------------------------------------------------------
     @cached_property
     def totals(self) -> DataFrame:
-        return spend.monthly_totals_from_transactions(self.accepted, self.directory, self.tz,
+        rows = self.accepted_columns(["customer_id", "merchant_code", "amount", "ts"])
+        return spend.monthly_totals_from_transactions(rows, self.directory, self.tz,
                                                       self.directory_broadcastable)
 
     @cached_property

@@ -23,9 +23,16 @@ MAX_AMOUNT_TYPE_CHARS = 10
 MAX_NAME_CHARS = 255
 
 
-def distinct_transactions(txns: DataFrame) -> DataFrame:
-    """Landed rows with exact copies removed (copies share ``seq``)."""
-    return txns.dropDuplicates(["seq"])
+def distinct_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Landed rows with exact copies removed.
+
+    Copies are identical, so a keys-only ``distinct`` over the columns the
+    caller needs (always including ``seq``, which tells different rows
+    apart) removes them with a hash aggregate and shuffles only those
+    columns."""
+    if columns is not None:
+        txns = txns.select(*dict.fromkeys([*columns, "seq"]))
+    return txns.distinct()
 
 
 def reject_reason() -> F.Column:
@@ -47,12 +54,12 @@ def with_reject_reason(txns: DataFrame) -> DataFrame:
     return txns.withColumn("reason", reject_reason())
 
 
-def accepted_transactions(txns: DataFrame) -> DataFrame:
-    """Distinct landed rows that pass validation, columns unchanged.
+def accepted_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct landed rows that pass validation (optionally only ``columns``).
 
     Validation runs before the de-duplicating shuffle, so rejected rows are
     never shuffled (copies share every column, hence the same verdict)."""
-    return distinct_transactions(txns.where(reject_reason().isNull()))
+    return distinct_transactions(txns.where(reject_reason().isNull()), columns)
 
 
 def rejected_transactions(txns: DataFrame) -> DataFrame:

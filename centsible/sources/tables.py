@@ -48,16 +48,24 @@ class SpendTables:
     def directory_row_bound(self) -> int:
         """Upper bound on the rows of any directory-derived lookup."""
         if "directory" not in self._bounds:
-            self._bounds["directory"] = self.directory.count() + self.directory_updates.count()
+            self._bounds["directory"] = _count_both(self.directory, self.directory_updates)
         return self._bounds["directory"]
 
     def budget_row_bound(self) -> int:
         """Upper bound on the rows of any budget-derived lookup."""
         if "budgets" not in self._bounds:
-            self._bounds["budgets"] = self.budgets.count() + self.budget_updates.count()
+            self._bounds["budgets"] = _count_both(self.budgets, self.budget_updates)
         return self._bounds["budgets"]
 
 
+def _count_both(a: DataFrame, b: DataFrame) -> int:
+    """Rows of two tables, counted in one job."""
+    from pyspark.sql import functions as F
+
+    one = [F.lit(1).alias("one")]
+    return a.select(*one).unionByName(b.select(*one)).count()
+
+
 def read_spend_tables(spark: SparkSession, folder: str) -> SpendTables:
     """Read all spend tables found in ``folder``."""
     import os

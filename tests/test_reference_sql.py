@@ -1,0 +1,19 @@
+"""Every query with a plain-SQL statement of its rules matches it in DuckDB,
+on the small tables and on the tables full of odd rows."""
+
+import pytest
+
+from centsible import jobs
+from centsible.operators import sql
+
+from .frames import diff, duckdb_for
+
+NAMES = sorted(sql.queries())
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    ok, message = diff(getattr(jobs, name)(spark, folder), duckdb_for(folder), sql.queries()[name])
+    assert ok, message
