@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .model import DEFAULT_AS_OF, DEFAULT_TZ, SpendModel
+from .operators import categorise as cat
 from .operators import dimensions as dim
 from .operators import insights, quality, reports, spend
 from .schemas import CATEGORISED_COLUMNS, COMPARISON_COLUMNS, MONTH_KEY
@@ -318,7 +319,209 @@ def approx_top_merchants_by_count(spark: SparkSession, folder: str, tz: str = DE
     return sketches.heavy_hitter_merchants(read_table(spark, folder, "card_txns"), tz)
 
 
+
+
+
+# table-writing runs ---------------------------------------------------------
+
+# Fixed creation stamps for merge demonstrations, so their output is checkable.
+FIRST_WRITE = "2025-01-01 00:00:00"
+SECOND_WRITE = "2025-01-02 00:00:00"
+
+
+def midpoint_seq(spark: SparkSession, folder: str) -> int:
+    """Default split point of the arrival order: midway between the first and
+    last ``seq`` (one scalar aggregate)."""
+    row = read_table(spark, folder, "card_txns").agg(
+        ((F.min("seq") + F.max("seq")) / 2).cast("long").alias("cut")).first()
+    return int(row["cut"])
+
+
+def _store(spark: SparkSession, name: str, output: str | None):
+    from .plans.store import TableStore
+    from .session import new_scratch_folder
+    return TableStore(spark, output or new_scratch_folder(spark, name))
+
+
+def categorise_transactions_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stage one as a table job: validate, categorise and append to the
+    categorised table (processed = false), writing rejects alongside."""
+    from .plans import stages
+    m = _model(spark, folder)
+    store = _store(spark, "categorise", output)
+    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
+    return stages.read(store, stages.CATEGORISED).select(*CATEGORISED_COLUMNS)
+
+
+def compare_budgets(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                    output: str | None = None, created_at=None) -> DataFrame:
+    """Stage two as a table job: compare unprocessed categorised rows, upsert
+    the comparison table and mark compared transactions processed."""
+    from .plans import stages
+    m = _model(spark, folder, as_of, tz)
+    store = _store(spark, "compare", output)
+    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
+    stages.run_compare(store, m.budgets, as_of, tz, 2, created_at)
+    return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
+
+
+def generate_customer_insights(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                               output: str | None = None, created_at=None) -> DataFrame:
+    """Stage three as a table job: one sentence per stored comparison,
+    upserted into the insights table (only the message is replaced)."""
+    from .plans import stages
+    m = _model(spark, folder, as_of, tz)
+    store = _store(spark, "insights", output)
+    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
+    stages.run_compare(store, m.budgets, as_of, tz, 2, created_at)
+    stages.run_insights(store, 3, created_at)
+    return stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message", "created_at")
+
+
+def _comparison_before_and_after(spark, folder, cut, as_of, tz):
+    m = _model(spark, folder, as_of, tz)
+    before = SpendModel(read_spend_tables(spark, folder), as_of, tz)
+    before.tables.transactions = before.tables.transactions.where(F.col("seq") < F.lit(cut))
+    return m, before.comparison, m.comparison
+
+
+def upsert_budget_comparisons(spark: SparkSession, folder: str, cut: int | None = None, as_of=DEFAULT_AS_OF,
+                              tz: str = DEFAULT_TZ, t1=FIRST_WRITE, t2=SECOND_WRITE,
+                              output: str | None = None) -> DataFrame:
+    """Merge the comparisons of all rows into those of the rows before ``cut``."""
+    from .plans import stages
+    cut = midpoint_seq(spark, folder) if cut is None else cut
+    _, target, update = _comparison_before_and_after(spark, folder, cut, as_of, tz)
+    store = _store(spark, "upsert-comparisons", output)
+    store.publish(stages.COMPARISONS, target.withColumn("created_at", F.lit(t1).cast("timestamp")), 1)
+    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.COMPARISONS), update, MONTH_KEY,
+                                             stages.COMPARISON_VALUES, new_stamp=F.lit(t2).cast("timestamp"))
+    store.publish(stages.COMPARISONS, merged, 2, touched=touched)
+    return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
+
+
+def upsert_customer_insights(spark: SparkSession, folder: str, cut: int | None = None, as_of=DEFAULT_AS_OF,
+                             tz: str = DEFAULT_TZ, t1=FIRST_WRITE, t2=SECOND_WRITE,
+                             output: str | None = None) -> DataFrame:
+    """Merge fresh insight messages into those of the rows before ``cut``."""
+    from .plans import stages
+    cut = midpoint_seq(spark, folder) if cut is None else cut
+    _, target, update = _comparison_before_and_after(spark, folder, cut, as_of, tz)
+    store = _store(spark, "upsert-insights", output)
+    store.publish(stages.INSIGHTS, insights.customer_insights(target, t1), 1)
+    fresh = insights.with_insight_message(update).select(*MONTH_KEY, "insight_message")
+    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.INSIGHTS), fresh, MONTH_KEY,
+                                             ["insight_message"], new_stamp=F.lit(t2).cast("timestamp"))
+    store.publish(stages.INSIGHTS, merged, 2, touched=touched)
+    return stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message", "created_at")
+
+
+def mark_processed_transactions(spark: SparkSession, folder: str, cut: int | None = None,
+                                output: str | None = None) -> DataFrame:
+    """Mark processed every categorised row sharing an id with a budgeted row
+    that arrived before ``cut``."""
+    from .plans import stages
+    cut = midpoint_seq(spark, folder) if cut is None else cut
+    m = _model(spark, folder)
+    store = _store(spark, "mark-processed", output)
+    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
+    table = stages.read(store, stages.CATEGORISED)
+    compared = (table.where(F.col("seq") < F.lit(cut))
+                .join(m.budgets.select("customer_id", "category"), ["customer_id", "category"], "left_semi"))
+    stages.mark_processed(store, compared, 2, table)
+    return stages.read(store, stages.CATEGORISED).select("seq", "transaction_id", "customer_id", "category",
+                                                         "processed")
+
+
+def incremental_categorisation(spark: SparkSession, folder: str, cut: int | None = None,
+                               output: str | None = None) -> DataFrame:
+    """Two runs over a growing table; the second processes only arrivals
+    after the last seq the first one read."""
+    from .plans import stages
+    cut = midpoint_seq(spark, folder) if cut is None else cut
+    m = _model(spark, folder)
+    store = _store(spark, "incremental", output)
+    for version, visible in ((1, m.tables.transactions.where(F.col("seq") < F.lit(cut))),
+                             (2, m.tables.transactions)):
+        incremental_run(store, visible, m, version)
+    return stages.read(store, stages.CATEGORISED).select(*CATEGORISED_COLUMNS)
+
+
+def incremental_run(store, txns: DataFrame, model: SpendModel, version: int) -> None:
+    """Categorise the rows of ``txns`` that arrived after the stored mark."""
+    from .plans import stages
+    seen = store.read_mark("categorise_seq", before=version)
+    new = txns if seen is None else txns.where(F.col("seq") > F.lit(seen))
+    last = new.agg(F.max("seq").alias("s")).first()["s"]
+    stages.run_categorise(store, new, model.directory, version, model.directory_lookup)
+    store.write_mark("categorise_seq", version, last if last is not None else seen)
+
+
+def changed_comparison_keys(spark: SparkSession, folder: str, cut: int | None = None, as_of=DEFAULT_AS_OF,
+                            tz: str = DEFAULT_TZ) -> DataFrame:
+    """Month keys whose comparison is new or different after the rows from
+    ``cut`` on arrive."""
+    cut = midpoint_seq(spark, folder) if cut is None else cut
+    _, before, after = _comparison_before_and_after(spark, folder, cut, as_of, tz)
+    old = before.select(*MONTH_KEY, *[F.col(c).alias(f"old_{c}") for c in
+                                      ("spent_amount", "budget", "actual_monthly_budget", "flag")])
+    j = after.join(old, MONTH_KEY, "left")
+    differs = F.lit(False)
+    for c in ("spent_amount", "budget", "actual_monthly_budget", "flag"):
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    return (j.where(F.col("old_flag").isNull() | differs)
+            .select(*MONTH_KEY, F.when(F.col("old_flag").isNull(), "new").otherwise("changed").alias("change"),
+                    "flag", F.col("old_flag")))
+
+
+def refresh_comparisons_for_budget_edits(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                                         tz: str = DEFAULT_TZ, t1=FIRST_WRITE, t2=SECOND_WRITE,
+                                         output: str | None = None) -> DataFrame:
+    """Recompute stored comparisons only for pairs whose budget was edited."""
+    from .plans import stages
+    m = _model(spark, folder, as_of, tz)
+    baseline = dim.chosen_baseline_budgets(m.tables.budgets)
+    store = _store(spark, "budget-edits", output)
+    stored = spend.compare(m.totals, baseline, as_of, m.budget_lookup)
+    store.publish(stages.COMPARISONS, stored.withColumn("created_at", F.lit(t1).cast("timestamp")), 1)
+    store.publish(stages.INSIGHTS, insights.customer_insights(stored, t1), 1)
+    edited = m.budgets
+    changed = (edited.join(baseline.withColumnRenamed("monthly_budget", "_was"), ["customer_id", "category"], "left")
+               .where(~F.col("monthly_budget").eqNullSafe(F.col("_was")))
+               .select("customer_id", "category", "monthly_budget"))
+    fresh = spend.compare(m.totals, changed, as_of)
+    merged, touched, delta = stages.merge_by_key(stages.read(store, stages.COMPARISONS), fresh, MONTH_KEY,
+                                                 stages.COMPARISON_VALUES, new_stamp=F.lit(t2).cast("timestamp"))
+    store.publish(stages.COMPARISONS, merged, 2, touched=touched)
+    stages.run_insights(store, 2, t2, comparisons=delta)
+    return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
+
+
+def backfill_budget_comparisons(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                                output: str | None = None, created_at=None) -> DataFrame:
+    """Categorise, compare and explain the whole history, then publish the
+    comparison and insight tables by year and month, replacing only the
+    partitions the backfill touched.  Returns comparisons with their insight."""
+    from .plans import stages
+    m = _model(spark, folder, as_of, tz)
+    store = _store(spark, "backfill", output)
+    version = store.next_version([stages.CATEGORISED, stages.COMPARISONS, stages.INSIGHTS])
+    rows = stages._utc_partition(m.categorised).select(*stages.CATEGORISED_SCHEMA.fieldNames())
+    store.publish(stages.CATEGORISED, rows, version)
+    rejects = stages._utc_partition(quality.rejected_transactions(m.tables.transactions).unionByName(
+        cat.oversized_entry_rejects(m.accepted, m.directory, m.directory_lookup)))
+    store.publish(stages.REJECTS, rejects.select(*stages.REJECTS_SCHEMA.fieldNames()), version)
+    stamp = stages._stamp(created_at)
+    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version), m.comparison,
+                                             MONTH_KEY, stages.COMPARISON_VALUES, new_stamp=stamp)
+    store.publish(stages.COMPARISONS, merged, version, touched=touched)
+    stages.run_insights(store, version, created_at, comparisons=m.comparison)
+    comparisons = stages.read(store, stages.COMPARISONS)
+    messages = stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message")
+    return comparisons.join(messages, MONTH_KEY).select(*COMPARISON_COLUMNS, "insight_message")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "SpendModel", "dim", "insights", "quality",
-    "reports", "spend", "read_spend_tables", "read_table", "DEFAULT_AS_OF", "DEFAULT_TZ",
+    "reports", "spend", "cat", "FIRST_WRITE", "SECOND_WRITE", "read_spend_tables", "read_table", "DEFAULT_AS_OF", "DEFAULT_TZ",
     "CATEGORISED_COLUMNS", "COMPARISON_COLUMNS", "MONTH_KEY"}]
