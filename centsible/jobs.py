@@ -333,7 +333,7 @@ def midpoint_seq(spark: SparkSession, folder: str) -> int:
     """Default split point of the arrival order: midway between the first and
     last ``seq`` (one scalar aggregate)."""
     row = read_table(spark, folder, "card_txns").agg(
-        ((F.min("seq") + F.max("seq")) / 2).cast("long").alias("cut")).first()
+        F.expr("(min(seq) + max(seq)) div 2").alias("cut")).first()
     return int(row["cut"])
 
 

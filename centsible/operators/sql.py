@@ -12,10 +12,10 @@ AS_OF = "2024-12-31"
 TZ = "UTC"
 
 
-def _views(as_of: str = AS_OF, tz: str = TZ) -> str:
+def _views(as_of: str = AS_OF, tz: str = TZ, txn_filter: str = "TRUE", budgets: str = "eff_budget") -> str:
     return f"""
 WITH txn AS (
-  SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+  SELECT * FROM card_txns WHERE {txn_filter} QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
 ), checked AS (
   SELECT *,
     CASE
@@ -68,7 +68,7 @@ WITH txn AS (
          (b.monthly_budget::DOUBLE / day(last_day(t.pday))::DOUBLE)
            * (CASE WHEN DATE '{as_of}' < t.pday THEN day(DATE '{as_of}') ELSE day(t.pday) END)::DOUBLE AS budget,
          b.monthly_budget::DOUBLE AS actual_monthly_budget, t.pday, t.latest_day, b.monthly_budget AS mb
-  FROM totals t JOIN eff_budget b ON t.customer_id = b.customer_id AND t.category = b.category
+  FROM totals t JOIN {budgets} b ON t.customer_id = b.customer_id AND t.category = b.category
 ), compared AS (
   SELECT *, CASE WHEN spent_amount > budget THEN 'OVERSPENT' ELSE 'UNDERSPENT' END AS flag FROM comparison
 )
@@ -144,7 +144,7 @@ def _running(as_of: str = AS_OF) -> str:
 
 def queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     """Reference SQL per query name, for the given ``as_of`` and zone."""
-    return {**spend_queries(as_of, tz), **feed_queries()}
+    return {**spend_queries(as_of, tz), **feed_queries(), **table_queries(as_of, tz)}
 
 
 def spend_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
@@ -385,3 +385,50 @@ FROM r GROUP BY day""",
 )
 SELECT source, day, reason, count(*) AS rejected FROM u GROUP BY source, day, reason""",
     }
+
+
+CUT = "(SELECT (min(seq) + max(seq)) // 2 FROM card_txns)"
+FIRST_WRITE = "TIMESTAMP '2025-01-01 00:00:00'"
+SECOND_WRITE = "TIMESTAMP '2025-01-02 00:00:00'"
+KEY_MATCH = "a.customer_id = b.customer_id AND a.category = b.category AND a.month = b.month AND a.year = b.year"
+
+
+def _compared(as_of: str, tz: str, txn_filter: str = "TRUE", budgets: str = "eff_budget",
+              extra: str = "") -> str:
+    return f"({_views(as_of, tz, txn_filter, budgets)} SELECT {COMPARISON_COLS}{extra} FROM compared)"
+
+
+def table_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
+    v = _views(as_of, tz)
+    msg = ", " + _message() + " AS insight_message"
+    before = _compared(as_of, tz, f"seq < {CUT}")
+    after = _compared(as_of, tz)
+    return {
+        "backfill_budget_comparisons": v + f"SELECT {COMPARISON_COLS}{msg} FROM compared",
+        "incremental_categorisation": v + f"SELECT {CATEGORISED_COLS} FROM categorised",
+        "upsert_budget_comparisons": f"""
+SELECT a.*, CASE WHEN EXISTS (SELECT 1 FROM {before} b WHERE {KEY_MATCH}) THEN {FIRST_WRITE}
+                 ELSE {SECOND_WRITE} END AS created_at
+FROM {after} a""",
+        "upsert_customer_insights": f"""
+SELECT a.customer_id, a.category, a.month, a.year, a.insight_message,
+       CASE WHEN EXISTS (SELECT 1 FROM {before} b WHERE {KEY_MATCH}) THEN {FIRST_WRITE}
+            ELSE {SECOND_WRITE} END AS created_at
+FROM {_compared(as_of, tz, extra=msg)} a""",
+        "changed_comparison_keys": f"""
+SELECT a.customer_id, a.category, a.month, a.year,
+       CASE WHEN b.flag IS NULL THEN 'new' ELSE 'changed' END AS change, a.flag, b.flag AS old_flag
+FROM {after} a LEFT JOIN {before} b ON {KEY_MATCH}
+WHERE b.flag IS NULL OR a.spent_amount <> b.spent_amount OR a.budget <> b.budget
+   OR a.actual_monthly_budget <> b.actual_monthly_budget OR a.flag <> b.flag""",
+        "refresh_comparisons_for_budget_edits": f"""
+SELECT a.*, CASE WHEN EXISTS (SELECT 1 FROM {_compared(as_of, tz, budgets='base_budget')} b WHERE {KEY_MATCH})
+                 THEN {FIRST_WRITE} ELSE {SECOND_WRITE} END AS created_at
+FROM {after} a""",
+        "mark_processed_transactions": v + f"""
+SELECT seq, transaction_id, customer_id, category,
+       transaction_id IN (SELECT c.transaction_id FROM categorised c JOIN eff_budget b
+                          ON c.customer_id = b.customer_id AND c.category = b.category
+                          WHERE c.seq < {CUT}) AS processed
+FROM categorised""",
+    }
