@@ -521,6 +521,64 @@ def backfill_budget_comparisons(spark: SparkSession, folder: str, as_of=DEFAULT_
     return comparisons.join(messages, MONTH_KEY).select(*COMPARISON_COLUMNS, "insight_message")
 
 
+
+
+
+# streaming ------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str, output: str | None) -> str:
+    from .session import new_scratch_folder
+    return output or new_scratch_folder(spark, name)
+
+
+def spend_tracker_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                         output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live job: categorise, compare and explain the transaction and
+    update streams as one checkpointed query; returns the comparison table
+    once all input is consumed."""
+    from .streaming import tracker
+    tables = tracker.run_to_end(spark, folder, _stream_root(spark, "tracker", output), as_of, tz,
+                                max_files_per_trigger)
+    return tracker.comparisons(spark, tables).select(*COMPARISON_COLUMNS)
+
+
+def live_budget_tracking_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                                output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running month totals over the categorised stream, re-compared on every
+    batch; returns the comparison table."""
+    return spend_tracker_stream(spark, folder, as_of, tz, output, max_files_per_trigger)
+
+
+def live_categorisation_stream(spark: SparkSession, folder: str, output: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Categorise the transaction stream against a directory that changes
+    while the job runs; returns the categorised table."""
+    from .plans import stages
+    from .plans.store import TableStore
+    from .streaming import tracker
+    tables = tracker.run_to_end(spark, folder, _stream_root(spark, "categorise-stream", output), DEFAULT_AS_OF,
+                                DEFAULT_TZ, max_files_per_trigger, compare=False)
+    return stages.read(TableStore(spark, tables), stages.CATEGORISED).select(*CATEGORISED_COLUMNS)
+
+
+def backlog_release_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                           output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Comparisons released by a pair's first budget after its rows waited."""
+    from .streaming import tracker
+    tables = tracker.run_to_end(spark, folder, _stream_root(spark, "backlog", output), as_of, tz,
+                                max_files_per_trigger)
+    return tracker.released_backlog(spark, tables, read_table(spark, folder, "budget_plans"), tz)
+
+
+def live_insight_refresh_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                                output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Insight sentences kept in step with the streamed comparisons."""
+    from .streaming import tracker
+    tables = tracker.run_to_end(spark, folder, _stream_root(spark, "insight-stream", output), as_of, tz,
+                                max_files_per_trigger)
+    return tracker.insight_table(spark, tables).select(*MONTH_KEY, "insight_message", "created_at")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "SpendModel", "dim", "insights", "quality",
     "reports", "spend", "cat", "FIRST_WRITE", "SECOND_WRITE", "read_spend_tables", "read_table", "DEFAULT_AS_OF", "DEFAULT_TZ",

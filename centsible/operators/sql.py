@@ -126,6 +126,27 @@ CATEGORISED_COLS = ("transaction_id, customer_id, category, merchant_code, merch
 TXN_COLS = "transaction_id, customer_id, merchant_code, transaction_desc, amount, amount_type, ts, seq"
 
 
+def _as_of_arrival(as_of: str = AS_OF) -> str:
+    return f"""
+, t AS (
+  SELECT customer_id, category, month, year, sum(amount) AS spent, max(seq) AS last_seq,
+         arg_max(day, seq) AS pday
+  FROM categorised_at_arrival GROUP BY customer_id, category, month, year
+), has_base AS (SELECT DISTINCT customer_id, category FROM base_budget),
+bv AS (
+  SELECT v.*, CASE WHEN v.is_first AND hb.customer_id IS NULL THEN NULL ELSE v.valid_from END AS starts_at
+  FROM budget_versions v LEFT JOIN has_base hb ON v.customer_id = hb.customer_id AND v.category = hb.category
+), c AS (
+  SELECT t.customer_id, t.category, t.month, t.year, t.spent::DOUBLE AS spent_amount,
+         (bv.monthly_budget::DOUBLE / day(last_day(t.pday))::DOUBLE)
+           * (CASE WHEN DATE '{as_of}' < t.pday THEN day(DATE '{as_of}') ELSE day(t.pday) END)::DOUBLE AS budget,
+         bv.monthly_budget::DOUBLE AS actual_monthly_budget
+  FROM t JOIN bv ON t.customer_id = bv.customer_id AND t.category = bv.category
+   AND (bv.starts_at IS NULL OR bv.starts_at <= t.last_seq) AND (bv.valid_to IS NULL OR t.last_seq < bv.valid_to)
+)
+"""
+
+
 def _running(as_of: str = AS_OF) -> str:
     return f"""
 , running AS (
@@ -144,7 +165,7 @@ def _running(as_of: str = AS_OF) -> str:
 
 def queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     """Reference SQL per query name, for the given ``as_of`` and zone."""
-    return {**spend_queries(as_of, tz), **feed_queries(), **table_queries(as_of, tz)}
+    return {**spend_queries(as_of, tz), **feed_queries(), **table_queries(as_of, tz), **stream_queries(as_of, tz)}
 
 
 def spend_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
@@ -207,23 +228,7 @@ SELECT customer_id, category, monthly_budget, valid_from, valid_to FROM budget_v
 SELECT c.seq, c.transaction_id, c.merchant_code, c.category AS category_at_arrival, d.category AS category_now
 FROM categorised_at_arrival c JOIN eff_dir d ON c.merchant_code = d.merchant_code
 WHERE c.category <> d.category""",
-        "comparisons_as_of_arrival": vv + f"""
-, t AS (
-  SELECT customer_id, category, month, year, sum(amount) AS spent, max(seq) AS last_seq,
-         arg_max(day, seq) AS pday
-  FROM categorised_at_arrival GROUP BY customer_id, category, month, year
-), has_base AS (SELECT DISTINCT customer_id, category FROM base_budget),
-bv AS (
-  SELECT v.*, CASE WHEN v.is_first AND hb.customer_id IS NULL THEN NULL ELSE v.valid_from END AS starts_at
-  FROM budget_versions v LEFT JOIN has_base hb ON v.customer_id = hb.customer_id AND v.category = hb.category
-), c AS (
-  SELECT t.customer_id, t.category, t.month, t.year, t.spent::DOUBLE AS spent_amount,
-         (bv.monthly_budget::DOUBLE / day(last_day(t.pday))::DOUBLE)
-           * (CASE WHEN DATE '{as_of}' < t.pday THEN day(DATE '{as_of}') ELSE day(t.pday) END)::DOUBLE AS budget,
-         bv.monthly_budget::DOUBLE AS actual_monthly_budget
-  FROM t JOIN bv ON t.customer_id = bv.customer_id AND t.category = bv.category
-   AND (bv.starts_at IS NULL OR bv.starts_at <= t.last_seq) AND (bv.valid_to IS NULL OR t.last_seq < bv.valid_to)
-)
+        "comparisons_as_of_arrival": vv + _as_of_arrival(as_of) + """
 SELECT *, CASE WHEN spent_amount > budget THEN 'OVERSPENT' ELSE 'UNDERSPENT' END AS flag FROM c""",
         "running_budget_comparison": run + f"""
 SELECT transaction_id, seq, {COMPARISON_COLS} FROM running_flag""",
@@ -432,3 +437,29 @@ SELECT seq, transaction_id, customer_id, category,
                           WHERE c.seq < {CUT}) AS processed
 FROM categorised""",
     }
+
+
+def stream_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
+    q = spend_queries(as_of, tz)
+    vv = _views(as_of, tz) + _versions()
+    return {
+        "spend_tracker_stream": q["comparisons_as_of_arrival"],
+        "spend_tracker_restart": q["comparisons_as_of_arrival"],
+        "live_budget_tracking_stream": q["comparisons_as_of_arrival"],
+        "live_categorisation_stream": q["categorise_as_of_arrival"],
+        "backlog_release_stream": vv + _as_of_arrival(as_of) + """
+, first_row AS (
+  SELECT customer_id, category, month, year, min(seq) AS first_seq FROM categorised_at_arrival
+  GROUP BY customer_id, category, month, year
+), first_budget AS (
+  SELECT customer_id, category, min(seq) AS released_by FROM budget_updates u
+  WHERE NOT EXISTS (SELECT 1 FROM budget_plans p WHERE p.customer_id = u.customer_id AND p.category = u.category)
+  GROUP BY customer_id, category
+)
+SELECT c.customer_id, c.category, c.month, c.year, c.spent_amount, c.budget,
+       CASE WHEN c.spent_amount > c.budget THEN 'OVERSPENT' ELSE 'UNDERSPENT' END AS flag, f.released_by
+FROM c JOIN first_row r ON c.customer_id = r.customer_id AND c.category = r.category AND c.month = r.month
+ AND c.year = r.year
+JOIN first_budget f ON c.customer_id = f.customer_id AND c.category = f.category
+WHERE r.first_seq < f.released_by""",
+    }
