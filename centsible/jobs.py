@@ -579,6 +579,53 @@ def live_insight_refresh_stream(spark: SparkSession, folder: str, as_of=DEFAULT_
     return tracker.insight_table(spark, tables).select(*MONTH_KEY, "insight_message", "created_at")
 
 
+
+
+
+# models and forecasts -------------------------------------------------------
+
+def merchant_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant codes grouped into businesses by shared normalised names."""
+    from .operators import clusters
+    t = read_spend_tables(spark, folder)
+    return clusters.merchant_name_clusters(t.directory, t.directory_updates)
+
+
+def predict_unknown_merchant_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested categories for unknown merchants' transactions, learned from
+    descriptors of known ones (with held-out rows to measure accuracy)."""
+    from .operators import learning
+    m = _model(spark, folder)
+    return learning.predict_categories(m.categorised, m.unknown)
+
+
+def customer_spend_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Customer segments by k-means over category spend shares."""
+    from .operators import learning
+    return learning.customer_segments(_model(spark, folder).categorised, k)
+
+
+def month_end_overspend_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                                 tz: str = DEFAULT_TZ) -> DataFrame:
+    """Pairs projected, part-way through the month, to end over budget."""
+    from .operators import forecasts
+    m = _model(spark, folder, as_of, tz)
+    return forecasts.month_end_forecast(m.totals, m.budgets, as_of)
+
+
+def spend_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each categorised amount is for its customer and category."""
+    from .operators import forecasts
+    return forecasts.anomaly_scores(_model(spark, folder).categorised)
+
+
+def budget_suggestions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Suggested monthly budgets for unbudgeted or persistently missed pairs."""
+    from .operators import forecasts
+    m = _model(spark, folder, as_of, tz)
+    return forecasts.budget_suggestions(m.totals, m.comparison, m.budgets)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "SpendModel", "dim", "insights", "quality",
     "reports", "spend", "cat", "FIRST_WRITE", "SECOND_WRITE", "read_spend_tables", "read_table", "DEFAULT_AS_OF", "DEFAULT_TZ",

@@ -60,12 +60,15 @@ def approx_spend_quantiles(categorised: DataFrame, tz: str = "UTC") -> DataFrame
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def _reduce(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: keep at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {code: n - cut for code, n in counts.items() if n > cut}
+def _reducer(k: int):
+    """Misra-Gries reduction to at most k counters (a closure, so tasks need
+    nothing but the standard library)."""
+    def reduce(counts: dict) -> dict:
+        if len(counts) <= k:
+            return counts
+        cut = sorted(counts.values(), reverse=True)[k]
+        return {code: n - cut for code, n in counts.items() if n > cut}
+    return reduce
 
 
 _SUMMARY = T.StructType([
@@ -76,6 +79,9 @@ _SUMMARY = T.StructType([
 
 
 def _partition_summaries(k: int):
+    reduce = _reducer(k)
+    columns = [f.name for f in _SUMMARY.fields]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries: dict = {}
         seen: dict = {}
@@ -86,23 +92,26 @@ def _partition_summaries(k: int):
                 counters = summaries.setdefault((year, month), {})
                 for code, n in group["merchant_code"].value_counts().items():
                     counters[code] = counters.get(code, 0) + int(n)
-                summaries[(year, month)] = _reduce(counters, k)
+                summaries[(year, month)] = reduce(counters)
                 seen[(year, month)] = seen.get((year, month), 0) + len(group)
         out = [(y, m, code, n, 0) for (y, m), c in summaries.items() for code, n in c.items()]
         out += [(y, m, None, 0, n) for (y, m), n in seen.items()]
         if out:
-            yield pd.DataFrame(out, columns=[f.name for f in _SUMMARY.fields])
+            yield pd.DataFrame(out, columns=columns)
     return summarise
 
 
 def _merge(k: int):
+    reduce = _reducer(k)
+    columns = [f.name for f in _SUMMARY.fields]
+
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         total = int(pdf["rows_seen"].sum())
         counts = pdf.dropna(subset=["merchant_code"]).groupby("merchant_code")["approx_count"].sum()
-        kept = _reduce({c: int(n) for c, n in counts.items()}, k)
+        kept = reduce({c: int(n) for c, n in counts.items()})
         year, month = int(pdf["year"].iloc[0]), int(pdf["month"].iloc[0])
         rows = [(year, month, c, n, total) for c, n in kept.items()]
-        return pd.DataFrame(rows, columns=[f.name for f in _SUMMARY.fields])
+        return pd.DataFrame(rows, columns=columns)
     return merge
 
 
