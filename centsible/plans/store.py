@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 PARTITIONS = ["year", "month"]
+MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                               T.StructField("data_v", T.LongType())])
 
 
 class TableStore:
@@ -32,8 +34,9 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _manifests(self, name: str) -> DataFrame | None:
+        full = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("v", T.LongType())])
         try:
-            return self.spark.read.parquet(f"{self._table(name)}/_manifest")
+            return self.spark.read.schema(full).parquet(f"{self._table(name)}/_manifest")
         except AnalysisException:
             return None
 
@@ -79,27 +82,30 @@ class TableStore:
         ``touched``) afterwards hold exactly ``rows``.  ``append``: ``rows``
         are added to whatever their partitions already hold.  The previous
         state is the newest version below ``version``, so a replay of the
-        same version gives the same table."""
+        same version gives the same table.  The manifest is metadata (one
+        entry per partition), kept on the driver."""
         data = f"{self._table(name)}/data"
         rows = rows.persist()
-        (rows.withColumn("v", F.lit(version).cast("long"))
-         .write.partitionBy(*PARTITIONS, "v").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(data))
-        written = self.spark.createDataFrame(
-            [(r["year"], r["month"]) for r in rows.select(*PARTITIONS).distinct().collect()],
-            "year int, month int")
+        written = {(r["year"], r["month"]) for r in rows.select(*PARTITIONS).distinct().collect()}
+        replaced = set(written)
+        if mode == "replace" and touched is not None:
+            replaced |= {(r["year"], r["month"]) for r in touched.select(*PARTITIONS).distinct().collect()}
+        if not replaced:
+            rows.unpersist()
+            return
+        if written:
+            (rows.withColumn("v", F.lit(version).cast("long"))
+             .write.partitionBy(*PARTITIONS, "v").mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").parquet(data))
         rows.unpersist()
         _, old = self._in_force(name, version)
-        schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-                               T.StructField("data_v", T.LongType())])
-        previous = self.spark.createDataFrame([(p["year"], p["month"], p["data_v"]) for p in old], schema)
-        if mode == "replace":
-            replaced = written if touched is None else written.unionByName(touched.select(*PARTITIONS))
-            previous = previous.join(replaced.distinct(), PARTITIONS, "left_anti")
-        manifest = previous.unionByName(written.withColumn("data_v", F.lit(version).cast("long")))
-        (manifest.coalesce(1).write.mode("overwrite")
+        kept = [(p["year"], p["month"], p["data_v"]) for p in old
+                if mode == "append" or (p["year"], p["month"]) not in replaced]
+        entries = kept + [(y, m, version) for y, m in sorted(written)]
+        (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(f"{self._table(name)}/_manifest/v={version}"))
-        self._known.pop(name, None)
+        known = [e for e in self._entries(name) if e[3] != version]
+        self._known[name] = known + [(y, m, d, version) for y, m, d in entries]
 
     def write_mark(self, name: str, version: int, value: int | None) -> None:
         """Record a small progress value (such as the last seq read)."""
@@ -117,6 +123,15 @@ class TableStore:
         row = marks.orderBy(F.col("v").desc()).select("value").first()
         return None if row is None else row["value"]
 
+    def read_mark_at(self, name: str, version: int) -> int | None:
+        """The value recorded by exactly ``version``, if any."""
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/_marks/{name}")
+        except AnalysisException:
+            return None
+        row = marks.where(F.col("v") == version).select("value").first()
+        return None if row is None else row["value"]
+
     def next_version(self, names: list[str]) -> int:
         """One more than the newest version of any of ``names``."""
         versions = [v for v in (self.version(n) for n in names) if v is not None]

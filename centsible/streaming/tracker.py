@@ -121,7 +121,23 @@ class SpendTracker:
         if self.after_batch:
             self.after_batch(batch_id)
 
+    def _batch_stamp(self, store: TableStore, version: int):
+        """Creation time of rows first written by this batch.  The first
+        attempt records it; a replay of the batch reuses it, so replaying
+        leaves even creation times unchanged."""
+        import datetime as dt
+
+        if self.created_at is not None:
+            return self.created_at
+        recorded = store.read_mark_at("batch_time", version)
+        if recorded is None:
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            recorded = int((now - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+            store.write_mark("batch_time", version, recorded)
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=recorded)
+
     def _process(self, store: TableStore, batch: DataFrame, version: int) -> None:
+        stamp_value = self._batch_stamp(store, version)
         dir_updates = batch.where(F.col("kind") == DIRECTORY_UPDATE).select(
             *schemas.DIRECTORY_UPDATES.fieldNames())
         budget_updates = batch.where(F.col("kind") == BUDGET_UPDATE).select(*schemas.BUDGET_UPDATES.fieldNames())
@@ -171,13 +187,13 @@ class SpendTracker:
                .unionByName(all_totals.join(released_pairs, PAIR, "left_semi"))
                .dropDuplicates(MONTH_KEY))
         compared = spend.compare_as_of(due, versions, self.as_of)
-        stamp = stages._stamp(self.created_at)
+        stamp = stages._stamp(stamp_value)
         merged, touched, changed = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version),
                                                        compared, MONTH_KEY, stages.COMPARISON_VALUES,
                                                        new_stamp=stamp)
         changed = changed.persist()
         store.publish(stages.COMPARISONS, merged, version, touched=touched)
-        stages.run_insights(store, version, self.created_at, comparisons=changed)
+        stages.run_insights(store, version, stamp_value, comparisons=changed)
 
         # 5. mark compared transactions processed (append-only id log)
         compared_keys = compared.select(*MONTH_KEY)
