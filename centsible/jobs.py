@@ -217,9 +217,15 @@ def discount_offers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 
 
 def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount: float = 500.0,
-                                    tz: str = DEFAULT_TZ, run_date=None) -> DataFrame:
-    """Largest debit or credit per pair and day / month / year over a threshold."""
-    return insights.high_value_insights(_model(spark, folder, tz=tz).categorised, min_amount, tz, run_date)
+                                    tz: str = DEFAULT_TZ, run_date=None, output: str | None = None) -> DataFrame:
+    """Largest debit or credit per pair and day / month / year over a
+    threshold.  With ``output``, the rows are also appended to the
+    high-value insights table there, partitioned by ``time_period``."""
+    rows = insights.high_value_insights(_model(spark, folder, tz=tz).categorised, min_amount, tz, run_date)
+    if output is None:
+        return rows
+    rows.write.partitionBy("time_period").mode("append").parquet(f"{output}/high_value_transaction_insights")
+    return spark.read.parquet(f"{output}/high_value_transaction_insights").select(*rows.columns)
 
 
 # reports --------------------------------------------------------------------
@@ -258,6 +264,13 @@ def daily_category_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
     return reports.daily_category_spend(_model(spark, folder, tz=tz).categorised, tz)
 
 
+def merchant_directory_coverage(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Monthly share of accepted transactions whose merchant is in the directory."""
+    m = _model(spark, folder, tz=tz)
+    rows = m.accepted_columns(["merchant_code", "amount", "ts"])
+    return reports.merchant_directory_coverage(rows, m.directory, tz, m.directory_lookup)
+
+
 def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return reports.spend_by_amount_type(_model(spark, folder, tz=tz).categorised, tz)
 

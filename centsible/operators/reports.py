@@ -98,3 +98,19 @@ def spend_by_amount_type(categorised: DataFrame, tz: str = "UTC") -> DataFrame:
     return (with_month_key(categorised, tz).groupBy("category", "month", "year", "amount_type")
             .agg(F.sum("amount").alias("spent"), F.count(F.lit(1)).alias("txn_count"),
                  F.sum(F.when(F.col("amount") < 0, 1).otherwise(0)).cast("long").alias("negative_count")))
+
+
+def merchant_directory_coverage(accepted: DataFrame, directory: DataFrame, tz: str = "UTC",
+                                lookup=None) -> DataFrame:
+    """Per month: accepted rows and spend, and the share whose merchant code
+    is in the directory, to track how complete the directory is."""
+    codes = directory.select("merchant_code").withColumn("_known", F.lit(True))
+    rows = (with_month_key(accepted.select("merchant_code", "ts", "seq", cents("amount").alias("amount")), tz)
+            .join(lookup(codes) if lookup else codes, "merchant_code", "left"))
+    known = F.col("_known").isNotNull()
+    return (rows.groupBy("month", "year")
+            .agg(F.count(F.lit(1)).alias("txn_count"),
+                 F.sum(F.when(known, 1).otherwise(0)).cast("long").alias("known_count"),
+                 F.sum("amount").alias("spent"),
+                 F.sum(F.when(known, F.col("amount"))).alias("known_spent"))
+            .withColumn("known_share", F.col("known_count") / F.col("txn_count")))

@@ -277,6 +277,13 @@ SELECT merchant_code, count(*) AS txn_count, sum(cents) AS amount, count(DISTINC
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM accepted a WHERE NOT EXISTS (SELECT 1 FROM eff_dir d WHERE d.merchant_code = a.merchant_code)
 GROUP BY merchant_code""",
+        "merchant_directory_coverage": v + """
+, k AS (SELECT a.*, EXISTS (SELECT 1 FROM eff_dir d WHERE d.merchant_code = a.merchant_code) AS known FROM accepted a)
+SELECT month(day) AS month, year(day) AS year, count(*) AS txn_count,
+       sum(CASE WHEN known THEN 1 ELSE 0 END) AS known_count, sum(cents) AS spent,
+       sum(CASE WHEN known THEN cents END) AS known_spent,
+       sum(CASE WHEN known THEN 1 ELSE 0 END) / count(*) AS known_share
+FROM k GROUP BY month(day), year(day)""",
         "daily_category_spend": v + """
 SELECT category, day, sum(amount) AS spent, count(*) AS txn_count, count(DISTINCT customer_id) AS customers
 FROM categorised GROUP BY category, day""",
