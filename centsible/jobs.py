@@ -442,6 +442,7 @@ def mark_processed_transactions(spark: SparkSession, folder: str, cut: int | Non
     compared = (table.where(F.col("seq") < F.lit(cut))
                 .join(m.budgets.select("customer_id", "category"), ["customer_id", "category"], "left_semi"))
     stages.mark_processed(store, compared, 2, table)
+    stages.fold_processed(store, 3)
     return stages.read(store, stages.CATEGORISED).select("seq", "transaction_id", "customer_id", "category",
                                                          "processed")
 

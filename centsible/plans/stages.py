@@ -27,6 +27,7 @@ REJECTS = "rejected_transactions"
 TOTALS = "monthly_totals"
 COMPARISONS = "budget_comparisons"
 INSIGHTS = "customer_insights"
+PROCESSED = "processed_ids"
 
 _PART = [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 CATEGORISED_SCHEMA = T.StructType([
@@ -63,10 +64,21 @@ def _utc_partition(df: DataFrame) -> DataFrame:
             .withColumn("month", F.coalesce(F.month(day), F.lit(0))))
 
 
+PROCESSED_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType())] + _PART)
+
+
 def read(store: TableStore, name: str, before: int | None = None) -> DataFrame:
+    """A stored table; the categorised table comes with its processed flags."""
     schema = {CATEGORISED: CATEGORISED_SCHEMA, REJECTS: REJECTS_SCHEMA, TOTALS: TOTALS_SCHEMA,
-              COMPARISONS: COMPARISONS_SCHEMA, INSIGHTS: INSIGHTS_SCHEMA}[name]
-    return store.read(name, schema, before)
+              COMPARISONS: COMPARISONS_SCHEMA, INSIGHTS: INSIGHTS_SCHEMA, PROCESSED: PROCESSED_SCHEMA}[name]
+    table = store.read(name, schema, before)
+    if name != CATEGORISED:
+        return table
+    ids = (store.read(PROCESSED, PROCESSED_SCHEMA, before).select("transaction_id").distinct()
+           .withColumn("_hit", F.lit(True)))
+    return (table.join(ids, "transaction_id", "left")
+            .withColumn("processed", F.col("processed") | F.coalesce("_hit", F.lit(False)))
+            .select(*CATEGORISED_SCHEMA.fieldNames()))
 
 
 # merge ----------------------------------------------------------------------
@@ -155,15 +167,25 @@ def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, version:
 
 
 def mark_processed(store: TableStore, ids: DataFrame, version: int, categorised: DataFrame | None = None) -> None:
-    """Set ``processed`` on every categorised row whose id is in ``ids``."""
-    table = categorised if categorised is not None else read(store, CATEGORISED, before=version)
-    hits = ids.select("transaction_id").distinct().withColumn("_hit", F.lit(True))
-    flagged = table.join(hits, "transaction_id", "left")
-    touched = flagged.where(F.col("_hit") & ~F.col("processed")).select(*PARTITIONS).distinct()
-    rewritten = (flagged.join(touched, PARTITIONS, "left_semi")
-                 .withColumn("processed", F.col("processed") | F.coalesce("_hit", F.lit(False)))
-                 .select(*CATEGORISED_SCHEMA.fieldNames()))
-    store.publish(CATEGORISED, rewritten, version, touched=touched)
+    """Mark processed every categorised row whose id is in ``ids``.
+
+    Marks are appended to a log of processed ids (cost grows with the ids,
+    not the table); readers of the categorised table apply them, and
+    ``fold_processed`` writes them into the table itself."""
+    log = ids.select("transaction_id").distinct().select("transaction_id", F.lit(0).alias("year"),
+                                                          F.lit(0).alias("month"))
+    store.publish(PROCESSED, log, version, mode="append")
+
+
+def fold_processed(store: TableStore, version: int) -> None:
+    """Rewrite, in place of their old version, the categorised partitions
+    whose rows gained a processed mark."""
+    stored = store.read(CATEGORISED, CATEGORISED_SCHEMA, version)
+    flagged = read(store, CATEGORISED, version + 1)
+    changed = flagged.join(stored.where(~F.col("processed")).select("seq"), "seq", "left_semi") \
+        .where(F.col("processed"))
+    touched = changed.select(*PARTITIONS).distinct()
+    store.publish(CATEGORISED, flagged.join(touched, PARTITIONS, "left_semi"), version, touched=touched)
 
 
 # stage three ----------------------------------------------------------------

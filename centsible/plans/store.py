@@ -2,12 +2,12 @@
 
 Layout of a table under ``root/<name>``::
 
-    data/year=Y/month=M/v=N/part-*.parquet   rows of partition (Y, M), version N
+    data/v=N/year=Y/month=M/part-*.parquet   rows of partition (Y, M) written by version N
     _manifest/v=N/part-0.parquet             (year, month, v) in force at version N
 
-A version rewrites only the partitions it touches, into new ``v=N``
-folders, and then commits a one-file manifest listing every partition in
-force.  Readers take the newest committed manifest, so they never see a
+A version writes only the partitions it touches, into its own ``v=N``
+folder, and then commits a one-file manifest listing every partition folder
+in force.  Readers take the newest committed manifest, so they never see a
 half-written partition, and a replayed version rewrites the same folders
 with the same rows.  The store only ever writes below its own root.
 """
@@ -69,7 +69,7 @@ class TableStore:
         if not parts:
             return self.spark.createDataFrame([], schema)
         data = f"{self._table(name)}/data"
-        paths = [f"{data}/year={p['year']}/month={p['month']}/v={p['data_v']}" for p in parts]
+        paths = [f"{data}/v={p['data_v']}/year={p['year']}/month={p['month']}" for p in parts]
         full = T.StructType(schema.fields + [T.StructField("v", T.LongType())])
         return (self.spark.read.schema(full).option("basePath", data).parquet(*paths)
                 .select(*schema.fieldNames()))
@@ -94,9 +94,10 @@ class TableStore:
             rows.unpersist()
             return
         if written:
-            (rows.withColumn("v", F.lit(version).cast("long"))
-             .write.partitionBy(*PARTITIONS, "v").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").parquet(data))
+            # Rebalance by partition: adaptive execution merges small outputs
+            # and splits a hot month, so each partition gets a few large files.
+            (rows.hint("rebalance", *PARTITIONS)
+             .write.partitionBy(*PARTITIONS).mode("overwrite").parquet(f"{data}/v={version}"))
         rows.unpersist()
         _, old = self._in_force(name, version)
         kept = [(p["year"], p["month"], p["data_v"]) for p in old

@@ -39,7 +39,6 @@ from ..schemas import MONTH_KEY
 
 TXN, DIRECTORY_UPDATE, BUDGET_UPDATE = "txn", "directory_update", "budget_update"
 DIRECTORY_LOG = "directory_changelog"
-PROCESSED = "processed_ids"
 BUDGET_LOG = "budget_changelog"
 PAIR = ["customer_id", "category"]
 
@@ -201,7 +200,7 @@ class SpendTracker:
         if not released_pairs.isEmpty():
             waiting = stages.read(store, stages.CATEGORISED, before=version).join(released_pairs, PAIR, "left_semi")
             ids = ids.unionByName(waiting.select("transaction_id"))
-        store.publish(PROCESSED, ids.distinct().select("transaction_id", *_zero_part()), version, mode="append")
+        stages.mark_processed(store, ids, version)
         changed.unpersist()
         rows.unpersist()
 
@@ -236,19 +235,10 @@ def insight_table(spark: SparkSession, store_root: str) -> DataFrame:
     return stages.read(TableStore(spark, store_root), stages.INSIGHTS)
 
 
-PROCESSED_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()),
-                                T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
-
-
 def categorised_table(spark: SparkSession, store_root: str) -> DataFrame:
     """The categorised table with ``processed`` set for every row whose id
-    was compared (the flag is kept as an append-only id log)."""
-    store = TableStore(spark, store_root)
-    ids = (store.read(PROCESSED, PROCESSED_SCHEMA).select("transaction_id").distinct()
-           .withColumn("_hit", F.lit(True)))
-    return (stages.read(store, stages.CATEGORISED).join(ids, "transaction_id", "left")
-            .withColumn("processed", F.col("processed") | F.coalesce("_hit", F.lit(False)))
-            .select(*stages.CATEGORISED_SCHEMA.fieldNames()))
+    was compared."""
+    return stages.read(TableStore(spark, store_root), stages.CATEGORISED)
 
 
 def file_inputs(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> TrackerInputs:
