@@ -118,7 +118,7 @@ def recategorisation_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Categorised spend per customer, category and month."""
-    return spend.monthly_spend(_model(spark, folder, tz=tz).categorised, tz)
+    return spend.monthly_spend(_model(spark, folder, tz=tz).categorised_lean, tz)
 
 
 def monthly_budget_comparison(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -181,7 +181,7 @@ def unused_budgets(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                    tz: str = DEFAULT_TZ) -> DataFrame:
     """Budgets with no spend in the month of ``as_of``."""
     m = _model(spark, folder, as_of, tz)
-    return spend.unused_budgets(m.budgets, m.categorised, as_of, tz)
+    return spend.unused_budgets(m.budgets, m.categorised_lean, as_of, tz)
 
 
 def month_over_month_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -191,7 +191,7 @@ def month_over_month_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_T
 
 def late_data_restatement(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Months restated by rows arriving after a later month of the pair."""
-    return spend.late_data_restatement(_model(spark, folder, tz=tz).categorised, tz)
+    return spend.late_data_restatement(_model(spark, folder, tz=tz).categorised_lean, tz)
 
 
 # stage three and declared outputs -------------------------------------------
@@ -221,7 +221,7 @@ def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount
     """Largest debit or credit per pair and day / month / year over a
     threshold.  With ``output``, the rows are also appended to the
     high-value insights table there, partitioned by ``time_period``."""
-    rows = insights.high_value_insights(_model(spark, folder, tz=tz).categorised, min_amount, tz, run_date)
+    rows = insights.high_value_insights(_model(spark, folder, tz=tz).categorised_lean, min_amount, tz, run_date)
     if output is None:
         return rows
     rows.write.partitionBy("time_period").mode("append").parquet(f"{output}/high_value_transaction_insights")
@@ -233,18 +233,18 @@ def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount
 def customer_month_statement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                              tz: str = DEFAULT_TZ) -> DataFrame:
     m = _model(spark, folder, as_of, tz)
-    return reports.customer_month_statement(m.categorised, m.comparison, tz)
+    return reports.customer_month_statement(m.categorised_lean, m.comparison, tz)
 
 
 def category_month_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                           tz: str = DEFAULT_TZ) -> DataFrame:
     m = _model(spark, folder, as_of, tz)
-    return reports.category_month_totals(m.categorised, m.comparison, tz)
+    return reports.category_month_totals(m.categorised_lean, m.comparison, tz)
 
 
 def top_merchants_by_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     m = _model(spark, folder, tz=tz)
-    return reports.top_merchants_by_spend(m.categorised, m.directory, tz)
+    return reports.top_merchants_by_spend(m.categorised_lean, m.directory, tz)
 
 
 def top_overspenders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -261,7 +261,7 @@ def unknown_merchant_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_category_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    return reports.daily_category_spend(_model(spark, folder, tz=tz).categorised, tz)
+    return reports.daily_category_spend(_model(spark, folder, tz=tz).categorised_lean, tz)
 
 
 def merchant_directory_coverage(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -272,7 +272,7 @@ def merchant_directory_coverage(spark: SparkSession, folder: str, tz: str = DEFA
 
 
 def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    return reports.spend_by_amount_type(_model(spark, folder, tz=tz).categorised, tz)
+    return reports.spend_by_amount_type(_model(spark, folder, tz=tz).categorised_lean, tz)
 
 
 
@@ -323,7 +323,7 @@ def approx_distinct_customers_per_merchant(spark: SparkSession, folder: str, tz:
 def approx_spend_quantiles_by_category(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Approximate p50 / p90 / p99 amount per category and month."""
     from .operators import sketches
-    return sketches.approx_spend_quantiles(_model(spark, folder, tz=tz).categorised, tz)
+    return sketches.approx_spend_quantiles(_model(spark, folder, tz=tz).categorised_lean, tz)
 
 
 def approx_top_merchants_by_count(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -616,7 +616,7 @@ def predict_unknown_merchant_category(spark: SparkSession, folder: str) -> DataF
 def customer_spend_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Customer segments by k-means over category spend shares."""
     from .operators import learning
-    return learning.customer_segments(_model(spark, folder).categorised, k)
+    return learning.customer_segments(_model(spark, folder).categorised_lean, k)
 
 
 def month_end_overspend_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -630,7 +630,7 @@ def month_end_overspend_forecast(spark: SparkSession, folder: str, as_of=DEFAULT
 def spend_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each categorised amount is for its customer and category."""
     from .operators import forecasts
-    return forecasts.anomaly_scores(_model(spark, folder).categorised)
+    return forecasts.anomaly_scores(_model(spark, folder).categorised_lean)
 
 
 def budget_suggestions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -75,6 +75,14 @@ class SpendModel:
     def categorised(self) -> DataFrame:
         return cat.categorise(self.accepted, self.directory, self.directory_lookup)
 
+    @cached_property
+    def categorised_lean(self) -> DataFrame:
+        """Categorised rows without the free-text descriptor, for every job
+        that never reads it: the de-duplicating shuffle then carries only
+        short columns."""
+        columns = [c for c in self.tables.transactions.columns if c != "transaction_desc"]
+        return cat.categorise(self.accepted_columns(columns), self.directory, self.directory_lookup)
+
     @cached_property
     def categorised_as_of_arrival(self) -> DataFrame:
         return cat.categorise_as_of_arrival(self.accepted, self.directory_history, self.directory_lookup)
@@ -85,7 +93,7 @@ class SpendModel:
 
     @cached_property
     def backlog(self) -> DataFrame:
-        return self.categorised.join(self.budget_lookup(self.budgets.select("customer_id", "category")),
+        return self.categorised_lean.join(self.budget_lookup(self.budgets.select("customer_id", "category")),
                                      ["customer_id", "category"], "left_anti")
 
     # stage two -----------------------------------------------------------
@@ -106,5 +114,5 @@ class SpendModel:
 
     @cached_property
     def running(self) -> DataFrame:
-        return spend.running_budget_comparison(self.categorised, self.budgets, self.as_of, self.tz,
+        return spend.running_budget_comparison(self.categorised_lean, self.budgets, self.as_of, self.tz,
                                                self.budget_lookup)

@@ -24,11 +24,13 @@ def _no_hint(df: DataFrame) -> DataFrame:
     return df
 
 
-def _categorised_row(processed: bool = False) -> list:
-    cols = {c: F.col(c) for c in CATEGORISED_COLUMNS}
+def _categorised_row(available: list[str], processed: bool = False) -> list:
+    """Categorised columns, skipping transaction columns the input left out
+    (callers that never read the descriptor do not shuffle it)."""
+    cols = {c: F.col(c) for c in CATEGORISED_COLUMNS if c in available}
     cols["amount"] = cents("amount").alias("amount")
     cols["processed"] = F.lit(processed).alias("processed")
-    return [cols[c].alias(c) for c in CATEGORISED_COLUMNS]
+    return [cols[c].alias(c) for c in CATEGORISED_COLUMNS if c in cols]
 
 
 def _fits() -> F.Column:
@@ -45,7 +47,8 @@ def matched_transactions(accepted: DataFrame, directory: DataFrame, lookup: Look
 def categorise(accepted: DataFrame, directory: DataFrame, lookup: Lookup = _no_hint) -> DataFrame:
     """Categorised rows: the transaction's fields, category, merchant name,
     amount in cents and ``processed = false``.  Unknown merchants drop out."""
-    return matched_transactions(accepted, directory, lookup).where(_fits()).select(_categorised_row())
+    matched = matched_transactions(accepted, directory, lookup)
+    return matched.where(_fits()).select(_categorised_row(matched.columns))
 
 
 def oversized_entry_rejects(accepted: DataFrame, directory: DataFrame, lookup: Lookup = _no_hint) -> DataFrame:
@@ -70,7 +73,7 @@ def categorise_as_of_arrival(accepted: DataFrame, history: DataFrame, lookup: Lo
     range condition, so a hot merchant only meets its own few versions."""
     versions = history.select("merchant_code", "category", "merchant_name",
                               F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-    return (accepted.join(lookup(versions), "merchant_code")
-            .where(in_force(F.col("seq"), F.col("_from"), F.col("_to")))
+    joined = accepted.join(lookup(versions), "merchant_code")
+    return (joined.where(in_force(F.col("seq"), F.col("_from"), F.col("_to")))
             .where(_fits())
-            .select(_categorised_row()))
+            .select(_categorised_row(joined.columns)))

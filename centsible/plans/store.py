@@ -14,12 +14,15 @@ with the same rows.  The store only ever writes below its own root.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 PARTITIONS = ["year", "month"]
+_PARTITION_PATH = re.compile(r"/year=(-?\d+)/month=(-?\d+)/")
 MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
                                T.StructField("data_v", T.LongType())])
 
@@ -85,20 +88,16 @@ class TableStore:
         same version gives the same table.  The manifest is metadata (one
         entry per partition), kept on the driver."""
         data = f"{self._table(name)}/data"
-        rows = rows.persist()
-        written = {(r["year"], r["month"]) for r in rows.select(*PARTITIONS).distinct().collect()}
+        # Rebalance by partition: adaptive execution merges small outputs and
+        # splits a hot month, so each partition gets a few large files.
+        (rows.hint("rebalance", *PARTITIONS)
+         .write.partitionBy(*PARTITIONS).mode("overwrite").parquet(f"{data}/v={version}"))
+        written = self._written_partitions(f"{data}/v={version}", rows.schema)
         replaced = set(written)
         if mode == "replace" and touched is not None:
             replaced |= {(r["year"], r["month"]) for r in touched.select(*PARTITIONS).distinct().collect()}
         if not replaced:
-            rows.unpersist()
             return
-        if written:
-            # Rebalance by partition: adaptive execution merges small outputs
-            # and splits a hot month, so each partition gets a few large files.
-            (rows.hint("rebalance", *PARTITIONS)
-             .write.partitionBy(*PARTITIONS).mode("overwrite").parquet(f"{data}/v={version}"))
-        rows.unpersist()
         _, old = self._in_force(name, version)
         kept = [(p["year"], p["month"], p["data_v"]) for p in old
                 if mode == "append" or (p["year"], p["month"]) not in replaced]
@@ -108,6 +107,16 @@ class TableStore:
         known = [e for e in self._entries(name) if e[3] != version]
         self._known[name] = known + [(y, m, d, version) for y, m, d in entries]
 
+    def _written_partitions(self, folder: str, schema: T.StructType) -> set:
+        """Partitions present in a just-written folder, from its file listing."""
+        files = self.spark.read.schema(schema).parquet(folder).inputFiles()
+        found = set()
+        for path in files:
+            match = _PARTITION_PATH.search(path)
+            if match:
+                found.add((int(match.group(1)), int(match.group(2))))
+        return found
+
     def write_mark(self, name: str, version: int, value: int | None) -> None:
         """Record a small progress value (such as the last seq read)."""
         schema = T.StructType([T.StructField("value", T.LongType())])

@@ -185,7 +185,7 @@ class SpendTracker:
         due = (all_totals.join(touched_keys, MONTH_KEY, "left_semi")
                .unionByName(all_totals.join(released_pairs, PAIR, "left_semi"))
                .dropDuplicates(MONTH_KEY))
-        compared = spend.compare_as_of(due, versions, self.as_of)
+        compared = spend.compare_as_of(due, versions, self.as_of).persist()
         stamp = stages._stamp(stamp_value)
         merged, touched, changed = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version),
                                                        compared, MONTH_KEY, stages.COMPARISON_VALUES,
@@ -202,6 +202,7 @@ class SpendTracker:
             ids = ids.unionByName(waiting.select("transaction_id"))
         stages.mark_processed(store, ids, version)
         changed.unpersist()
+        compared.unpersist()
         rows.unpersist()
 
     def _released_pairs(self, budget_updates: DataFrame, budget_log: DataFrame) -> DataFrame:
