@@ -99,7 +99,7 @@ def future_dated_transactions(txns: DataFrame, as_of, tz: str = "UTC") -> DataFr
     """Accepted rows dated (in ``tz``) after ``as_of``, with whole days ahead."""
     day = local_date("ts", tz)
     today = as_date(as_of)
-    return (accepted_transactions(txns)
+    return (accepted_transactions(txns, ["transaction_id", "customer_id", "ts"])
             .where(day > today)
             .select("seq", "transaction_id", "customer_id", "ts",
                     F.datediff(day, today).cast("int").alias("days_ahead")))
@@ -114,7 +114,7 @@ def merchant_code_variants(txns: DataFrame, directory: DataFrame, lookup=None) -
     """Transaction codes that miss the effective directory only by case or
     surrounding blanks, with the directory code they most likely mean."""
     codes = directory.select("merchant_code")
-    unmatched = (distinct_transactions(txns)
+    unmatched = (distinct_transactions(txns, ["merchant_code"])
                  .where(F.col("merchant_code").isNotNull())
                  .join(lookup(codes) if lookup else codes, "merchant_code", "left_anti")
                  .groupBy(F.col("merchant_code").alias("raw_code"))

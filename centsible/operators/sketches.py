@@ -120,7 +120,7 @@ def heavy_hitter_merchants(txns: DataFrame, tz: str = "UTC", k: int = HEAVY_HITT
     """Merchant codes holding at least ``min_share`` (default 1 / (k + 1)) of
     a month's rows by the Misra-Gries lower bound; at most k codes a month."""
     share = min_share if min_share is not None else 1.0 / (k + 1)
-    rows = (distinct_transactions(txns).where(F.col("merchant_code").isNotNull())
+    rows = (distinct_transactions(txns, ["merchant_code", "ts"]).where(F.col("merchant_code").isNotNull())
             .select("merchant_code", *_month_cols(tz)))
     partial = rows.mapInPandas(_partition_summaries(k), _SUMMARY)
     merged = partial.groupBy("year", "month").applyInPandas(_merge(k), _SUMMARY)
