@@ -127,15 +127,17 @@ def arrival_order() -> list[Column]:
     return [F.col("timestamp"), F.col("partition"), F.col("offset")]
 
 
+_FIELDS = {TRANSACTIONS_TOPIC: (TRANSACTION_FIELDS, ["partition", "offset"]),
+           CATEGORIES_TOPIC: (CATEGORY_FIELDS, ["partition", "offset", "timestamp"]),
+           BUDGETS_TOPIC: (BUDGET_FIELDS, ["partition", "offset", "timestamp"])}
+
+
 def decode_stream(stream: DataFrame, topic: str, lateness: str = "1 day") -> Decoded:
     """Streaming form: redelivered copies (identical rows, same broker time)
     are dropped with state bounded by a watermark on the broker time."""
     once = (stream.withWatermark("timestamp", lateness)
             .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    spec = {TRANSACTIONS_TOPIC: (TRANSACTION_FIELDS, ["partition", "offset"]),
-            CATEGORIES_TOPIC: (CATEGORY_FIELDS, ["partition", "offset", "timestamp"]),
-            BUDGETS_TOPIC: (BUDGET_FIELDS, ["partition", "offset", "timestamp"])}[topic]
-    return decode(once, topic, *spec)
+    return decode(once, topic, *_FIELDS[topic])
 
 
 def kafka_messages(spark, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest",
@@ -144,3 +146,24 @@ def kafka_messages(spark, bootstrap_servers: str, topics: list[str], starting_of
     reader = spark.readStream if stream else spark.read
     return (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
+
+
+def ingest_stream(stream: DataFrame, topic: str, output: str, checkpoint: str, lateness: str = "1 day",
+                  available_now: bool = True):
+    """Decode a stream of broker rows into ``output/rows`` and
+    ``output/quarantine``.  Redeliveries are dropped on the stream (state
+    bounded by the watermark); each micro-batch is decoded like a batch and
+    overwrites its own ``batch=<id>`` folders, so a batch replayed after a
+    restart from the checkpoint rewrites the same files."""
+    once = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        decoded = decode(batch, topic, *_FIELDS[topic])
+        decoded.rows.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id}")
+        decoded.quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+        batch.unpersist()
+
+    writer = once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
