@@ -470,3 +470,45 @@ FROM c JOIN first_row r ON c.customer_id = r.customer_id AND c.category = r.cate
 JOIN first_budget f ON c.customer_id = f.customer_id AND c.category = f.category
 WHERE r.first_seq < f.released_by""",
     }
+
+
+STAMP = "2025-01-01 00:00:00"
+
+
+def declared_queries(as_of: str = AS_OF, tz: str = TZ, min_amount: float = 500.0) -> dict[str, str]:
+    """Outputs that carry a creation time, stated for the fixed time STAMP."""
+    v = _views(as_of, tz)
+    stamp_text = "'2025-01-01T00:00:00Z'"
+    msg = _message()
+    return {
+        "content_insights": v + f"""
+SELECT c.customer_id, c.category, {_message("c.")} AS message, k.content_id, {stamp_text} AS timestamp
+FROM compared c LEFT JOIN content_catalogue k ON k.category = c.category AND k.flag = c.flag""",
+        "discount_offers": v + f"""
+, latest AS (SELECT customer_id, category, arg_max(flag, year * 12 + month) AS flag FROM compared
+             GROUP BY customer_id, category)
+SELECT l.customer_id, l.category, o.discount, o.content_id, {stamp_text} AS timestamp
+FROM latest l JOIN offer_catalogue o ON o.category = l.category WHERE l.flag = 'OVERSPENT'""",
+        "high_value_transaction_insights": v + f"""
+, p AS (
+  SELECT customer_id, category, amount_type, amount, 'DAILY' AS time_period, day AS period_date FROM categorised
+  WHERE amount_type IN ('DEBIT', 'CREDIT')
+  UNION ALL
+  SELECT customer_id, category, amount_type, amount, 'MONTHLY', date_trunc('month', day)::DATE FROM categorised
+  WHERE amount_type IN ('DEBIT', 'CREDIT')
+  UNION ALL
+  SELECT customer_id, category, amount_type, amount, 'YEARLY', date_trunc('year', day)::DATE FROM categorised
+  WHERE amount_type IN ('DEBIT', 'CREDIT')
+), top AS (
+  SELECT customer_id, category, amount_type AS transaction_type, time_period, period_date, max(amount) AS top
+  FROM p GROUP BY ALL HAVING max(amount) >= {min_amount}
+)
+SELECT customer_id, category, transaction_type, top::DOUBLE AS transaction_amount, time_period, period_date,
+       'Your largest ' || lower(transaction_type) || ' in ' || category || ' '
+       || CASE time_period WHEN 'DAILY' THEN 'on ' || strftime(period_date, '%Y-%m-%d')
+                           WHEN 'MONTHLY' THEN 'in ' || strftime(period_date, '%B %Y')
+                           ELSE 'in ' || year(period_date)::VARCHAR END
+       || ' was ' || top::VARCHAR || '.' AS insight_message,
+       DATE '{STAMP[:10]}' AS created_at
+FROM top""",
+    }
