@@ -53,9 +53,16 @@ def directory_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 # transaction hygiene --------------------------------------------------------
 
-def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected landed rows with the first rule each one breaks."""
-    return quality.validation_rejects(read_table(spark, folder, "card_txns"))
+def validate_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rejected landed rows with the first rule each one breaks.  All their
+    original columns and the reason are written to the rejects table; the
+    result lists ``seq, transaction_id, reason``."""
+    from .plans import stages
+    store = _store(spark, "validate", output)
+    rejects = quality.rejected_transactions(read_table(spark, folder, "card_txns"))
+    version = store.next_version([stages.REJECTS])
+    store.publish(stages.REJECTS, stages._utc_partition(rejects).select(*stages.REJECTS_SCHEMA.fieldNames()), version)
+    return stages.read(store, stages.REJECTS).select("seq", "transaction_id", "reason")
 
 
 def deduplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,9 +196,21 @@ def month_over_month_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_T
     return spend.month_over_month(monthly_spend(spark, folder, tz))
 
 
-def late_data_restatement(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Months restated by rows arriving after a later month of the pair."""
-    return spend.late_data_restatement(_model(spark, folder, tz=tz).categorised_lean, tz)
+def late_data_restatement(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, as_of=DEFAULT_AS_OF,
+                          output: str | None = None, created_at=None) -> DataFrame:
+    """Months restated by rows arriving after a later month of the pair; the
+    restated months' comparisons are upserted into the comparison table."""
+    from .plans import stages
+    m = _model(spark, folder, as_of, tz)
+    restated = spend.late_data_restatement(m.categorised_lean, tz)
+    store = _store(spark, "restatement", output)
+    version = store.next_version([stages.COMPARISONS])
+    fresh = m.comparison.join(restated.select(*MONTH_KEY), MONTH_KEY, "left_semi")
+    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version), fresh,
+                                             MONTH_KEY, stages.COMPARISON_VALUES,
+                                             new_stamp=stages._stamp(created_at))
+    store.publish(stages.COMPARISONS, merged, version, touched=touched)
+    return restated
 
 
 # stage three and declared outputs -------------------------------------------
@@ -219,13 +238,13 @@ def discount_offers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount: float = 500.0,
                                     tz: str = DEFAULT_TZ, run_date=None, output: str | None = None) -> DataFrame:
     """Largest debit or credit per pair and day / month / year over a
-    threshold.  With ``output``, the rows are also appended to the
-    high-value insights table there, partitioned by ``time_period``."""
+    threshold, appended to the high-value insights table (partitioned by
+    ``time_period``) under ``output`` or a fresh scratch folder."""
     rows = insights.high_value_insights(_model(spark, folder, tz=tz).categorised_lean, min_amount, tz, run_date)
-    if output is None:
-        return rows
-    rows.write.partitionBy("time_period").mode("append").parquet(f"{output}/high_value_transaction_insights")
-    return spark.read.parquet(f"{output}/high_value_transaction_insights").select(*rows.columns)
+    from .session import new_scratch_folder
+    table = f"{output or new_scratch_folder(spark, 'high-value')}/high_value_transaction_insights"
+    rows.write.partitionBy("time_period").mode("append").parquet(table)
+    return spark.read.parquet(table).select(*rows.columns)
 
 
 # reports --------------------------------------------------------------------
