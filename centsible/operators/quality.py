@@ -36,7 +36,7 @@ def distinct_transactions(txns: DataFrame, columns: list[str] | None = None) ->
 
 
 def reject_reason() -> F.Column:
-    """First failed rule of the categorised table's contract, null if none."""
+    """First rule of the categorised table that the row breaks, null if none."""
     c = F.col
     missing = (c("transaction_id").isNull() | c("customer_id").isNull() | c("merchant_code").isNull()
                | c("amount").isNull() | c("amount_type").isNull() | c("ts").isNull())

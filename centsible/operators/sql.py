@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Plain-SQL statements (DuckDB dialect) of what each query returns.
 
 These are independent, plain-SQL statements of the same rules, written over
 the input tables registered as views under their own names.  The test suite
@@ -164,7 +164,7 @@ def _running(as_of: str = AS_OF) -> str:
 
 
 def queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
-    """Reference SQL per query name, for the given ``as_of`` and zone."""
+    """SQL statement per query name, for the given ``as_of`` and zone."""
     return {**spend_queries(as_of, tz), **feed_queries(), **table_queries(as_of, tz), **stream_queries(as_of, tz)}
 
 

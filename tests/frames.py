@@ -55,11 +55,11 @@ def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5):
     drows = [dict(zip(names, r)) for r in rel.fetchall()]
     missing_cols = [c for c in columns if c not in names]
     if missing_cols:
-        return False, f"reference lacks columns {missing_cols}"
+        return False, f"SQL result lacks columns {missing_cols}"
     a, b = normalise(srows, columns), normalise(drows, columns)
     if a == b:
         return True, f"{sum(a.values())} rows match"
     only_s = list((a - b).elements())[:limit]
     only_d = list((b - a).elements())[:limit]
-    return False, (f"spark {sum(a.values())} rows, reference {sum(b.values())} rows; "
-                   f"only in spark: {only_s}; only in reference: {only_d}")
+    return False, (f"spark {sum(a.values())} rows, SQL {sum(b.values())} rows; "
+                   f"only in spark: {only_s}; only in SQL: {only_d}")

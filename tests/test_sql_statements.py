@@ -16,7 +16,7 @@ CASES = [(which, name) for name in sorted(sql.queries()) if hasattr(jobs, name)
 
 
 @pytest.mark.parametrize("which,name", CASES)
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_sql_statement(spark, request, which, name):
     folder = request.getfixturevalue(which)
     ok, message = diff(getattr(jobs, name)(spark, folder), duckdb_for(folder), sql.queries()[name])
     assert ok, message
