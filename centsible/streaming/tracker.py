@@ -89,6 +89,16 @@ def tagged(inputs: TrackerInputs) -> DataFrame:
     return t.unionByName(d, allowMissingColumns=True).unionByName(b, allowMissingColumns=True)
 
 
+def _together(*writes) -> None:
+    """Run independent table writes at once: Spark schedules their jobs side
+    by side, so small jobs do not wait for each other."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
+
+
 def read_changelog(store: TableStore, name: str, before: int) -> DataFrame:
     schema = DIRECTORY_LOG_SCHEMA if name == DIRECTORY_LOG else BUDGET_LOG_SCHEMA
     return store.read(name, schema, before).drop("year", "month")
@@ -143,8 +153,9 @@ class SpendTracker:
         txns = batch.where(F.col("kind") == TXN).select(*schemas.TRANSACTION_COLUMNS)
 
         # 1. changelogs
-        store.publish(DIRECTORY_LOG, dir_updates.select("*", *_zero_part()), version, mode="append")
-        store.publish(BUDGET_LOG, budget_updates.select("*", *_zero_part()), version, mode="append")
+        _together(
+            lambda: store.publish(DIRECTORY_LOG, dir_updates.select("*", *_zero_part()), version, mode="append"),
+            lambda: store.publish(BUDGET_LOG, budget_updates.select("*", *_zero_part()), version, mode="append"))
         dir_log = read_changelog(store, DIRECTORY_LOG, version + 1)
         budget_log = read_changelog(store, BUDGET_LOG, version + 1)
 
@@ -152,8 +163,6 @@ class SpendTracker:
         history = dim.directory_history(self.directory, dir_log)
         accepted = quality.accepted_transactions(txns)
         rows = cat.categorise_as_of_arrival(accepted, history).persist()
-        store.publish(stages.CATEGORISED, stages._utc_partition(rows).select(
-            *stages.CATEGORISED_SCHEMA.fieldNames()), version, mode="append")
         too_long = (accepted.join(history.select("merchant_code", F.col("valid_from").alias("_f"),
                                                  F.col("valid_to").alias("_t"), "category", "merchant_name"),
                                   "merchant_code")
@@ -162,13 +171,19 @@ class SpendTracker:
                            | (F.char_length("merchant_name") > quality.MAX_NAME_CHARS))
                     .select(*schemas.TRANSACTION_COLUMNS, F.lit(quality.TOO_LONG).alias("reason")))
         rejects = quality.rejected_transactions(txns).unionByName(too_long)
-        store.publish(stages.REJECTS, stages._utc_partition(rejects).select(*stages.REJECTS_SCHEMA.fieldNames()),
-                      version, mode="append")
+        writes = [
+            lambda: store.publish(stages.CATEGORISED, stages._utc_partition(rows).select(
+                *stages.CATEGORISED_SCHEMA.fieldNames()), version, mode="append"),
+            lambda: store.publish(stages.REJECTS, stages._utc_partition(rejects).select(
+                *stages.REJECTS_SCHEMA.fieldNames()), version, mode="append"),
+        ]
         if not self.compare:
+            _together(*writes)
             rows.unpersist()
             return
 
-        # 3. durable monthly totals of every categorised key
+        # 3. durable monthly totals of every categorised key (written
+        # alongside the categorised rows and rejects)
         batch_totals = stages.pending_totals(rows, self.tz)
         old_totals = stages.read(store, stages.TOTALS, before=version)
         touched_keys = batch_totals.select(*MONTH_KEY)
@@ -176,7 +191,7 @@ class SpendTracker:
         totals_rows = (old_totals.join(new_totals.select("year", "month").distinct(), ["year", "month"], "left_semi")
                        .join(touched_keys, MONTH_KEY, "left_anti")
                        .unionByName(new_totals.select(*old_totals.columns)))
-        store.publish(stages.TOTALS, totals_rows, version)
+        _together(*writes, lambda: store.publish(stages.TOTALS, totals_rows, version))
 
         # 4. compare touched and released keys with budgets as of arrival
         versions = dim.budget_history(self.budgets, budget_log, with_release=True)
@@ -192,15 +207,16 @@ class SpendTracker:
                                                        new_stamp=stamp)
         changed = changed.persist()
         store.publish(stages.COMPARISONS, merged, version, touched=touched)
-        stages.run_insights(store, version, stamp_value, comparisons=changed)
 
-        # 5. mark compared transactions processed (append-only id log)
+        # 5. insights of changed keys, and processed marks (append-only id
+        # log) for the compared transactions, written side by side
         compared_keys = compared.select(*MONTH_KEY)
         ids = spend.with_month_key(rows, self.tz).join(compared_keys, MONTH_KEY, "left_semi").select("transaction_id")
         if not released_pairs.isEmpty():
             waiting = stages.read(store, stages.CATEGORISED, before=version).join(released_pairs, PAIR, "left_semi")
             ids = ids.unionByName(waiting.select("transaction_id"))
-        stages.mark_processed(store, ids, version)
+        _together(lambda: stages.run_insights(store, version, stamp_value, comparisons=changed),
+                  lambda: stages.mark_processed(store, ids, version))
         changed.unpersist()
         compared.unpersist()
         rows.unpersist()
