@@ -1,7 +1,8 @@
 """Stage three and the declared outputs built on comparisons.
 
 Messages are pure column expressions (no Python per row).  The content and
-offer catalogues are small fixed-size tables, so joining them is a broadcast.
+offer catalogues are broadcast when their row count is within the broadcast
+bound (one cheap count of the catalogue).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import OVERSPENT, insight_message, local_date
 from ..schemas import MONTH_KEY
+from .dimensions import lookup_side
 
 PERIODS = ("DAILY", "MONTHLY", "YEARLY")
 HIGH_VALUE_TYPES = ("DEBIT", "CREDIT")
@@ -35,9 +37,9 @@ def content_insights(comparison: DataFrame, content: DataFrame, created_at=None)
     stamp = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
     items = content.select("category", "flag", "content_id")
     return (with_insight_message(comparison)
-            .join(F.broadcast(items), ["category", "flag"], "left")
+            .join(lookup_side(items, content.count()), ["category", "flag"], "left")
             .select("customer_id", "category", F.col("insight_message").alias("message"), "content_id",
-                    F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp")))
+                    F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ssXXX").alias("timestamp")))
 
 
 def discount_offers(comparison: DataFrame, offers: DataFrame, created_at=None) -> DataFrame:
@@ -48,9 +50,9 @@ def discount_offers(comparison: DataFrame, offers: DataFrame, created_at=None) -
               .agg(F.max_by("flag", F.struct("year", "month")).alias("flag"))
               .where(F.col("flag") == OVERSPENT))
     items = offers.select("category", "discount", "content_id")
-    return (latest.join(F.broadcast(items), "category")
+    return (latest.join(lookup_side(items, offers.count()), "category")
             .select("customer_id", "category", "discount", "content_id",
-                    F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp")))
+                    F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ssXXX").alias("timestamp")))
 
 
 def high_value_insights(categorised: DataFrame, min_amount: float, tz: str = "UTC",
