@@ -85,7 +85,9 @@ class SpendModel:
 
     @cached_property
     def categorised_as_of_arrival(self) -> DataFrame:
-        return cat.categorise_as_of_arrival(self.accepted, self.directory_history, self.directory_lookup)
+        if self.directory_broadcastable:
+            return cat.categorise_as_of_arrival(self.accepted, self.directory_history, self.directory_lookup)
+        return cat.categorise_as_of_arrival_by_scan(self.accepted, self.directory_history)
 
     @cached_property
     def unknown(self) -> DataFrame:

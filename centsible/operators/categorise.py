@@ -77,3 +77,15 @@ def categorise_as_of_arrival(accepted: DataFrame, history: DataFrame, lookup: Lo
     return (joined.where(in_force(F.col("seq"), F.col("_from"), F.col("_to")))
             .where(_fits())
             .select(_categorised_row(joined.columns)))
+
+
+def categorise_as_of_arrival_by_scan(accepted: DataFrame, history: DataFrame) -> DataFrame:
+    """``categorise_as_of_arrival`` for a history too large to broadcast:
+    transactions and versions are range-partitioned together and the version
+    in force is carried forward, so a hot merchant with many versions costs
+    one pass instead of one comparison per version."""
+    from .scan import as_of_lookup
+
+    versions = history.select("merchant_code", "valid_from", "category", "merchant_name")
+    looked_up = as_of_lookup(accepted, versions, ["merchant_code"], "seq", ["category", "merchant_name"])
+    return looked_up.where(_fits()).select(_categorised_row(looked_up.columns))

@@ -71,3 +71,95 @@ def running_totals(df: DataFrame, keys: list[str], order: str, value: str,
             .withColumn("running_sum", F.col("_local_sum") + F.coalesce("_off_sum", F.lit(0)))
             .withColumn("running_count", F.col("_local_count") + F.coalesce("_off_count", F.lit(0)))
             .drop(PART, "_local_sum", "_local_count", "_off_sum", "_off_count"))
+
+
+def _carry_forward(keys: list[str], values: list[str], columns: list[str]):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry_key, carry_vals, part = None, None, None
+        last = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = int(pdf[PART].iloc[0])
+            kdf = pdf[keys]
+            starts = (kdf != kdf.shift()).any(axis=1)
+            starts.iloc[0] = True
+            group = starts.cumsum()
+            is_version = pdf["_kind"] == 0
+            seen = is_version.astype("int64").groupby(group).cumsum() > 0
+            filled = pdf[values].where(is_version).groupby(group).ffill()
+            if carry_key is not None and tuple(kdf.iloc[0]) == carry_key and carry_vals is not None:
+                first = (group == 1) & ~seen
+                for i, v in enumerate(values):
+                    filled.loc[first, v] = carry_vals[i]
+                seen = seen | first
+            out = pdf.assign(**{v: filled[v] for v in values})
+            out["_needs"] = ~seen
+            out["_has"] = False
+            carry_key = tuple(kdf.iloc[-1])
+            tail = out[(group == group.iloc[-1]) & seen]
+            carry_vals = tuple(tail[values].iloc[-1]) if len(tail) else (
+                carry_vals if carry_key == last else None)
+            last = carry_key
+            yield out[pdf["_kind"] == 1][columns]
+        if part is not None and carry_key is not None:
+            row = {c: None for c in columns}
+            row.update({PART: part, "_kind": 2, "_needs": False})
+            row.update(dict(zip(keys, carry_key)))
+            row.update({v: (carry_vals[i] if carry_vals is not None else None) for i, v in enumerate(values)})
+            row["_has"] = carry_vals is not None
+            yield pd.DataFrame([row], columns=columns)
+    return scan
+
+
+def as_of_lookup(facts: DataFrame, versions: DataFrame, keys: list[str], order: str, values: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Facts with the ``values`` of the latest version of their key whose
+    ``valid_from`` is at most the fact's ``order`` (a null ``valid_from`` is
+    in force from the start; on a tie the version counts as earlier).  Facts
+    with no version in force are dropped.
+
+    Facts and versions are range-partitioned together on (key, order) and
+    each partition carries the latest version forward; a key continued from
+    earlier partitions takes the carry of the last earlier partition that
+    held its versions.  Only a partition's first key can continue, so the
+    carry table has at most one row per partition.  No key is gathered into
+    one task and no fact meets more than one version."""
+    spark = facts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fact_cols = facts.columns
+    low = F.lit(-(1 << 63)).cast("long")
+    # Version rows get placeholders for the facts' integral columns: a null
+    # would turn a long column into floats inside the task and lose digits.
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    fillers = [(F.lit(0) if isinstance(facts.schema[c].dataType, integral) else F.lit(None))
+               .cast(facts.schema[c].dataType).alias(c)
+               for c in fact_cols if c not in keys and c not in values]
+    v = versions.select(*keys, *fillers, F.coalesce(F.col("valid_from"), low).alias("_order"),
+                        F.lit(0).alias("_kind"), *values)
+    f = facts.select(*fact_cols, F.col(order).alias("_order"), F.lit(1).alias("_kind"))
+    both = f.unionByName(v, allowMissingColumns=True)
+    ranged = (both.repartitionByRange(n, *[F.col(k).asc() for k in keys], F.col("_order").asc(),
+                                      F.col("_kind").asc())
+              .sortWithinPartitions(*keys, "_order", "_kind")
+              .withColumn(PART, F.spark_partition_id()))
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_needs", T.BooleanType()),
+                                                  T.StructField("_has", T.BooleanType())])
+    scanned = ranged.mapInPandas(_carry_forward(keys, values, schema.fieldNames()), schema).checkpoint()
+
+    carries = scanned.where(F.col("_kind") == 2).select(PART, *keys, *values, F.lit(1).alias("_slot"), "_has")
+    needs = (scanned.where((F.col("_kind") == 1) & F.col("_needs")).select(PART, *keys).distinct()
+             .select(PART, *keys, *[F.lit(None).alias(c) for c in values], F.lit(0).alias("_slot"),
+                     F.lit(False).alias("_has")))
+    for c in values:
+        needs = needs.withColumn(c, F.col(c).cast(versions.schema[c].dataType))
+    earlier = Window.partitionBy(*keys).orderBy(PART, "_slot").rowsBetween(Window.unboundedPreceding, -1)
+    found = F.last(F.when(F.col("_has"), F.struct(*values)), ignorenulls=True).over(earlier)
+    offsets = (carries.unionByName(needs).withColumn("_found", found)
+               .where((F.col("_slot") == 0) & F.col("_found").isNotNull())
+               .select(PART, *keys, *[F.col(f"_found.{c}").alias(f"_carried_{c}") for c in values]))
+    facts_out = scanned.where(F.col("_kind") == 1).join(F.broadcast(offsets), [PART, *keys], "left")
+    for c in values:
+        facts_out = facts_out.withColumn(c, F.when(F.col("_needs"), F.col(f"_carried_{c}")).otherwise(F.col(c)))
+    has_value = ~F.col("_needs") | F.col(f"_carried_{values[0]}").isNotNull() if values else F.lit(True)
+    return facts_out.where(has_value).select(*fact_cols, *values)

@@ -31,3 +31,32 @@ def test_running_totals_match_brute_force_with_a_hot_key(spark):
 def test_running_totals_on_empty_input(spark):
     df = spark.createDataFrame([], "a string, seq long, cents long")
     assert running_totals(df, ["a"], "seq", "cents", partitions=3).count() == 0
+
+
+def test_as_of_lookup_matches_brute_force(spark):
+    from centsible.operators.scan import as_of_lookup
+
+    rng = random.Random(11)
+    versions, facts = [], []
+    order = 0
+    for _ in range(4000):
+        order += rng.randint(1, 3)
+        # a hot key with many versions and rows, plus small and version-less keys
+        key = "hot" if rng.random() < 0.5 else f"k{rng.randint(0, 30)}"
+        if rng.random() < 0.15:
+            versions.append((key, order, f"v{order}"))
+        else:
+            facts.append((key, order, order * 10))
+    versions += [("k3", None, "base3"), ("hot", None, "base-hot")]
+    vdf = spark.createDataFrame(versions, "key string, valid_from long, value string")
+    fdf = spark.createDataFrame(facts, "key string, seq long, payload long")
+    got = {r.seq: (r.value, r.payload) for r in
+           as_of_lookup(fdf, vdf, ["key"], "seq", ["value"], partitions=9).collect()}
+
+    want = {}
+    for key, seq, payload in facts:
+        live = [(vf if vf is not None else -1, val) for k, vf, val in versions
+                if k == key and (vf is None or vf <= seq)]
+        if live:
+            want[seq] = (max(live)[1], payload)
+    assert got == want
