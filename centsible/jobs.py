@@ -299,22 +299,48 @@ def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
 
 # broker feed ----------------------------------------------------------------
 
-def ingest_transaction_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed transactions decoded from the broker's transactions topic."""
+def _ingest(spark: SparkSession, folder: str, decode, name: str, output: str | None) -> DataFrame:
+    """Decode one topic, append the typed rows to table ``name`` and the
+    undecodable messages (raw bytes and reason) to the quarantine table;
+    return the typed rows read back."""
+    from .functions.columns import local_date
+    from .plans.store import TableStore
+    from .session import new_scratch_folder
+    decoded = decode(read_table(spark, folder, "txn_feed"))
+    store = TableStore(spark, output or new_scratch_folder(spark, "ingest"))
+    version = store.next_version([name, "quarantined_messages"])
+    by_month = [F.coalesce(F.year(local_date("timestamp")), F.lit(0)).alias("year"),
+                F.coalesce(F.month(local_date("timestamp")), F.lit(0)).alias("month")]
+    store.publish("quarantined_messages", decoded.quarantine.select("*", *by_month), version, mode="append")
+    rows = decoded.rows
+    if "timestamp" in rows.columns:
+        typed = rows.select("*", *by_month)
+    else:
+        typed = rows.select("*", F.year("ts").alias("year"), F.month("ts").alias("month"))
+    store.publish(name, typed, version, mode="append")
+    schema = typed.schema
+    return store.read(name, schema).select(*rows.columns)
+
+
+def ingest_transaction_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed transactions decoded from the broker's transactions topic;
+    undecodable messages go to the quarantine table."""
     from .sources import feed
-    return feed.decode_transactions(read_table(spark, folder, "txn_feed")).rows
+    return _ingest(spark, folder, feed.decode_transactions, "landed_transactions", output)
 
 
-def ingest_category_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed merchant category updates decoded from the categories topic."""
+def ingest_category_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merchant category updates from the categories topic, appended to the
+    directory changelog in arrival order (broker time, partition, offset)."""
     from .sources import feed
-    return feed.decode_categories(read_table(spark, folder, "txn_feed")).rows
+    return _ingest(spark, folder, feed.decode_categories, "directory_changelog", output)
 
 
-def ingest_budget_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed budget updates decoded from the categories-budget topic."""
+def ingest_budget_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Budget updates from the categories-budget topic, appended to the
+    budget changelog in arrival order."""
     from .sources import feed
-    return feed.decode_budgets(read_table(spark, folder, "txn_feed")).rows
+    return _ingest(spark, folder, feed.decode_budgets, "budget_changelog", output)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
