@@ -56,11 +56,13 @@ class SpendModel:
 
     @cached_property
     def directory_history(self) -> DataFrame:
-        return dim.directory_history(self.tables.directory, self.tables.directory_updates)
+        return dim.directory_history(self.tables.directory, self.tables.directory_updates,
+                                     large=not self.directory_broadcastable)
 
     @cached_property
     def budget_versions(self) -> DataFrame:
-        return dim.budget_history(self.tables.budgets, self.tables.budget_updates, with_release=True)
+        return dim.budget_history(self.tables.budgets, self.tables.budget_updates, with_release=True,
+                                  large=not self.budgets_broadcastable)
 
     # stage one -----------------------------------------------------------
     @cached_property

@@ -51,17 +51,37 @@ def effective_budgets(budgets: DataFrame, updates: DataFrame) -> DataFrame:
             .select(*key, F.coalesce("u", "b").alias("monthly_budget")))
 
 
+def _update_ranges(updates: DataFrame, key: list[str], values: list[str], large: bool) -> DataFrame:
+    """Each update with the seq of the key's next update (``valid_to``).
+
+    Small changelogs use a window per key.  Large ones (``large``) number
+    each key's updates with the range-partitioned running scan and find the
+    successor by an equi-join on (key, position + 1), so a key holding a
+    large share of all updates is still spread over many tasks."""
+    if not large:
+        by_key = Window.partitionBy(*key).orderBy("seq")
+        return updates.select(*key, *values, F.col("seq").alias("valid_from"),
+                              F.lead("seq").over(by_key).alias("valid_to"),
+                              (F.row_number().over(by_key) == 1).alias("is_first"))
+    from .scan import running_totals
+
+    numbered = running_totals(updates.select(*key, *values, "seq", F.lit(0).cast("long").alias("_zero")),
+                              key, "seq", "_zero")
+    successor = numbered.select(*key, (F.col("running_count") - 1).alias("running_count"),
+                                F.col("seq").alias("valid_to"))
+    return (numbered.join(successor, [*key, "running_count"], "left")
+            .select(*key, *values, F.col("seq").alias("valid_from"), "valid_to",
+                    (F.col("running_count") == 1).alias("is_first")))
+
+
 def _history(baseline: DataFrame, updates: DataFrame, key: list[str], values: list[str],
-             backdate_first_update: bool) -> DataFrame:
+             backdate_first_update: bool, large: bool = False) -> DataFrame:
     """Versions with their arrival range [valid_from, valid_to).
 
     A baseline version has ``valid_from`` null.  With ``backdate_first_update``
     a key that has no baseline gets its first update back-dated to the start
     (a waiting row is released by the first value that ever arrives)."""
-    by_key = Window.partitionBy(*key).orderBy("seq")
-    upd = updates.select(*key, *values, F.col("seq").alias("valid_from"),
-                         F.lead("seq").over(by_key).alias("valid_to"),
-                         (F.row_number().over(by_key) == 1).alias("is_first"))
+    upd = _update_ranges(updates, key, values, large)
     first_update = updates.groupBy(*key).agg(F.min("seq").alias("valid_to"))
     base = (baseline.join(first_update, key, "left")
             .select(*key, *values, F.lit(None).cast("long").alias("valid_from"), "valid_to",
@@ -87,14 +107,16 @@ def chosen_baseline_budgets(budgets: DataFrame) -> DataFrame:
             .agg(F.max("monthly_budget").cast("double").alias("monthly_budget")))
 
 
-def directory_history(directory: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every directory version with the arrival range it was in force."""
+def directory_history(directory: DataFrame, updates: DataFrame, large: bool = False) -> DataFrame:
+    """Every directory version with the arrival range it was in force
+    (``large`` selects the plan for changelogs too big for one task per key)."""
     return (_history(chosen_baseline_directory(directory), updates, ["merchant_code"],
-                     ["category", "merchant_name"], backdate_first_update=False)
+                     ["category", "merchant_name"], backdate_first_update=False, large=large)
             .select("merchant_code", "category", "merchant_name", "valid_from", "valid_to"))
 
 
-def budget_history(budgets: DataFrame, updates: DataFrame, with_release: bool = False) -> DataFrame:
+def budget_history(budgets: DataFrame, updates: DataFrame, with_release: bool = False,
+                   large: bool = False) -> DataFrame:
     """Every budget version with the arrival range it was in force.
 
     ``with_release`` adds ``starts_at``: the version's start for as-of lookups,
@@ -102,7 +124,8 @@ def budget_history(budgets: DataFrame, updates: DataFrame, with_release: bool =
     update."""
     hist = _history(chosen_baseline_budgets(budgets),
                     updates.withColumn("monthly_budget", F.col("monthly_budget").cast("double")),
-                    ["customer_id", "category"], ["monthly_budget"], backdate_first_update=with_release)
+                    ["customer_id", "category"], ["monthly_budget"], backdate_first_update=with_release,
+                    large=large)
     cols = ["customer_id", "category", "monthly_budget", "valid_from", "valid_to"]
     return hist.select(*cols, "starts_at") if with_release else hist.select(*cols)
 
