@@ -41,8 +41,8 @@ def merchant_directory_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every budget version with the arrival range it was in force."""
-    t = read_spend_tables(spark, folder)
-    return dim.budget_history(t.budgets, t.budget_updates)
+    m = _model(spark, folder)
+    return dim.budget_history(m.tables.budgets, m.tables.budget_updates, large=not m.budgets_broadcastable)
 
 
 def directory_conflicts(spark: SparkSession, folder: str) -> DataFrame:
