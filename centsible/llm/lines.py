@@ -125,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     index = line_index(filled, key, text, shortest, least).checkpoint()
     found = index.agg(F.max("shards").alias("shards")).collect()[0]["shards"] or 1
     lines = F.split(F.col(f"row.{text}"), "\n", -1)
-    rows = filled.select(F.struct("*").alias("row"), F.transform(lines, lambda _: F.lit(False)).alias("gone"))
+    rows = filled.select(F.struct("*").alias("row"), F.transform(F.split(text, "\n", -1), lambda _: F.lit(False)).alias("gone"))
     for first in range(0, found, SHARDS_PER_PASS):
         held = {r["shard"]: (np.frombuffer(r["keys"], "<u8"), np.frombuffer(r["counts"], "<i8"), np.frombuffer(r["last"], "<i8"))
                 for r in index.where(F.col("shard").between(first, first + SHARDS_PER_PASS - 1)).collect()}

@@ -28,9 +28,10 @@ from .words import by_size, hash_words, mix
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 10, 4
-FREQUENCY_BUCKETS = 1 << 17
-#: Shingles rarer than this share of documents all get the largest weight.
-RARE_SHARE = 0.02
+FREQUENCY_BUCKETS = 1 << 16
+#: Shingles in fewer than this share of documents all get the largest weight, so
+#: that a group of near copies this large does not lose weight by its own size.
+RARE_SHARE = 1 / 3
 SIGNATURE = "doc long, content string, bands array<long>"
 
 

@@ -59,7 +59,7 @@ class FactorizationMachine:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, epochs: int = 9,
-        l1: float = 8.0, l2: float = 0.01, rate: float = 1.0) -> FactorizationMachine:
+        l1: float = 12.0, l2: float = 0.04, rate: float = 0.3) -> FactorizationMachine:
     """Fit on texts given as distinct word hashes.  ``importance`` weighs each
     row, so that a sample with one label in excess still gives true rates."""
     rng = np.random.default_rng(11)
