@@ -63,7 +63,7 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
-                   file_bytes: int = 256 << 20, rows_per_range: int = 200_000, smallest_revisit: int = 0,
+                   file_bytes: int = 256 << 20, rows_per_range: int = 20_000, smallest_revisit: int = 0,
                    date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write one record per page under ``folder`` and return the manifest.
 
@@ -87,6 +87,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         shared, top = location(folder)
         out, done = None, []
         shard = number = records = size = 0
+        revisit = None, 0
 
         def finish() -> None:
             out.close()
@@ -95,6 +96,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
             done.append((name, records, size, digest.hexdigest()))
         for batch in batches:
             for own, page, address, payload, refers in zip(batch["shard"], batch["page_id"], batch["url"], batch["payload"], batch["refers_to"]):
+                if payload is None:  # announces that the page's rows are revisits
+                    revisit = page, int(refers)
+                    continue
                 if out and (own != shard or size >= file_bytes):
                     finish()
                     number, out = (number + 1 if own == shard else 0), None
@@ -102,15 +106,17 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 if not out:
                     temporary, digest, records, size = f"{top}/.{uuid.uuid4().hex}.tmp", hashlib.sha1(), 0, 0
                     out = shared.open_output_stream(temporary)
-                member = record(page, address, payload, None if pd.isna(refers) else int(refers), date)
+                member = record(page, address, payload, revisit[1] if revisit[0] == page else None, date)
                 out.write(member)
                 digest.update(member)
                 records, size = records + 1, size + len(member)
         if out:
             finish()
         yield pd.DataFrame(done, columns=["file", "records", "compressed_bytes", "sha1"])
-    placed = rows.join(revisits, "page_id", "left").withColumn("shard", F.pandas_udf(range_of, "long")("page_id"))
-    written = (placed.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "payload").mapInPandas(write, MANIFEST))
+    # Revisits travel as rows of their own that sort before their pages, so payloads are shuffled once.
+    placed = rows.unionByName(revisits, allowMissingColumns=True).withColumn("shard", F.pandas_udf(range_of, "long")("page_id"))
+    written = (placed.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("payload").asc_nulls_first(), "url")
+               .mapInPandas(write, MANIFEST))
     written.write.mode("errorifexists").parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
