@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .words import by_size
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_000_000
 CACHED_LENGTH = 64
 CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 #: White space together with what follows it: only there does a later character change an earlier split.
@@ -56,6 +56,7 @@ class PrefixCounter:
         self.bytes = dict(enumerate(byte_characters()))
         self.apart: dict[tuple[str, str], bool] = {}
         self.steps: dict[str, bytes] = {}
+        self.latest: tuple[str, list[str], list[int]] = "", [""], [0]
 
     def can_follow(self, left: str, right: str) -> bool:
         found = self.apart.get((left, right))
@@ -67,12 +68,15 @@ class PrefixCounter:
         return found
 
     def word(self, word: str) -> list[int]:
-        """Tokens of each prefix of one word, from the empty one on."""
+        """Tokens of each prefix of one word, from the empty one on.  What it
+        has in common with the word before is taken over."""
         raw = word.encode()
         text = raw.decode("latin-1").translate(self.bytes)
-        last, count = [""], [0]
+        before, last, count = self.latest
+        common = next((i for i, (a, b) in enumerate(zip(text, before)) if a != b), min(len(text), len(before)))
+        last, count = last[:common + 1], count[:common + 1]
         vocabulary, longest = self.vocabulary, self.longest
-        for end in range(1, len(text) + 1):
+        for end in range(common + 1, len(text) + 1):
             for start in range(end - longest if end > longest else 0, end):
                 token = text[start:end]
                 if token in vocabulary and (not start or self.can_follow(last[start], token)):
@@ -81,8 +85,9 @@ class PrefixCounter:
                     break
             else:
                 raise ValueError(f"the vocabulary cannot spell {text[:end][-20:]!r}")
+        self.latest = text, last, count
         if len(raw) == len(word):
-            return count
+            return count[:]
         ends = [i for i, byte in enumerate(raw) if byte & 0xC0 != 0x80]
         return [count[i] for i in [*ends, len(raw)]]
 
@@ -102,28 +107,39 @@ class PrefixCounter:
             counts += [before + n for n in inside]
         return array("i", map(sub, counts[1:], counts)).tobytes()
 
-    def plain(self, text: str) -> np.ndarray:
-        """Tokens of each prefix, where special strings are ordinary text."""
-        units, steps = UNIT.findall(text), self.steps
+    def plain(self, texts: list[str]) -> list[np.ndarray]:
+        """Tokens of each prefix of each text, where special strings are ordinary
+        text.  New units are worked out in sorted order, so that neighbours share
+        their beginnings."""
+        units, steps = [UNIT.findall(text) for text in texts], self.steps
         if len(steps) > CACHE_ENTRIES:
             steps.clear()
-        own = {}
-        for unit in set(units).difference(steps):
-            (steps if len(unit) <= CACHED_LENGTH else own)[unit] = self.unit(unit)
-        find = steps.__getitem__ if not own else lambda u: own[u] if u in own else steps[u]
-        out = np.zeros(len(text) + 1, np.int32)
-        np.cumsum(np.frombuffer(b"".join(map(find, units)), "<i4"), out=out[1:])
+        missing = sorted(set().union(*units).difference(steps))
+        for unit in missing:
+            steps[unit] = self.unit(unit)
+        out = [np.zeros(len(text) + 1, np.int32) for text in texts]
+        for own, counts in zip(units, out):
+            np.cumsum(np.frombuffer(b"".join(map(steps.__getitem__, own)), "<i4"), out=counts[1:])
+        for unit in missing:
+            if len(unit) > CACHED_LENGTH:
+                del steps[unit]
         return out
 
-    def counts(self, text: str) -> np.ndarray:
-        """Tokens of each prefix of a text, from the empty one on."""
+    def with_special(self, text: str) -> np.ndarray:
+        """Tokens of each prefix of a text that holds special strings."""
         out, at, before = [np.zeros(1, np.int32)], 0, 0
-        for found in self.special.finditer(text) if self.special else ():
-            out.append(self.plain(text[at:found.end() - 1])[1:] + before)
-            before += int(self.plain(text[at:found.start()])[-1]) + 1
-            out.append(np.array([before], np.int32))
+        for found in self.special.finditer(text):
+            partly, ahead = self.plain([text[at:found.end() - 1], text[at:found.start()]])
+            before, start = before + int(ahead[-1]) + 1, before
+            out += [partly[1:] + start, np.array([before], np.int32)]
             at = found.end()
-        return np.concatenate([*out, self.plain(text[at:])[1:] + before])
+        return np.concatenate([*out, self.plain([text[at:]])[0][1:] + before])
+
+    def counts(self, texts: list[str]) -> list[np.ndarray]:
+        """Tokens of each prefix of each text, from the empty one on."""
+        special = {i for i, text in enumerate(texts) if self.special and self.special.search(text)}
+        plain = iter(self.plain([text for i, text in enumerate(texts) if i not in special]))
+        return [self.with_special(text) if i in special else next(plain) for i, text in enumerate(texts)]
 
 
 @lru_cache(maxsize=2)
@@ -143,7 +159,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", te
             texts = batch["text"].tolist()
             for part in by_size(texts):
                 yield pd.DataFrame({"id": batch["id"].iloc[part].array, "n_bytes": [len(t.encode()) for t in texts[part]],
-                                    "prefix_tokens": [count.counts(t) for t in texts[part]]})
+                                    "prefix_tokens": count.counts(texts[part])})
     rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, {COUNTS}").withColumnRenamed("id", key)
 

@@ -26,7 +26,7 @@ def test_chunked_ids_equal_whole_encoding(word_tokenizer, text):
 def test_every_prefix_count_equals_encoding_the_prefix(byte_tokenizer, text):
     text = text[:60]
     want = [len(reference(byte_tokenizer).encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
-    assert budgets.counter(byte_tokenizer).counts(text).tolist() == want
+    assert budgets.counter(byte_tokenizer).counts([text])[0].tolist() == want
 
 
 def test_encoding_tables(make_documents, word_tokenizer):
