@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .words import codes
 
 CUT_EVERY = 256
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_000_000
 CACHED_LENGTH = 4 * CUT_EVERY
 ENCODED = "ids binary, decoded string"
 
@@ -57,17 +57,21 @@ class ChunkEncoder:
         self.words: dict[str, bytes] = {"": b""}
         self.chunks: dict[str, bytes] = {}
 
-    def encode_words(self, words: list[str]) -> bytes:
-        known = self.words
-        missing = list({w for w in words if w not in known})
+    def learn(self, words: set[str]) -> None:
+        """Encode new words together, and split the ids where words begin."""
+        if len(self.words) > CACHE_ENTRIES:
+            self.words = {"": b""}
+        missing = list(words.difference(self.words))
         if missing:
-            if len(known) > CACHE_ENTRIES:
-                known.clear()
-                known[""] = b""
-                missing = list({w for w in words if w})
-            for word, encoded in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+            encoded = self.tokenizer.encode(" ".join(missing), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(word) + 1 for word in missing)])
+            ends = np.searchsorted([start for start, _ in encoded.offsets], begins).tolist()
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            for word, first, last in zip(missing, ends, ends[1:]):
+                self.words[word] = ids[4 * first:4 * last]
+
+    def encode_words(self, words: list[str]) -> bytes:
+        return b"".join(map(self.words.__getitem__, words))
 
     def encode_chunk(self, chunk: str) -> bytes:
         found = self.chunks.get(chunk)
@@ -81,6 +85,7 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        self.learn(set(text.split(" ")))
         out, at = [], 0
         for cut in cut_points(text):
             if cut <= at:
