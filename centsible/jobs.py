@@ -7,6 +7,7 @@ history and UTC; callers pass their own.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,11 +240,19 @@ def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount
                                     tz: str = DEFAULT_TZ, run_date=None, output: str | None = None) -> DataFrame:
     """Largest debit or credit per pair and day / month / year over a
     threshold, appended to the high-value insights table (partitioned by
-    ``time_period``) under ``output`` or a fresh scratch folder."""
+    ``time_period``) under ``output`` or a fresh scratch folder.  Keys that the
+    table holds already are not written again."""
     rows = insights.high_value_insights(_model(spark, folder, tz=tz).categorised_lean, min_amount, tz, run_date)
     from .session import new_scratch_folder
     table = f"{output or new_scratch_folder(spark, 'high-value')}/high_value_transaction_insights"
-    rows.write.partitionBy("time_period").mode("append").parquet(table)
+    key = ["customer_id", "category", "transaction_type", "time_period", "period_date"]
+    try:
+        new = rows.join(spark.read.parquet(table).select(*key), key, "left_anti").select(*rows.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        new = rows
+    new.write.partitionBy("time_period").mode("append").parquet(table)
     return spark.read.parquet(table).select(*rows.columns)
 
 
@@ -302,22 +311,27 @@ def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
 def _ingest(spark: SparkSession, folder: str, decode, name: str, output: str | None) -> DataFrame:
     """Decode one topic, append the typed rows to table ``name`` and the
     undecodable messages (raw bytes and reason) to the quarantine table;
-    return the typed rows read back."""
+    return the typed rows read back.  Offsets stored by an earlier run are
+    skipped, so the job can be run again on a grown feed."""
     from .functions.columns import local_date
     from .plans.store import TableStore
     from .session import new_scratch_folder
     decoded = decode(read_table(spark, folder, "txn_feed"))
     store = TableStore(spark, output or new_scratch_folder(spark, "ingest"))
     version = store.next_version([name, "quarantined_messages"])
+
+    def not_stored(table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        return rows.join(store.read(table, rows.schema, version).select(*key), key, "left_anti").select(*rows.columns)
     by_month = [F.coalesce(F.year(local_date("timestamp")), F.lit(0)).alias("year"),
                 F.coalesce(F.month(local_date("timestamp")), F.lit(0)).alias("month")]
-    store.publish("quarantined_messages", decoded.quarantine.select("*", *by_month), version, mode="append")
+    quarantine = not_stored("quarantined_messages", decoded.quarantine.select("*", *by_month), ["topic", "partition", "offset"])
+    store.publish("quarantined_messages", quarantine, version, mode="append")
     rows = decoded.rows
     if "timestamp" in rows.columns:
         typed = rows.select("*", *by_month)
     else:
         typed = rows.select("*", F.year("ts").alias("year"), F.month("ts").alias("month"))
-    store.publish(name, typed, version, mode="append")
+    store.publish(name, not_stored(name, typed, ["partition", "offset"]), version, mode="append")
     schema = typed.schema
     return store.read(name, schema).select(*rows.columns)
 
@@ -401,13 +415,22 @@ def _store(spark: SparkSession, name: str, output: str | None):
     return TableStore(spark, output or new_scratch_folder(spark, name))
 
 
+def _categorise_new(store, m: SpendModel) -> int:
+    """Categorise what arrived since the last run on the same tables; returns
+    the number of the next version."""
+    from .plans import stages
+    version = store.next_version(stages.TABLES)
+    incremental_run(store, m.tables.transactions, m, version)
+    return version + 1
+
+
 def categorise_transactions_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage one as a table job: validate, categorise and append to the
     categorised table (processed = false), writing rejects alongside."""
     from .plans import stages
     m = _model(spark, folder)
     store = _store(spark, "categorise", output)
-    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
+    _categorise_new(store, m)
     return stages.read(store, stages.CATEGORISED).select(*CATEGORISED_COLUMNS)
 
 
@@ -418,8 +441,7 @@ def compare_budgets(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: s
     from .plans import stages
     m = _model(spark, folder, as_of, tz)
     store = _store(spark, "compare", output)
-    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
-    stages.run_compare(store, m.budgets, as_of, tz, 2, created_at)
+    stages.run_compare(store, m.budgets, as_of, tz, _categorise_new(store, m), created_at)
     return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
 
 
@@ -430,9 +452,9 @@ def generate_customer_insights(spark: SparkSession, folder: str, as_of=DEFAULT_A
     from .plans import stages
     m = _model(spark, folder, as_of, tz)
     store = _store(spark, "insights", output)
-    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
-    stages.run_compare(store, m.budgets, as_of, tz, 2, created_at)
-    stages.run_insights(store, 3, created_at)
+    version = _categorise_new(store, m)
+    stages.run_compare(store, m.budgets, as_of, tz, version, created_at)
+    stages.run_insights(store, version + 1, created_at)
     return stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message", "created_at")
 
 
@@ -482,12 +504,12 @@ def mark_processed_transactions(spark: SparkSession, folder: str, cut: int | Non
     cut = midpoint_seq(spark, folder) if cut is None else cut
     m = _model(spark, folder)
     store = _store(spark, "mark-processed", output)
-    stages.run_categorise(store, m.tables.transactions, m.directory, 1, m.directory_lookup)
+    version = _categorise_new(store, m)
     table = stages.read(store, stages.CATEGORISED)
     compared = (table.where(F.col("seq") < F.lit(cut))
                 .join(m.budgets.select("customer_id", "category"), ["customer_id", "category"], "left_semi"))
-    stages.mark_processed(store, compared, 2, table)
-    stages.fold_processed(store, 3)
+    stages.mark_processed(store, compared, version, table)
+    stages.fold_processed(store, version + 1)
     return stages.read(store, stages.CATEGORISED).select("seq", "transaction_id", "customer_id", "category",
                                                          "processed")
 
@@ -500,8 +522,9 @@ def incremental_categorisation(spark: SparkSession, folder: str, cut: int | None
     cut = midpoint_seq(spark, folder) if cut is None else cut
     m = _model(spark, folder)
     store = _store(spark, "incremental", output)
-    for version, visible in ((1, m.tables.transactions.where(F.col("seq") < F.lit(cut))),
-                             (2, m.tables.transactions)):
+    first = store.next_version(stages.TABLES)
+    for version, visible in ((first, m.tables.transactions.where(F.col("seq") < F.lit(cut))),
+                             (first + 1, m.tables.transactions)):
         incremental_run(store, visible, m, version)
     return stages.read(store, stages.CATEGORISED).select(*CATEGORISED_COLUMNS)
 
@@ -512,8 +535,10 @@ def incremental_run(store, txns: DataFrame, model: SpendModel, version: int) ->
     seen = store.read_mark("categorise_seq", before=version)
     new = txns if seen is None else txns.where(F.col("seq") > F.lit(seen))
     last = new.agg(F.max("seq").alias("s")).first()["s"]
+    if last is None:
+        return
     stages.run_categorise(store, new, model.directory, version, model.directory_lookup)
-    store.write_mark("categorise_seq", version, last if last is not None else seen)
+    store.write_mark("categorise_seq", version, last)
 
 
 def changed_comparison_keys(spark: SparkSession, folder: str, cut: int | None = None, as_of=DEFAULT_AS_OF,
@@ -669,6 +694,9 @@ def month_end_overspend_forecast(spark: SparkSession, folder: str, as_of=DEFAULT
     """Pairs projected, part-way through the month, to end over budget."""
     from .operators import forecasts
     m = _model(spark, folder, as_of, tz)
+    today = F.lit(str(as_of)).cast("date")
+    begin, end = (F.to_utc_timestamp(day.cast("timestamp"), tz) for day in (F.trunc(today, "month"), F.date_add(today, 1)))
+    m.tables.transactions = m.tables.transactions.where((F.col("ts") >= begin) & (F.col("ts") < end))
     return forecasts.month_end_forecast(m.totals, m.budgets, as_of)
 
 
@@ -682,10 +710,10 @@ def budget_suggestions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz
     """Suggested monthly budgets for unbudgeted or persistently missed pairs."""
     from .operators import forecasts
     m = _model(spark, folder, as_of, tz)
-    return forecasts.budget_suggestions(m.totals, m.comparison, m.budgets)
+    return forecasts.budget_suggestions(m.totals, m.budgets, as_of)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "SpendModel", "dim", "insights", "quality",
+    "annotations", "AnalysisException", "DataFrame", "SparkSession", "F", "SpendModel", "dim", "insights", "quality",
     "reports", "spend", "cat", "FIRST_WRITE", "SECOND_WRITE", "read_spend_tables", "read_table", "DEFAULT_AS_OF", "DEFAULT_TZ",
     "CATEGORISED_COLUMNS", "COMPARISON_COLUMNS", "MONTH_KEY"}]

@@ -2,10 +2,8 @@
 
 Codes are linked when any directory row (baseline or update) gives them
 names with the same normal form; clusters are the connected components.
-Components are found by min-label propagation over the bipartite graph of
-codes and normalised names, entirely with DataFrame aggregations; each
-round's labels are checkpointed so the lineage stays short however many
-rounds the graph needs.
+Each code is linked to the smallest code of every name it carries, so a name
+shared by many codes costs one link per code.
 """
 
 from __future__ import annotations
@@ -17,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import connected_components
+
+
 def normal_name_text(name: str | None) -> str | None:
     """NFKC form, case-folded, white-space runs made one blank, trimmed."""
     if name is None:
@@ -45,30 +46,10 @@ def code_name_links(directory: DataFrame, updates: DataFrame) -> DataFrame:
     return rows.distinct().select("merchant_code", normal_name("merchant_name").alias("name"))
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``merchant_code, label``: the smallest code of each code's component.
-
-    Each round, every name takes the smallest label among its codes and every
-    code the smallest label among its names.  Labels only decrease, so the
-    loop stops when a round changes none (at most the graph's diameter)."""
-    links = links.select("merchant_code", "name").distinct()
-    labels = links.select("merchant_code").distinct().withColumn("label", F.col("merchant_code")).checkpoint()
-    for _ in range(max_rounds):
-        by_name = (links.join(labels, "merchant_code")
-                   .groupBy("name").agg(F.min("label").alias("name_label")))
-        proposed = (links.join(by_name, "name")
-                    .groupBy("merchant_code").agg(F.min("name_label").alias("proposed")))
-        updated = (labels.join(proposed, "merchant_code", "left")
-                   .select("merchant_code", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("merchant_code", "label")
-        if updated.where("changed").isEmpty():
-            break
-    return labels
-
-
 def merchant_name_clusters(directory: DataFrame, updates: DataFrame) -> DataFrame:
-    labels = connected_components(code_name_links(directory, updates))
+    named = code_name_links(directory, updates)
+    smallest = named.groupBy("name").agg(F.min("merchant_code").alias("b"))
+    links = named.join(smallest, "name").select(F.col("merchant_code").alias("a"), "b")
+    labels = connected_components(links).select(F.col("node").alias("merchant_code"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("merchant_code", F.col("label").alias("cluster_id"), "cluster_size")

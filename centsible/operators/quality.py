@@ -107,7 +107,7 @@ def future_dated_transactions(txns: DataFrame, as_of, tz: str = "UTC") -> DataFr
 
 def normal_code(code) -> F.Column:
     """Code with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(code, r"(?U)^\s+|\s+$", ""))
 
 
 def merchant_code_variants(txns: DataFrame, directory: DataFrame, lookup=None) -> DataFrame:

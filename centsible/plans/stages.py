@@ -8,8 +8,6 @@ leaves every table as it was.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +26,7 @@ TOTALS = "monthly_totals"
 COMPARISONS = "budget_comparisons"
 INSIGHTS = "customer_insights"
 PROCESSED = "processed_ids"
+TABLES = [CATEGORISED, REJECTS, TOTALS, COMPARISONS, INSIGHTS, PROCESSED]
 
 _PART = [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 CATEGORISED_SCHEMA = T.StructType([
@@ -199,11 +198,3 @@ def run_insights(store: TableStore, version: int, created_at=None,
                                       ["insight_message"], new_stamp=_stamp(created_at))
     store.publish(INSIGHTS, merged, version, touched=touched)
     return read(store, INSIGHTS)
-
-
-def latest_budgets(baseline: DataFrame, updates: DataFrame) -> DataFrame:
-    return dim.effective_budgets(baseline, updates)
-
-
-def today() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()

@@ -43,7 +43,7 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="centsible-")

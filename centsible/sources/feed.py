@@ -5,9 +5,8 @@ Spark's VARIANT type, which keeps the JSON type of every field, so a number
 sent as a string is told apart from a number.  A message that fails to
 decode goes to a quarantine with its raw bytes and a reason; it never stops
 the job.  Redelivered copies (same topic, partition and offset) collapse to
-one row.  Every function works on a batch or a streaming DataFrame; a
-stream should bound the de-duplication state with a watermark (see
-``decode_stream``).
+one row, on a stream by comparing each batch with the offsets stored before,
+so messages may arrive however late.
 """
 
 from __future__ import annotations
@@ -25,6 +24,9 @@ NULL_VALUE = "null_value"
 INVALID_JSON = "invalid_json"
 MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
+OUT_OF_RANGE = "out_of_range"
+# Last millisecond of the year 9999; larger times are in another unit.
+LATEST_MILLIS = 253_402_300_799_999
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -63,8 +65,8 @@ class Decoded:
 def _type_ok(t: Column, kind: str) -> Column:
     if kind == STRING:
         return t == F.lit("STRING")
-    if kind == INTEGER:
-        return (t == F.lit("BIGINT")) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    if kind == INTEGER:  # a number too large for 64 bits has a decimal type
+        return t == F.lit("BIGINT")
     return (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | t.startswith("DECIMAL(")
 
 
@@ -73,7 +75,8 @@ def _typed(v: Column, name: str, kind: str) -> Column:
     if kind == STRING:
         return F.try_variant_get(v, path, "string")
     if kind == INTEGER:
-        return F.timestamp_millis(F.try_variant_get(v, path, "bigint"))
+        millis = F.try_variant_get(v, path, "bigint")
+        return F.when(F.abs(millis) <= LATEST_MILLIS, F.timestamp_millis(millis))
     return F.try_variant_get(v, path, "double")
 
 
@@ -81,19 +84,27 @@ def decode(messages: DataFrame, topic: str, fields, extra: list[str]) -> Decoded
     """Typed rows and quarantined messages of one topic."""
     msgs = messages.where(F.col("topic") == topic)
     v = F.col("_v")
-    parsed = msgs.withColumn("_v", F.try_parse_json(F.col("value").cast("string")))
+    text = F.col("value").cast("string")
+    # As the only element of an array, a value followed by anything else is invalid or has company.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.is_valid_utf8(text) & text.rlike(r"\}\s*$") & F.variant_get(alone, "$[1]", "variant").isNull()
+    parsed = msgs.withColumn("_v", F.when(F.coalesce(only, F.lit(False)), F.variant_get(alone, "$[0]", "variant")))
     missing = F.lit(False)
+    too_large = F.lit(False)
     wrong = F.lit(False)
     for name, kind, _ in fields:
         t = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
         absent = t.isNull() | (t == F.lit("VOID"))
         missing = missing | absent
         wrong = wrong | (~absent & ~_type_ok(t, kind))
+        if kind == INTEGER:
+            too_large = too_large | (F.abs(F.try_variant_get(v, f"$.{name}", "bigint")) > LATEST_MILLIS)
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(v.isNull(), F.lit(INVALID_JSON))
               .when(F.schema_of_variant(v).startswith("OBJECT") == F.lit(False), F.lit(WRONG_TYPE))
               .when(missing, F.lit(MISSING_FIELD))
-              .when(wrong, F.lit(WRONG_TYPE)))
+              .when(wrong, F.lit(WRONG_TYPE))
+              .when(too_large, F.lit(OUT_OF_RANGE)))
     checked = parsed.withColumn("reason", reason)
     rows = (checked.where(F.col("reason").isNull())
             .select(*[_typed(v, name, kind).alias(col) for name, kind, col in fields], *extra))
@@ -122,24 +133,11 @@ def decode_budgets(messages: DataFrame) -> Decoded:
     return decode(_once(messages), BUDGETS_TOPIC, BUDGET_FIELDS, ["partition", "offset", "timestamp"])
 
 
-def arrival_order() -> list[Column]:
-    """Order of broker messages: broker time, then partition, then offset."""
-    return [F.col("timestamp"), F.col("partition"), F.col("offset")]
-
-
 _FIELDS = {TRANSACTIONS_TOPIC: (TRANSACTION_FIELDS, ["partition", "offset"]),
            CATEGORIES_TOPIC: (CATEGORY_FIELDS, ["partition", "offset", "timestamp"]),
            BUDGETS_TOPIC: (BUDGET_FIELDS, ["partition", "offset", "timestamp"])}
 
 
-def decode_stream(stream: DataFrame, topic: str, lateness: str = "1 day") -> Decoded:
-    """Streaming form: redelivered copies (identical rows, same broker time)
-    are dropped with state bounded by a watermark on the broker time."""
-    once = (stream.withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return decode(once, topic, *_FIELDS[topic])
-
-
 def kafka_messages(spark, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest",
                    stream: bool = True) -> DataFrame:
     """Read topics from a Kafka cluster (needs the Spark Kafka connector)."""
@@ -148,22 +146,28 @@ def kafka_messages(spark, bootstrap_servers: str, topics: list[str], starting_of
             .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
 
 
-def ingest_stream(stream: DataFrame, topic: str, output: str, checkpoint: str, lateness: str = "1 day",
-                  available_now: bool = True):
+def ingest_stream(stream: DataFrame, topic: str, output: str, checkpoint: str, available_now: bool = True):
     """Decode a stream of broker rows into ``output/rows`` and
-    ``output/quarantine``.  Redeliveries are dropped on the stream (state
-    bounded by the watermark); each micro-batch is decoded like a batch and
-    overwrites its own ``batch=<id>`` folders, so a batch replayed after a
-    restart from the checkpoint rewrites the same files."""
-    once = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    ``output/quarantine``.  A message delivered again, in the same batch or any
+    later one, is dropped because its offset is stored already.  Each
+    micro-batch overwrites its own ``batch=<id>`` folders, so a batch replayed
+    after a restart from the checkpoint rewrites the same files."""
+    def stored_offsets(batch: DataFrame, batch_id: int) -> DataFrame:
+        """Offsets that earlier batches stored, within the range of this one."""
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        tables = [batch.sparkSession.read.parquet(f"{output}/{name}").select("partition", "offset", "batch")
+                  for name in ("rows", "quarantine")]
+        return (tables[0].unionByName(tables[1])
+                .where((F.col("batch") < batch_id) & F.col("offset").between(low, high)).drop("batch"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        decoded = decode(batch, topic, *_FIELDS[topic])
+        batch = _once(batch.where(F.col("topic") == topic)).persist()
+        new = batch.join(stored_offsets(batch, batch_id), ["partition", "offset"], "left_anti") if batch_id else batch
+        decoded = decode(new, topic, *_FIELDS[topic])
         decoded.rows.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id}")
         decoded.quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
         batch.unpersist()
 
-    writer = once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

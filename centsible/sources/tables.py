@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -67,14 +68,15 @@ def _count_both(a: DataFrame, b: DataFrame) -> int:
 
 
 def read_spend_tables(spark: SparkSession, folder: str) -> SpendTables:
-    """Read all spend tables found in ``folder``."""
-    import os
-
+    """Read all spend tables found in ``folder``; the catalogues and the feed
+    may be absent."""
     def optional(name: str) -> DataFrame | None:
-        path = f"{folder.rstrip('/')}/{name}.parquet"
-        if "://" not in folder and not os.path.exists(path):
+        try:
+            return read_table(spark, folder, name)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return read_table(spark, folder, name)
 
     return SpendTables(
         transactions=read_table(spark, folder, "card_txns"),

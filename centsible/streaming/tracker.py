@@ -67,17 +67,12 @@ class TrackerInputs:
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table: ``<folder>/<name>.parquet`` or
-    the files of a folder ``<folder>/<name>/``."""
-    import os
+    """Stream ``<folder>/<name>.parquet``, a file or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    is_local = "://" not in local
-    if not is_local or os.path.isdir(f"{local}/{name}"):
-        return reader.parquet(f"{folder}/{name}")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # Only a pattern may name a single file, so the last letter is written as one.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def tagged(inputs: TrackerInputs) -> DataFrame:
@@ -101,7 +96,7 @@ def _together(*writes) -> None:
 
 def read_changelog(store: TableStore, name: str, before: int) -> DataFrame:
     schema = DIRECTORY_LOG_SCHEMA if name == DIRECTORY_LOG else BUDGET_LOG_SCHEMA
-    return store.read(name, schema, before).drop("year", "month")
+    return store.read(name, schema, before).drop("year", "month").dropDuplicates(["seq"])
 
 
 class SpendTracker:
@@ -150,7 +145,7 @@ class SpendTracker:
         dir_updates = batch.where(F.col("kind") == DIRECTORY_UPDATE).select(
             *schemas.DIRECTORY_UPDATES.fieldNames())
         budget_updates = batch.where(F.col("kind") == BUDGET_UPDATE).select(*schemas.BUDGET_UPDATES.fieldNames())
-        txns = batch.where(F.col("kind") == TXN).select(*schemas.TRANSACTION_COLUMNS)
+        txns = self._not_stored(store, batch.where(F.col("kind") == TXN).select(*schemas.TRANSACTION_COLUMNS), version)
 
         # 1. changelogs
         _together(
@@ -221,6 +216,14 @@ class SpendTracker:
         compared.unpersist()
         rows.unpersist()
 
+    def _not_stored(self, store: TableStore, txns: DataFrame, version: int) -> DataFrame:
+        """Rows whose arrival number no earlier batch has stored."""
+        low, high = txns.agg(F.min("seq"), F.max("seq")).first()
+        if low is None or version == 1:
+            return txns
+        stored = [stages.read(store, name, before=version).select("seq") for name in (stages.CATEGORISED, stages.REJECTS)]
+        return txns.join(stored[0].unionByName(stored[1]).where(F.col("seq").between(low, high)), "seq", "left_anti").select(*txns.columns)
+
     def _released_pairs(self, budget_updates: DataFrame, budget_log: DataFrame) -> DataFrame:
         """Pairs whose first budget ever arrived in this batch and that have no
         baseline budget: their waiting month keys are compared now."""
@@ -259,13 +262,15 @@ def categorised_table(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def file_inputs(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> TrackerInputs:
-    """Stream the three changing tables of ``folder``; read the baselines statically."""
+    """Stream the three changing tables of ``folder``; read the baselines statically.
+
+    Only transactions are held back to a number of files per batch: updates may
+    run ahead of them, as each row looks up its own arrival, but not behind."""
     from ..sources.tables import read_table
     return TrackerInputs(
         transactions=file_stream(spark, folder, "card_txns", schemas.TRANSACTIONS, max_files_per_trigger),
-        directory_updates=file_stream(spark, folder, "merchant_updates", schemas.DIRECTORY_UPDATES,
-                                      max_files_per_trigger),
-        budget_updates=file_stream(spark, folder, "budget_updates", schemas.BUDGET_UPDATES, max_files_per_trigger),
+        directory_updates=file_stream(spark, folder, "merchant_updates", schemas.DIRECTORY_UPDATES),
+        budget_updates=file_stream(spark, folder, "budget_updates", schemas.BUDGET_UPDATES),
         directory=read_table(spark, folder, "merchant_directory"),
         budgets=read_table(spark, folder, "budget_plans"),
     )

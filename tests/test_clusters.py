@@ -2,6 +2,7 @@
 
 from centsible import jobs, schemas
 from centsible.operators import clusters
+from centsible.operators.components import connected_components
 from centsible.sources.tables import read_spend_tables
 
 
@@ -53,3 +54,8 @@ def test_names_link_through_normal_form_transitively(spark):
     assert got["M3"] == got["M2"] == ("M2", 2)
     assert got["M9"] == got["M1"] == ("M1", 2)
     assert got["M5"] == got["M6"] == ("M5", 2)
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    links = spark.createDataFrame([(f"{i:04d}", f"{i + 1:04d}") for i in range(300)] + [("x", "x")], "a string, b string")
+    assert {r.component for r in connected_components(links).collect()} == {"0000", "x"}
