@@ -121,9 +121,9 @@ def test_file_stream_in_several_batches_equals_batch_replay(spark):
                       budget_updates=[("00000099", "food", 300.0, 9), ("00000001", "food", 100.0, 3)])
     for lo, hi in ((0, 4), (4, 8), (8, 100)):
         rng = (F.col("seq") >= lo) & (F.col("seq") < hi)
-        t.transactions.where(rng).coalesce(1).write.mode("append").parquet(f"{folder}/card_txns")
-        t.directory_updates.where(rng).coalesce(1).write.mode("append").parquet(f"{folder}/merchant_updates")
-        t.budget_updates.where(rng).coalesce(1).write.mode("append").parquet(f"{folder}/budget_updates")
+        t.transactions.where(rng).coalesce(1).write.mode("append").parquet(f"{folder}/card_txns.parquet")
+        t.directory_updates.where(rng).coalesce(1).write.mode("append").parquet(f"{folder}/merchant_updates.parquet")
+        t.budget_updates.where(rng).coalesce(1).write.mode("append").parquet(f"{folder}/budget_updates.parquet")
     t.directory.write.parquet(f"{folder}/merchant_directory.parquet")
     t.budgets.write.parquet(f"{folder}/budget_plans.parquet")
     root = tempfile.mkdtemp(prefix="stream-out-")
@@ -132,3 +132,13 @@ def test_file_stream_in_several_batches_equals_batch_replay(spark):
     got = sorted(tracker.comparisons(spark, tables).select(*COMPARISON_COLUMNS).collect())
     want = sorted(SpendModel(t, golden.AS_OF).comparison_as_of_arrival.select(*COMPARISON_COLUMNS).collect())
     assert got == want
+
+
+def test_copies_in_a_later_batch_count_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    run = _handler(spark, root)
+    run(_batch(spark, txns=[5]), 0)
+    before = _comparison(spark, root, "00000002", "food").spent_amount
+    run(_batch(spark, txns=[5]), 1)
+    assert _comparison(spark, root, "00000002", "food").spent_amount == before
+    assert tracker.categorised_table(spark, root).count() == 1
