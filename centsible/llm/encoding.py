@@ -12,6 +12,7 @@ token, so that the pieces agree exactly with encoding the text whole;
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,10 +20,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .words import codes
+from .words import by_size, codes
 
 CUT_EVERY = 256
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 CACHED_LENGTH = 4 * CUT_EVERY
 ENCODED = "ids binary, decoded string"
 
@@ -113,10 +114,13 @@ def encode_and_decode(text: Column, tokenizer: str) -> Column:
     ``tokenizer`` is the path of a tokenizers JSON file that every executor can
     read.  A null text counts as empty, and an empty one has no ids and decodes
     to the empty string.  Texts of any length are encoded whole."""
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         with_cache = encoder(tokenizer)
-        ids = [with_cache.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [with_cache.decode(i) for i in ids]})
+        for batch in batches:
+            texts = batch.tolist()
+            for part in by_size(texts):
+                ids = [with_cache.encode(t) for t in texts[part]]
+                yield pd.DataFrame({"ids": ids, "decoded": [with_cache.decode(i) for i in ids]})
     return F.pandas_udf(run, ENCODED)(F.coalesce(text, F.lit("")))
 
 
