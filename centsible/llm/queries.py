@@ -35,7 +35,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
     labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

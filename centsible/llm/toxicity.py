@@ -96,14 +96,15 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, epo
     return model
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           rows_per_class: int = 4000) -> FactorizationMachine:
-    """Learn from rows labelled 0 or 1, at most ``rows_per_class`` of each; the
-    share of toxic rows is counted over all of them.  Without labelled rows
-    every text gets the same low score."""
-    labelled = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    narrow = labelled.select("key", "label")
+    """Learn from the documents that ``labels`` marks 0 or 1, at most
+    ``rows_per_class`` of each; the share of toxic ones is counted over all of
+    them.  Texts are read only for the chosen rows and never shuffled.  Without
+    labelled documents every text gets the same low score."""
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    narrow = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+              .join(docs.select("key"), "key", "left_semi"))
     totals = {r["label"]: r["count"] for r in narrow.groupBy("label").count().collect()}
     chosen = rows_per_label(narrow, "key", "label", rows_per_class).distinct()
 
@@ -111,8 +112,8 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
         for batch in batches:
             yield pd.DataFrame({"key": batch["key"], "label": batch["label"],
                                 "words": [w.tobytes() for w in distinct_words([t or "" for t in batch["text"]])]})
-    kind = labelled.schema["key"].dataType.simpleString()
-    sample = (labelled.join(F.broadcast(chosen), ["key", "label"], "left_semi")
+    kind = docs.schema["key"].dataType.simpleString()
+    sample = (docs.join(F.broadcast(chosen), "key")
               .mapInPandas(to_words, f"key {kind}, label int, words binary").toPandas().sort_values(["key", "label"]))
     labels = sample["label"].to_numpy(float)
     importance = np.ones(len(labels))

@@ -31,7 +31,7 @@ def test_toxic_pairs_of_words(make_documents):
         labels.append(int(first and second))
     docs = make_documents(texts).drop("score")
     labelled = docs.withColumn("toxic", F.expr("int(contains(text, 'insult') AND contains(text, 'group'))"))
-    model = toxicity.train(labelled.where("doc_id % 4 > 0"))
+    model = toxicity.train(docs, labelled.where("doc_id % 4 > 0"))
     rows = labelled.select("doc_id", "toxic", toxicity.toxicity(F.col("text"), model).alias("score")).where("doc_id % 4 = 0").collect()
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in rows) > 0.95 * len(rows)
-    assert docs.select(toxicity.toxicity(F.col("text"), toxicity.train(labelled.limit(0))).alias("s")).where("s BETWEEN 0 AND 0.5").count() == len(texts)
+    assert docs.select(toxicity.toxicity(F.col("text"), toxicity.train(docs, labelled.limit(0))).alias("s")).where("s BETWEEN 0 AND 0.5").count() == len(texts)
