@@ -216,12 +216,6 @@ def late_data_restatement(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ
 
 # stage three and declared outputs -------------------------------------------
 
-def generate_customer_insights_batch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                                     tz: str = DEFAULT_TZ, created_at=None) -> DataFrame:
-    """One sentence per comparison (no table is written)."""
-    return insights.customer_insights(_model(spark, folder, as_of, tz).comparison, created_at)
-
-
 def content_insights(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                      tz: str = DEFAULT_TZ, created_at=None) -> DataFrame:
     """Insight sentences paired with matching editorial content."""
@@ -370,6 +364,14 @@ def feed_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.feed_lag_by_day(read_table(spark, folder, "txn_feed"))
 
 
+def reconcile_transaction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed row, per day, so that lost rows and money show."""
+    from .operators import monitoring
+    m = _model(spark, folder)
+    return monitoring.transaction_outcomes(m.tables.transactions, m.directory, m.budgets, m.directory_lookup,
+                                           m.budget_lookup)
+
+
 # sketches -------------------------------------------------------------------
 
 def approx_distinct_customers_per_merchant(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -541,6 +543,30 @@ def incremental_run(store, txns: DataFrame, model: SpendModel, version: int) ->
     store.write_mark("categorise_seq", version, last)
 
 
+def nights_in_thirds(tables) -> list[tuple[int, str]]:
+    """Three nights that each take in a third of the arrival order."""
+    seqs = tables.transactions.select("seq").unionByName(tables.directory_updates.select("seq")).unionByName(
+        tables.budget_updates.select("seq"))
+    first, last = seqs.agg(F.coalesce(F.min("seq"), F.lit(0)), F.coalesce(F.max("seq"), F.lit(0))).first()
+    return [(first + (last - first) * n // 3 + 1, f"2025-01-0{n} 00:00:00") for n in (1, 2, 3)]
+
+
+def nightly_spend_run(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, nights=None,
+                      output: str | None = None) -> DataFrame:
+    """Categorise, compare and explain night by night on the same tables, each
+    night taking in only what arrived since the last.  ``nights`` lists, for
+    each, the ``seq`` it reads up to (exclusive) and its run time.  Returns the
+    comparisons with their sentences."""
+    from .plans import nightly, stages
+    tables = read_spend_tables(spark, folder)
+    store = _store(spark, "nightly", output)
+    for before_seq, run_time in nights or nights_in_thirds(tables):
+        nightly.run_night(store, tables, before_seq, run_time, tz)
+    messages = stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message")
+    return (stages.read(store, stages.COMPARISONS).join(messages, MONTH_KEY)
+            .select(*COMPARISON_COLUMNS, "insight_message", "created_at"))
+
+
 def changed_comparison_keys(spark: SparkSession, folder: str, cut: int | None = None, as_of=DEFAULT_AS_OF,
                             tz: str = DEFAULT_TZ) -> DataFrame:
     """Month keys whose comparison is new or different after the rows from
@@ -706,6 +732,12 @@ def spend_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.anomaly_scores(_model(spark, folder).categorised_lean)
 
 
+def recurring_payments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Charges each customer pays in a steady rhythm, with the next one expected."""
+    from .operators import recurring
+    return recurring.recurring_payments(_model(spark, folder, as_of, tz).categorised_lean, as_of, tz)
+
+
 def budget_suggestions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Suggested monthly budgets for unbudgeted or persistently missed pairs."""
     from .operators import forecasts

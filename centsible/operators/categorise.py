@@ -33,7 +33,7 @@ def _categorised_row(available: list[str], processed: bool = False) -> list:
     return [cols[c].alias(c) for c in CATEGORISED_COLUMNS if c in cols]
 
 
-def _fits() -> F.Column:
+def fits() -> F.Column:
     return ((F.char_length("category") <= MAX_NAME_CHARS)
             & (F.char_length("merchant_name") <= MAX_NAME_CHARS))
 
@@ -48,12 +48,12 @@ def categorise(accepted: DataFrame, directory: DataFrame, lookup: Lookup = _no_h
     """Categorised rows: the transaction's fields, category, merchant name,
     amount in cents and ``processed = false``.  Unknown merchants drop out."""
     matched = matched_transactions(accepted, directory, lookup)
-    return matched.where(_fits()).select(_categorised_row(matched.columns))
+    return matched.where(fits()).select(_categorised_row(matched.columns))
 
 
 def oversized_entry_rejects(accepted: DataFrame, directory: DataFrame, lookup: Lookup = _no_hint) -> DataFrame:
     """Matched rows whose category or merchant name is too long to store."""
-    over = directory.where(~_fits()).select("merchant_code")
+    over = directory.where(~fits()).select("merchant_code")
     return (accepted.join(lookup(over), "merchant_code", "left_semi")
             .select(*TRANSACTION_COLUMNS, F.lit(TOO_LONG).alias("reason")))
 
@@ -75,7 +75,7 @@ def categorise_as_of_arrival(accepted: DataFrame, history: DataFrame, lookup: Lo
                               F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
     joined = accepted.join(lookup(versions), "merchant_code")
     return (joined.where(in_force(F.col("seq"), F.col("_from"), F.col("_to")))
-            .where(_fits())
+            .where(fits())
             .select(_categorised_row(joined.columns)))
 
 
@@ -88,4 +88,4 @@ def categorise_as_of_arrival_by_scan(accepted: DataFrame, history: DataFrame) ->
 
     versions = history.select("merchant_code", "valid_from", "category", "merchant_name")
     looked_up = as_of_lookup(accepted, versions, ["merchant_code"], "seq", ["category", "merchant_name"])
-    return looked_up.where(_fits()).select(_categorised_row(looked_up.columns))
+    return looked_up.where(fits()).select(_categorised_row(looked_up.columns))

@@ -67,11 +67,6 @@ def rejected_transactions(txns: DataFrame) -> DataFrame:
     return distinct_transactions(with_reject_reason(txns).where(F.col("reason").isNotNull()))
 
 
-def validation_rejects(txns: DataFrame) -> DataFrame:
-    """``seq, transaction_id, reason`` of every rejected row."""
-    return rejected_transactions(txns).select("seq", "transaction_id", "reason")
-
-
 def latest_per_transaction_id(txns: DataFrame) -> DataFrame:
     """One row per non-null transaction id: its latest arrival (greatest seq)."""
     row = F.struct(*TRANSACTION_COLUMNS)

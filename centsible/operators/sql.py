@@ -175,6 +175,22 @@ def spend_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     return {
         "effective_merchant_directory": v + "SELECT merchant_code, category, merchant_name FROM eff_dir",
         "effective_budgets": v + "SELECT customer_id, category, monthly_budget FROM eff_budget",
+        "reconcile_transaction_outcomes": _views(as_of) + """
+, fate AS (
+  SELECT k.day, k.cents, CASE
+      WHEN k.reason IS NOT NULL THEN 'rejected'
+      WHEN d.merchant_code IS NULL THEN 'unknown_merchant'
+      WHEN length(d.category) > 255 OR length(d.merchant_name) > 255 THEN 'rejected'
+      WHEN b.customer_id IS NULL THEN 'unbudgeted'
+      ELSE 'compared' END AS outcome
+  FROM checked k LEFT JOIN eff_dir d ON k.merchant_code = d.merchant_code
+  LEFT JOIN eff_budget b ON k.customer_id = b.customer_id AND d.category = b.category
+)
+SELECT day, outcome, count(*) AS txn_count, CASE WHEN outcome <> 'rejected' THEN sum(cents) END AS amount
+FROM fate GROUP BY day, outcome
+UNION ALL
+SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, 'copy', count(*) - count(DISTINCT seq), NULL
+FROM card_txns GROUP BY day HAVING count(*) > count(DISTINCT seq)""",
         "validate_transactions": v + "SELECT seq, transaction_id, reason FROM checked WHERE reason IS NOT NULL",
         "categorise_transactions": v + f"SELECT {CATEGORISED_COLS} FROM categorised",
         "unknown_merchant_transactions": v + f"""

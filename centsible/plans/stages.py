@@ -18,6 +18,7 @@ from ..operators import categorise as cat
 from ..operators import dimensions as dim
 from ..operators import insights, quality, spend
 from ..schemas import MONTH_KEY
+from ..session import scratch_root
 from .store import PARTITIONS, TableStore
 
 CATEGORISED = "categorised_transactions"
@@ -89,14 +90,17 @@ def merge_by_key(target: DataFrame, updates: DataFrame, key: list[str], values:
     A key in both takes the update's ``values`` and keeps its ``stamp``; a new
     key gets ``new_stamp``.  Returns (contents of every touched partition,
     touched partitions, changed rows).  Keys whose values are unchanged touch
-    nothing, so a repeated merge is a no-op."""
+    nothing, so a repeated merge is a no-op.  The changed rows are worked out
+    once and stored with ``checkpoint``, as all three results need them."""
+    scratch_root(target.sparkSession)
     old = target.select(*key, *[F.col(c).alias(f"_old_{c}") for c in values], F.col(stamp).alias("_old_stamp"))
     joined = updates.select(*key, *values).join(old, key, "left")
     differs = F.lit(False)
     for c in values:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
     changed = (joined.where(F.col("_old_stamp").isNull() | differs)
-               .select(*key, *values, F.coalesce(F.col("_old_stamp"), new_stamp if new_stamp is not None else F.current_timestamp()).alias(stamp)))
+               .select(*key, *values, F.coalesce(F.col("_old_stamp"), new_stamp if new_stamp is not None else F.current_timestamp()).alias(stamp))
+               .checkpoint())
     touched = changed.select(*PARTITIONS).distinct()
     kept = (target.join(touched, PARTITIONS, "left_semi")
             .join(changed.select(*key), key, "left_anti"))
@@ -134,6 +138,17 @@ def add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
                  F.max_by("last_day", "last_seq").alias("last_day")))
 
 
+def totals_after(old: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored totals with a batch added: (contents of every touched partition,
+    new totals of the batch's own keys)."""
+    keys = batch.select(*MONTH_KEY)
+    new = add_totals(old.join(keys, MONTH_KEY, "left_semi"), batch)
+    rows = (old.join(new.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
+            .join(keys, MONTH_KEY, "left_anti")
+            .unionByName(new.select(*old.columns)))
+    return rows, new
+
+
 def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, version: int,
                 created_at=None) -> DataFrame:
     """Stage two over the unprocessed categorised rows.
@@ -148,13 +163,8 @@ def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, version:
     budgeted = pending.join(pairs, ["customer_id", "category"], "left_semi")
     batch = pending_totals(budgeted, tz)
 
-    old_totals = read(store, TOTALS, before=version)
-    touched_keys = batch.select(*MONTH_KEY)
-    new_totals = add_totals(old_totals.join(touched_keys, MONTH_KEY, "left_semi"), batch)
-    totals_partition = (old_totals.join(new_totals.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
-                        .join(touched_keys, MONTH_KEY, "left_anti")
-                        .unionByName(new_totals.select(*old_totals.columns)))
-    store.publish(TOTALS, totals_partition, version)
+    totals, new_totals = totals_after(read(store, TOTALS, before=version), batch)
+    store.publish(TOTALS, totals, version)
 
     compared = spend.compare(new_totals, budgets, as_of)
     merged, touched, _ = merge_by_key(read(store, COMPARISONS, before=version), compared, MONTH_KEY,

@@ -3,18 +3,24 @@
 Layout of a table under ``root/<name>``::
 
     data/v=N/year=Y/month=M/part-*.parquet   rows of partition (Y, M) written by version N
-    _manifest/v=N/part-0.parquet             (year, month, v) in force at version N
+    _manifest/v=N/part-0.parquet             (year, month, data_v, level) in force at version N
 
 A version writes only the partitions it touches, into its own ``v=N``
 folder, and then commits a one-file manifest listing every partition folder
 in force.  Readers take the newest committed manifest, so they never see a
 half-written partition, and a replayed version rewrites the same folders
 with the same rows.  The store only ever writes below its own root.
+
+Appends leave a partition with many small folders.  Whenever ``FANOUT`` of one
+level have gathered, the next append rewrites them as one folder of the level
+above, so their number grows with the logarithm of the number of appends and
+each row is rewritten only that often.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,52 +29,71 @@ from pyspark.sql.utils import AnalysisException
 
 PARTITIONS = ["year", "month"]
 _PARTITION_PATH = re.compile(r"/year=(-?\d+)/month=(-?\d+)/")
+_MANIFEST_PATH = re.compile(r"/_manifest/v=(\d+)/")
 MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-                               T.StructField("data_v", T.LongType())])
+                               T.StructField("data_v", T.LongType()), T.StructField("level", T.IntegerType())])
+FANOUT = 8
+
+
+def folders_to_merge(entries: list) -> dict[tuple[int, int], tuple[list, int]]:
+    """Per partition with enough folders of one level: those folders, and the
+    level of the folder that takes their place."""
+    by_partition = defaultdict(list)
+    for entry in entries:
+        by_partition[entry["year"], entry["month"]].append(entry)
+    due = {}
+    for partition, own in by_partition.items():
+        taken, level = [], 0
+        while len(same := [e for e in own if e["level"] == level]) >= FANOUT:
+            taken += same
+            level += 1
+        if taken:
+            due[partition] = taken, level
+    return due
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, list] = {}
+        self._committed: dict[str, set[int]] = {}
+        self._manifests: dict[tuple[str, int], list] = {}
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _manifests(self, name: str) -> DataFrame | None:
-        full = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("v", T.LongType())])
-        try:
-            return self.spark.read.schema(full).parquet(f"{self._table(name)}/_manifest")
-        except AnalysisException:
-            return None
-
-    def _entries(self, name: str) -> list:
-        """All manifest rows (year, month, data_v, v) of a table: metadata,
-        one row per partition and version."""
-        if name not in self._known:
-            m = self._manifests(name)
-            self._known[name] = [] if m is None else [
-                (r["year"], r["month"], r["data_v"], r["v"]) for r in m.collect()]
-        return self._known[name]
+    def _versions(self, name: str) -> set[int]:
+        """Committed versions of a table, from the names of its manifests."""
+        if name not in self._committed:
+            try:
+                files = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self._table(name)}/_manifest").inputFiles()
+            except AnalysisException:
+                files = []
+            self._committed[name] = {int(_MANIFEST_PATH.search(path).group(1)) for path in files}
+        return self._committed[name]
 
     def version(self, name: str, before: int | None = None) -> int | None:
         """Newest committed version of a table (below ``before`` if given)."""
-        versions = [e[3] for e in self._entries(name) if before is None or e[3] < before]
-        return max(versions) if versions else None
+        return max((v for v in self._versions(name) if before is None or v < before), default=None)
 
-    def _in_force(self, name: str, before: int | None) -> tuple[int | None, list]:
+    def in_force(self, name: str, before: int | None = None) -> list:
+        """Manifest entries (year, month, data_v, level) of the newest version
+        below ``before``: the only manifest that is read."""
         version = self.version(name, before)
         if version is None:
-            return None, []
-        return version, [{"year": y, "month": m, "data_v": d} for y, m, d, v in self._entries(name)
-                         if v == version]
+            return []
+        if (name, version) not in self._manifests:
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self._table(name)}/_manifest/v={version}")
+            self._manifests[name, version] = [r.asDict() for r in manifest.collect()]
+        return self._manifests[name, version]
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Rows in force (at the newest version below ``before``), with
         ``year`` and ``month`` as regular columns.  ``schema`` lists the
         stored columns including ``year`` and ``month``."""
-        _, parts = self._in_force(name, before)
+        return self._folders(name, schema, self.in_force(name, before))
+
+    def _folders(self, name: str, schema: T.StructType, parts: list) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema)
         data = f"{self._table(name)}/data"
@@ -88,6 +113,11 @@ class TableStore:
         same version gives the same table.  The manifest is metadata (one
         entry per partition), kept on the driver."""
         data = f"{self._table(name)}/data"
+        old = self.in_force(name, version)
+        merged = folders_to_merge(old) if mode == "append" else {}
+        absorbed = [entry for entries, _ in merged.values() for entry in entries]
+        if absorbed:
+            rows = rows.unionByName(self._folders(name, rows.schema, absorbed))
         # Rebalance by partition: adaptive execution merges small outputs and
         # splits a hot month, so each partition gets a few large files.
         (rows.hint("rebalance", *PARTITIONS)
@@ -98,14 +128,13 @@ class TableStore:
             replaced |= {(r["year"], r["month"]) for r in touched.select(*PARTITIONS).distinct().collect()}
         if not replaced:
             return
-        _, old = self._in_force(name, version)
-        kept = [(p["year"], p["month"], p["data_v"]) for p in old
-                if mode == "append" or (p["year"], p["month"]) not in replaced]
-        entries = kept + [(y, m, version) for y, m in sorted(written)]
+        kept = [e for e in old if e not in absorbed and (mode == "append" or (e["year"], e["month"]) not in replaced)]
+        entries = kept + [{"year": y, "month": m, "data_v": version, "level": merged.get((y, m), ([], 0))[1]}
+                          for y, m in sorted(written)]
         (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(f"{self._table(name)}/_manifest/v={version}"))
-        known = [e for e in self._entries(name) if e[3] != version]
-        self._known[name] = known + [(y, m, d, version) for y, m, d in entries]
+        self._versions(name).add(version)
+        self._manifests[name, version] = entries
 
     def _written_partitions(self, folder: str, schema: T.StructType) -> set:
         """Partitions present in a just-written folder, from its file listing."""
@@ -133,6 +162,15 @@ class TableStore:
         row = marks.orderBy(F.col("v").desc()).select("value").first()
         return None if row is None else row["value"]
 
+    def latest_mark(self, name: str) -> tuple[int, int | None]:
+        """The newest version that recorded a value, and the value; version 0 if none did."""
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/_marks/{name}")
+        except AnalysisException:
+            return 0, None
+        row = marks.orderBy(F.col("v").desc()).select("v", "value").first()
+        return (0, None) if row is None else (row["v"], row["value"])
+
     def read_mark_at(self, name: str, version: int) -> int | None:
         """The value recorded by exactly ``version``, if any."""
         try:

@@ -180,12 +180,8 @@ class SpendTracker:
         # 3. durable monthly totals of every categorised key (written
         # alongside the categorised rows and rejects)
         batch_totals = stages.pending_totals(rows, self.tz)
-        old_totals = stages.read(store, stages.TOTALS, before=version)
         touched_keys = batch_totals.select(*MONTH_KEY)
-        new_totals = stages.add_totals(old_totals.join(touched_keys, MONTH_KEY, "left_semi"), batch_totals)
-        totals_rows = (old_totals.join(new_totals.select("year", "month").distinct(), ["year", "month"], "left_semi")
-                       .join(touched_keys, MONTH_KEY, "left_anti")
-                       .unionByName(new_totals.select(*old_totals.columns)))
+        totals_rows, _ = stages.totals_after(stages.read(store, stages.TOTALS, before=version), batch_totals)
         _together(*writes, lambda: store.publish(stages.TOTALS, totals_rows, version))
 
         # 4. compare touched and released keys with budgets as of arrival
@@ -200,7 +196,6 @@ class SpendTracker:
         merged, touched, changed = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version),
                                                        compared, MONTH_KEY, stages.COMPARISON_VALUES,
                                                        new_stamp=stamp)
-        changed = changed.persist()
         store.publish(stages.COMPARISONS, merged, version, touched=touched)
 
         # 5. insights of changed keys, and processed marks (append-only id
@@ -212,7 +207,6 @@ class SpendTracker:
             ids = ids.unionByName(waiting.select("transaction_id"))
         _together(lambda: stages.run_insights(store, version, stamp_value, comparisons=changed),
                   lambda: stages.mark_processed(store, ids, version))
-        changed.unpersist()
         compared.unpersist()
         rows.unpersist()
 

@@ -6,7 +6,8 @@ from centsible import jobs
 
 
 @pytest.mark.parametrize("job", [jobs.compare_budgets, jobs.generate_customer_insights, jobs.ingest_transaction_feed,
-                                 jobs.high_value_transaction_insights, jobs.mark_processed_transactions])
+                                 jobs.high_value_transaction_insights, jobs.mark_processed_transactions,
+                                 jobs.nightly_spend_run])
 def test_second_run_changes_nothing(spark, small, tmp_path, job):
     first = sorted(map(str, job(spark, small, output=str(tmp_path)).collect()))
     assert first and sorted(map(str, job(spark, small, output=str(tmp_path)).collect())) == first
