@@ -14,6 +14,7 @@ the usual split into contractions, words, numbers, signs and white space.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +33,9 @@ CACHED_LENGTH = 64
 CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 #: White space together with what follows it: only there does a later character change an earlier split.
 UNIT = regex.compile(r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)|\s*(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+")
+#: White space and all up to the next white space: whole units, found several times faster.
+#: Separator controls are signs here, as in the tokenizer's own split.
+SEGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 COUNTS = "n_bytes long, prefix_tokens array<int>"
 
 
@@ -50,7 +54,12 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_file(path)
         self.model = tokenizer.model
         self.vocabulary = set(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary))
+        sizes = {}
+        for token in self.vocabulary:
+            if len(token) > 2:
+                sizes.setdefault(token[-3:], {1, 2}).add(len(token))
+        #: Lengths of the tokens that may end in three given characters, longest first.
+        self.sizes = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.bytes = dict(enumerate(byte_characters()))
@@ -75,11 +84,11 @@ class PrefixCounter:
         before, last, count = self.latest
         common = next((i for i, (a, b) in enumerate(zip(text, before)) if a != b), min(len(text), len(before)))
         last, count = last[:common + 1], count[:common + 1]
-        vocabulary, longest = self.vocabulary, self.longest
+        vocabulary, sizes = self.vocabulary, self.sizes
         for end in range(common + 1, len(text) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = text[start:end]
-                if token in vocabulary and (not start or self.can_follow(last[start], token)):
+            for size in sizes.get(text[end - 3:end], (2, 1)) if end > 2 else (2, 1):
+                start = end - size
+                if start >= 0 and (token := text[start:end]) in vocabulary and (not start or self.can_follow(last[start], token)):
                     last.append(token)
                     count.append(count[start] + 1)
                     break
@@ -107,22 +116,35 @@ class PrefixCounter:
             counts += [before + n for n in inside]
         return array("i", map(sub, counts[1:], counts)).tobytes()
 
+    def segment(self, segment: str) -> bytes:
+        """How the count changes with each character of a segment; its short
+        units are kept, since they return with other signs around them."""
+        steps, out = self.steps, []
+        for unit in UNIT.findall(segment):
+            found = steps.get(unit)
+            if found is None:
+                found = self.unit(unit)
+                if len(unit) <= CACHED_LENGTH:
+                    steps[unit] = found
+            out.append(found)
+        return b"".join(out)
+
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         """Tokens of each prefix of each text, where special strings are ordinary
-        text.  New units are worked out in sorted order, so that neighbours share
-        their beginnings."""
-        units, steps = [UNIT.findall(text) for text in texts], self.steps
+        text.  New segments are worked out in sorted order, so that neighbours
+        share their beginnings."""
+        segments, steps = [SEGMENT.findall(text) for text in texts], self.steps
         if len(steps) > CACHE_ENTRIES:
             steps.clear()
-        missing = sorted(set().union(*units).difference(steps))
-        for unit in missing:
-            steps[unit] = self.unit(unit)
+        missing = sorted(set().union(*segments).difference(steps))
+        for segment in missing:
+            steps[segment] = self.segment(segment)
         out = [np.zeros(len(text) + 1, np.int32) for text in texts]
-        for own, counts in zip(units, out):
+        for own, counts in zip(segments, out):
             np.cumsum(np.frombuffer(b"".join(map(steps.__getitem__, own)), "<i4"), out=counts[1:])
-        for unit in missing:
-            if len(unit) > CACHED_LENGTH:
-                del steps[unit]
+        for segment in missing:
+            if len(segment) > CACHED_LENGTH:
+                del steps[segment]
         return out
 
     def with_special(self, text: str) -> np.ndarray:
