@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import schemas
 from .model import DEFAULT_AS_OF, DEFAULT_TZ, SpendModel
 from .operators import categorise as cat
 from .operators import dimensions as dim
@@ -652,6 +653,23 @@ def spend_tracker_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     return tracker.comparisons(spark, tables).select(*COMPARISON_COLUMNS)
 
 
+def spend_tracker_from_broker(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                              output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live job on raw broker messages (``txn_feed``): decode the three
+    topics, then categorise, compare and explain; returns the comparisons with
+    their sentences once all messages are consumed."""
+    from .plans import stages
+    from .plans.store import TableStore
+    from .streaming import broker, tracker
+    root = _stream_root(spark, "broker-tracker", output)
+    messages = tracker.file_stream(spark, folder, "txn_feed", schemas.BROKER_MESSAGES, max_files_per_trigger)
+    broker.start(spark, messages, read_table(spark, folder, "merchant_directory"), read_table(spark, folder, "budget_plans"),
+                 f"{root}/tables", f"{root}/checkpoint", as_of, tz).awaitTermination()
+    sentences = stages.read(TableStore(spark, f"{root}/tables"), stages.INSIGHTS).select(*MONTH_KEY, "insight_message")
+    return (tracker.comparisons(spark, f"{root}/tables").join(sentences, MONTH_KEY, "left")
+            .select(*COMPARISON_COLUMNS, "insight_message"))
+
+
 def live_budget_tracking_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
                                 output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running month totals over the categorised stream, re-compared on every
