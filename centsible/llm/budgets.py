@@ -63,17 +63,18 @@ class PrefixCounter:
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.bytes = dict(enumerate(byte_characters()))
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[str, bool] = {}
         self.steps: dict[str, bytes] = {}
         self.latest: tuple[str, list[str], list[int]] = "", [""], [0]
 
     def can_follow(self, left: str, right: str) -> bool:
-        found = self.apart.get((left, right))
+        pair = f"{left} {right}"
+        found = self.apart.get(pair)
         if found is None:
             if len(self.apart) > CACHE_ENTRIES:
                 self.apart.clear()
             found = [t.value for t in self.model.tokenize(left + right)] == [left, right]
-            self.apart[left, right] = found
+            self.apart[pair] = found
         return found
 
     def word(self, word: str) -> list[int]:
@@ -104,10 +105,10 @@ class PrefixCounter:
         """How the count changes with each character of a unit, as 32-bit integers."""
         core = unit.lstrip() if not unit.isspace() else ""
         blank = unit[:len(unit) - len(core)]
-        counts = [0, 1] if blank == " " else self.word(blank)
-        if core:
+        counts = self.word(unit if blank == " " else blank)
+        if core and blank != " ":
             if blank[-1:] == " ":
-                before, inside = len(blank) > 1 and self.word(blank[:-1])[-1], self.word(" " + core)[2:]
+                before, inside = self.word(blank[:-1])[-1], self.word(" " + core)[2:]
             else:
                 before = sum(self.word(part)[-1] for part in (blank[:-1], blank[-1:]) if part)
                 inside = self.word(core)[1:]
