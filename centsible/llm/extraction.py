@@ -7,6 +7,10 @@ mark their main text with an ``article`` element: a word weighs as much as the
 share of main text in elements of its kind, and a tag costs more the more
 often it stands outside the main text.  Kinds that the labelled pages lack
 fall back on what their names say (``BOILERPLATE``).
+
+Text beside the article counts for the outermost element that sets it apart,
+such as the navigation, and not for the links and lists in there: these mean
+what the elements around them mean, so an article keeps its own.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,76 +36,111 @@ h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot t
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 PRIOR = 5.0
 SEPARATION = 8.0
+PLAIN_COST = 0.1
 
 
 def kind_of(tag: str, attributes: list[tuple[str, str | None]]) -> str:
+    if not attributes:
+        return tag
     names = " ".join(v.lower() for k, v in attributes if k in ("class", "id") and v).split()
     return ".".join([tag, *sorted(set(names))])
 
 
+@lru_cache(maxsize=1 << 14)
 def looks_like_boilerplate(kind: str) -> bool:
     return any(word in BOILERPLATE for word in re.split(r"[^a-z0-9]+", kind))
 
 
 @dataclass
 class Weights:
-    """Share of main text by element kind, and cost by tag."""
+    """Share of main text and cost of a tag, by element kind."""
     share: dict[str, float] = field(default_factory=dict)
     cost: dict[str, float] = field(default_factory=dict)
 
     def share_of(self, kind: str) -> float:
         return self.share.get(kind, 0.01 if looks_like_boilerplate(kind) else 1.0)
 
-    def cost_of(self, tag: str) -> float:
-        return self.cost.get(tag, SEPARATION if looks_like_boilerplate(tag) else 0.1)
+    def cost_of(self, kind: str) -> float:
+        return self.cost.get(kind, SEPARATION if looks_like_boilerplate(kind) else PLAIN_COST)
 
 
 class Page(HTMLParser):
-    """Words and tags in page order, each piece of text with its block and the
-    kinds of the elements around it."""
+    """Words and tags in page order.  ``parts`` holds each piece of text with its
+    share, and None with its cost for each tag, then their block and element;
+    ``elements`` holds kind, parent and whether the element is main text."""
 
     def __init__(self, html: str, weights: Weights):
         super().__init__(convert_charrefs=True)
         self.weights, self.block = weights, 0
-        self.open: list[tuple[str, str, float, bool]] = [("", "", 1.0, False)]
-        self.parts: list[tuple[str, str, float, int, bool]] = []
+        self.elements: list[tuple[str, int, bool]] = [("", 0, False)]
+        #: Name, element, share, and whether an article is around.
+        self.open: list[tuple[str, int, float, bool]] = [("", 0, 1.0, False)]
+        self.parts: list[tuple[str | None, float, int, int]] = []
         self.feed(html)
         self.close()
 
     def tag(self, name: str, kind: str) -> None:
+        """Nothing inside an article separates it from itself."""
+        _, element, _, article = self.open[-1]
         self.block += name in BLOCKS
-        self.parts.append((kind, "", 0.0, self.block, self.open[-1][3]))
+        self.parts.append((None, PLAIN_COST if article else self.weights.cost_of(kind), self.block, element))
 
     def handle_starttag(self, name, attributes):
         kind = kind_of(name, attributes)
         self.tag(name, kind)
+        _, parent, share, article = self.open[-1]
         if name == "br":
-            self.parts.append(("", " ", self.open[-1][2], self.block, self.open[-1][3]))
+            self.parts.append((" ", share, self.block, parent))
+        main = (self.elements[parent][2] or name == "article") and not looks_like_boilerplate(kind)
+        self.elements.append((kind, parent, main))
         if name not in VOID:
-            _, _, share, main = self.open[-1]
-            main = (main or name == "article") and not looks_like_boilerplate(kind)
-            self.open.append((name, kind, min(share, self.weights.share_of(kind)), main))
+            self.open.append((name, len(self.elements) - 1, min(share, self.weights.share_of(kind)), article or name == "article"))
 
     def handle_endtag(self, name):
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == name), 0)
+        kind = self.elements[self.open[at][1]][0] if at else name
         if at:
             del self.open[at:]
-        self.tag(name, "/" + name)
+        self.tag(name, kind)
 
     def handle_data(self, data):
-        self.parts.append(("", data, self.open[-1][2], self.block, self.open[-1][3]))
+        _, element, share, _ = self.open[-1]
+        self.parts.append((data, share, self.block, element))
+
+    def evidence(self) -> Iterator[tuple[str, int, int, int, int]]:
+        """Kind, tags inside and outside the main text, and words inside and
+        outside, for each element that says something about its kind: those
+        with main text, and the outermost ones without."""
+        inside, outside = [0] * len(self.elements), [0] * len(self.elements)
+        for text, _, _, element in self.parts:
+            if text:
+                (inside if self.elements[element][2] else outside)[element] += len(text.split())
+        for i in range(len(self.elements) - 1, 0, -1):
+            parent = self.elements[i][1]
+            inside[parent] += inside[i]
+            outside[parent] += outside[i]
+        for i, (kind, parent, main) in enumerate(self.elements):
+            around = self.elements[parent][2]
+            if kind.split(".")[0] == "article" and main and not around:
+                yield kind, 0, 1, inside[i], 0
+            elif "." not in kind and not looks_like_boilerplate(kind):
+                continue
+            elif main or inside[i]:
+                yield kind, 1, 0, inside[i], 0
+            elif around or inside[parent]:
+                yield kind, 0, 1, 0, outside[i]
 
     def main_text(self) -> str:
         best = (0.0, 0, 0)
         total, start = 0.0, 0
-        for i, (tag, text, share, _, _) in enumerate(self.parts):
-            total += len(text.split()) * share if not tag else -self.weights.cost_of(tag)
+        for i, (text, weight, _, _) in enumerate(self.parts):
+            total += -weight if text is None else len(text.split()) * weight
             if total <= 0:
                 total, start = 0.0, i + 1
             elif total > best[0]:
                 best = (total, start, i + 1)
         blocks: dict[int, list[str]] = defaultdict(list)
-        for _, text, share, block, _ in self.parts[best[1]:best[2]]:
+        for text, share, block, _ in self.parts[best[1]:best[2]]:
             if text and share >= 0.5:
                 blocks[block].append(text)
         lines = (" ".join("".join(pieces).split()) for pieces in blocks.values())
@@ -114,30 +154,22 @@ def learn(pages: DataFrame, key: str = "page_id", html: str = "html", sample: in
     chosen = labelled.select("key").orderBy(F.xxhash64("key"), "key").limit(sample).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[tuple[str, bool, bool], int] = defaultdict(int)
+        found: dict[str, list[int]] = defaultdict(lambda: [0] * 4)
         for batch in batches:
             for html in batch["html"]:
-                page = Page(html, Weights())
-                around = [""]
-                for tag, text, _, _, main in page.parts:
-                    if tag:
-                        found[tag, True, main] += 1
-                        around.append(tag)
-                    else:
-                        found[around[-1], False, main] += len(text.split())
-        yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["kind", "is_tag", "main", "n"])
+                for kind, *counts in Page(html, Weights()).evidence():
+                    found[kind] = [a + b for a, b in zip(found[kind], counts)]
+        yield pd.DataFrame([(k, *n) for k, n in found.items()], columns=columns)
+    columns = ["kind", "tags_inside", "tags_outside", "words_inside", "words_outside"]
     totals = (labelled.join(F.broadcast(chosen), "key", "left_semi")
-              .mapInPandas(count, "kind string, is_tag boolean, main boolean, n long")
-              .groupBy("kind", "is_tag").agg(F.sum(F.when(F.col("main"), F.col("n")).otherwise(0)).alias("inside"),
-                                             F.sum("n").alias("all")).collect())
+              .mapInPandas(count, "kind string, " + ", ".join(f"{c} long" for c in columns[1:]))
+              .groupBy("kind").agg(*(F.sum(c).alias(c) for c in columns[1:])).collect())
     weights = Weights()
-    for row in totals:
-        outside = row["all"] - row["inside"]
-        if row["is_tag"]:
-            weights.cost[row["kind"]] = 0.1 + SEPARATION * max(0.0, math.log((1 + outside) / (1 + row["inside"])))
-        elif row["kind"] and not row["kind"].startswith("/") and row["kind"].split(".")[0] not in ("html", "body", "article"):
-            prior = 0.0 if looks_like_boilerplate(row["kind"]) else 1.0
-            weights.share[row["kind"]] = max(0.01, (row["inside"] + PRIOR * prior) / (row["all"] + PRIOR))
+    for kind, tags_inside, tags_outside, words_inside, words_outside in totals:
+        weights.cost[kind] = PLAIN_COST + SEPARATION * max(0.0, math.log((1 + tags_outside) / (1 + tags_inside)))
+        if words_inside + words_outside:
+            prior = 0.0 if looks_like_boilerplate(kind) else 1.0
+            weights.share[kind] = max(0.01, (words_inside + PRIOR * prior) / (words_inside + words_outside + PRIOR))
     return weights
 
 

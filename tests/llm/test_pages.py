@@ -26,6 +26,20 @@ def test_article_text(spark, corpus):
     assert extraction.learn(pages.limit(0)).share == {}
 
 
+def test_articles_keep_links_and_lists(spark, corpus):
+    """Though the labelled pages have links and lists only in unnamed menus and navigation."""
+    menu = '<div class="x7"><ul><li><a href="/">One of many places to go to</a></li></ul></div>'
+    pages = spark.createDataFrame([(i, PAGE.format(i).replace("<nav>", menu + "<nav>")) for i in range(300)], "page_id long, html string")
+    weights = extraction.learn(pages)
+    text = ('<p>Before the <a href="/x">linked words</a> and after.</p><ul><li>First <a href="/y">item</a></li><li>Second</li></ul>{}'
+            "<p>Closing words of the text.</p>")
+    expected = "Before the linked words and after.\n\nFirst item\n\nSecond\n\nClosing words of the text."
+    around = "<body>" + menu + "<nav><ul><li><a>Home page</a></li></ul></nav>{}<footer>Somebody</footer></body>"
+    advert = '<div class="ad">Buy <ul><li>this</li></ul></div>'
+    for article in (f"<article>{text.format('')}</article>", f"<article>{text.format(advert)}</article>", f"<div>{text.format('')}</div>"):
+        assert extraction.Page(around.format(article), weights).main_text() == expected
+
+
 def test_archives_return_every_page(spark, corpus, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     settings = dict(file_bytes=3000, rows_per_range=10, smallest_revisit=1)
