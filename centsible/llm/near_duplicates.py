@@ -7,9 +7,12 @@ on a whole band of samples become candidates, and candidates are verified by
 their exact similarity.
 
 No group of copies is ever paired out: equal documents share one
-representative, and within a band's bucket every document is compared with the
-bucket's best connected document and with its neighbours in sorted order.
-Links found this way are joined into groups by connected components.
+representative, and within a band's bucket every document is first compared
+with the bucket's best connected document and with its neighbours in sorted
+order.  Links found this way are joined into groups by connected components.
+Where that leaves a bucket in several groups, as for texts that share a long
+template, an exact search finds every link between these groups: two similar
+documents always share one of the shingles that are rarest among them.
 """
 
 from __future__ import annotations
@@ -57,8 +60,8 @@ def frequency_bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
 
 
-def inverse_frequencies(rows: DataFrame) -> np.ndarray:
-    """Weight of each shingle bucket, from counts over all documents."""
+def document_frequencies(rows: DataFrame) -> np.ndarray:
+    """Shingles of all documents by frequency bucket, and last the number of documents."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(FREQUENCY_BUCKETS + 1, np.int64)
         for batch in batches:
@@ -70,6 +73,12 @@ def inverse_frequencies(rows: DataFrame) -> np.ndarray:
     totals = rows.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(FREQUENCY_BUCKETS + 1)
     seen[totals["bucket"]] = totals["n"]
+    return seen
+
+
+def inverse_frequencies(rows: DataFrame) -> np.ndarray:
+    """Weight of each shingle bucket, from counts over all documents."""
+    seen = document_frequencies(rows)
     return np.log(1 / np.clip(seen[:-1] / max(seen[-1], 1), RARE_SHARE, 0.9)).astype(np.float32)
 
 
@@ -120,11 +129,15 @@ def signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
     return rows.mapInPandas(sign, SIGNATURE)
 
 
-def candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` to verify, a few for each document and band."""
+def shared_buckets(distinct: DataFrame) -> DataFrame:
+    """``bucket, doc, order, n`` for the buckets that hold several documents."""
     bucket = distinct.select("doc", F.explode("bands").alias("bucket"), F.xxhash64("bands").alias("order"))
     shared = bucket.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    held = bucket.join(shared, "bucket").checkpoint()
+    return bucket.join(shared, "bucket").checkpoint()
+
+
+def candidates(held: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` to verify first, a few for each document and band."""
     known = held.groupBy("doc").agg(F.sum("n").alias("links"))
     ranked = held.join(known, "doc").select("bucket", "doc", "order", F.struct("links", "doc").alias("standing"))
     leaders = ranked.groupBy("bucket").agg(F.max("standing").alias("leader"))
@@ -138,13 +151,60 @@ def candidates(distinct: DataFrame) -> DataFrame:
                 same = (rows["bucket"] == rows["bucket"].shift(back)).to_numpy()
                 yield pd.DataFrame({"doc": rows["doc"].to_numpy()[same], "other": rows["doc"].to_numpy()[np.flatnonzero(same) - back]})
             last = rows.tail(2)
-    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     beside = (held.select("bucket", "doc", "order").repartitionByRange(partitions, "bucket", "order", "doc")
               .sortWithinPartitions("bucket", "order", "doc").mapInPandas(neighbours, "doc long, other long"))
     return (to_leader.unionByName(beside).where("doc <> other")
             .select(F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b")).distinct())
 
 
+def divided_buckets(held: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc, component, apart`` for the documents of buckets that hold several
+    groups; ``apart`` are those outside the largest group of such a bucket.  In
+    buckets of up to three documents all pairs have been compared."""
+    placed = (held.where("n > 3").join(components, F.col("doc") == F.col("node"), "left")
+              .select("bucket", "doc", F.coalesce("component", "doc").alias("component")))
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("bucket", F.col("largest.component").alias("largest")))
+    return placed.join(largest, "bucket").groupBy("doc", "component").agg(F.max(F.col("component") != F.col("largest")).alias("apart"))
+
+
+def links_between_groups(divided: DataFrame, rows: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` to verify, among them every pair of different groups that
+    reaches the threshold and has a document that is ``apart``.
+
+    With shingles in one order, rarest first, the weight that two documents
+    share is at most what either has from their first common shingle on.  That
+    shingle so lies in the first ``1 - t`` of the weight of both, and in the
+    first ``(1 - t) / (1 + t)`` of the lighter one, for a threshold ``t``."""
+    texts = rows.join(divided, "doc").groupBy("doc", "component", "apart").agg(F.max("text").alias("text")).checkpoint()
+    frequency = document_frequencies(texts)[:-1]
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, component, apart, (hashes, counts) in zip(batch["doc"], batch["component"], batch["apart"], shingles(batch["text"].tolist())):
+                bucket = frequency_bucket(hashes)
+                order = np.lexsort((hashes, frequency[bucket]))
+                weights = (counts * idf[bucket].astype(float))[order]
+                total = weights.sum()
+                before = np.cumsum(weights) - weights
+                first = before <= (1 - threshold + 1e-6) * total
+                yield pd.DataFrame({"doc": doc, "component": component, "apart": apart, "shingle": hashes[order][first].view(np.int64),
+                                    "rest": total - before[first], "total": total,
+                                    "early": before[first] <= ((1 - threshold) / (1 + threshold) + 1e-6) * total})
+    found = texts.mapInPandas(rarest, "doc long, component long, apart boolean, shingle long, rest double, total double, early boolean").checkpoint()
+    least = threshold / (1 + threshold) - 1e-6
+
+    def meeting(one: DataFrame, other: DataFrame) -> DataFrame:
+        reachable = F.expr("one.shingle = other.shingle AND one.component <> other.component "
+                           f"AND least(one.rest, other.rest) >= {least} * (one.total + other.total)")
+        return (one.alias("one").join(other.alias("other"), reachable)
+                .select(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b")))
+    apart = found.where("apart")
+    return meeting(apart.where("early"), found).unionByName(meeting(apart, found.where("early"))).distinct()
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], idf: np.ndarray) -> float:
     """Weighted Jaccard similarity of two shingle sets."""
     _, own, other = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -171,7 +231,8 @@ def verified(pairs: DataFrame, rows: DataFrame, idf: np.ndarray, threshold: floa
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``key, group_id, links``: every document with the smallest key of its
-    group and the number of verified links of its text to different texts.
+    group and the number of verified links of its text to different texts.  Only
+    as many links are verified as it takes to find the groups.
 
     Groups are joined by links of at least ``threshold``, and by equal texts.
     Null texts and texts without words belong to no other.  Repeated rows of a
@@ -182,8 +243,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     signed = signatures(rows, idf).checkpoint()
     first = signed.groupBy("content").agg(F.min_by("bands", "doc").alias("bands"), F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"))
     first = first.checkpoint()
-    links = verified(candidates(first.select("doc", "bands")), rows, idf, threshold).distinct().checkpoint()
+    held = shared_buckets(first.select("doc", "bands"))
+    links = verified(candidates(held), rows, idf, threshold).distinct().checkpoint()
     components = connected_components(links)
+    divided = divided_buckets(held, components).checkpoint()
+    if not divided.isEmpty():
+        between = verified(links_between_groups(divided, rows, idf, threshold), rows, idf, threshold)
+        links = links.unionByName(between).distinct().checkpoint()
+        components = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     texts = (first.join(components.join(degree, "node"), F.col("doc") == F.col("node"), "left")
              .select("content", F.coalesce("component", "doc").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links")))

@@ -31,6 +31,21 @@ def test_groups_of_near_copies(make_documents):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_texts_with_one_template(make_documents):
+    """Unrelated texts are 0.75 similar here, the pairs 0.84 to 0.86."""
+    rng = random.Random(8)
+    template = sentence(rng, 180)
+    texts, expected = [], []
+    for pair in range(150):
+        own = sentence(rng, 30)
+        texts += [" ".join(template + own), " ".join(template + own[:rng.randrange(12, 16)] + sentence(rng, 16))]
+        expected += [2 * pair] * 2
+    texts += [" ".join(sentence(rng, 30)) for _ in range(700)]
+    expected += range(300, 1000)
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(make_documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_benchmark_passages_with_replaced_words(spark, make_documents):
     rng = random.Random(4)
     items = [sentence(rng, n) for n in (13, 20, 45, 12)]
