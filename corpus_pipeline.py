@@ -33,9 +33,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
+    """One document of each group of near copies, that with the smallest id.  Of
+    equal texts without words, such as those that lost all their lines, one
+    stays as well; a missing text counts as an empty one."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("group_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    wordless = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(~F.col("text").rlike(r"[\p{L}\p{N}]"))
+    first = wordless.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    repeated = wordless.select("doc_id").join(first.select("doc_id"), "doc_id", "left_anti")
+    kept = groups.where("group_id = doc_id").select("doc_id").join(repeated, "doc_id", "left_anti")
+    return docs.join(kept, "doc_id", "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

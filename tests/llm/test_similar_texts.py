@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from centsible.llm import decontamination, near_duplicates
 
 
@@ -46,6 +47,13 @@ def test_near_copies_among_texts_with_one_template(make_documents):
     assert [got[i] for i in range(len(texts))] == expected
 
 
+def test_one_of_equal_texts_without_words_stays(spark, make_documents):
+    docs = make_documents(["", "one two three", "", "- -", None, "- -", "One two three!", "...", ""])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 7]
+
+
 def test_benchmark_passages_with_replaced_words(spark, make_documents):
     rng = random.Random(4)
     items = [sentence(rng, n) for n in (13, 20, 45, 12)]
