@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_folder
-from . import budgets, decontamination, encoding, extraction, language, lines, near_duplicates, search, toxicity, warc
+from . import (budgets, decontamination, encoding, extraction, hard_negatives as mining, language, lines, mixing, near_duplicates, search, toxicity,
+               vector_codes as compression, vectors, warc)
 from .sampling import fold
 
 
@@ -99,3 +100,25 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.  A seventh of the labels is
+    moved on by one first, as stand-ins for labels that do not fit their vectors."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.whole_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding", label=label)
+    return mining.mine(rows, "id % 100 = 0")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 16 codebook entries, with what the code loses."""
+    rows = vectors.whole_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding", label=F.col("label"))
+    return compression.compress(rows).withColumnRenamed("id", "vec_id")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    mix, docs = mixing.mixture(read(spark, folder, "documents"))
+    taken = mix.groupBy("key").agg(F.sum("words").alias("taken"))
+    return docs.join(taken, "key", "left").select(F.col("key").alias("doc_id"), "size", "source_size", "target",
+                                                  F.coalesce("taken", F.lit(0)).alias("taken"))
