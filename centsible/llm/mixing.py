@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source, and shards of the mix, that are summed up in one task.
 GROUP_DOCUMENTS, GROUP_SHARDS = 4_096, 64
 SHARD_SLOTS = 4_096
+#: Slots that one task draws.
+TASK_SLOTS = 200_000
 #: Steps that shuffle the block numbers of a source.
 SHUFFLE_STEPS = 16
 
@@ -105,7 +107,8 @@ def drawn_slots(sources: DataFrame, block_words: int, limit: int, seed: int) ->
     starts = counted.groupBy("number", "group").agg(F.sum("count").alias("count")).select(
         "number", "group", F.coalesce(F.sum("count").over(over_groups), F.lit(0)).alias("start"))
     placed = counted.withColumn("earlier", F.coalesce(F.sum("count").over(within), F.lit(0))).join(starts, ["number", "group"])
-    slots = (placed.where("count > 0").select("shard", "number", "blocks", "first", (F.col("start") + F.col("earlier")).alias("start"),
+    tasks = 1 + int((due.agg(F.sum("expected")).first()[0] or 0) // TASK_SLOTS)
+    slots = (placed.where("count > 0").repartition(tasks, "number", "shard").select("shard", "number", "blocks", "first", (F.col("start") + F.col("earlier")).alias("start"),
                                               F.explode(F.expr("sequence(0L, count - 1)")).alias("n"))
              .withColumn("turn", F.col("start") + F.col("n")).where(F.col("turn") < limit * F.col("blocks")))
     order = shuffled(F.expr("turn % blocks"), F.col("blocks"), F.lit(seed), F.col("number"), F.expr("turn div blocks"))
@@ -144,7 +147,8 @@ def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: st
               .withColumn("start", F.greatest(F.lit(0), F.col("block") * block_words - F.col("begin")))
               .withColumn("words", F.least("size", (F.col("block") + 1) * block_words - F.col("begin")) - F.col("start"))
               .withColumn("place", F.greatest(F.lit(0), F.col("begin") - F.col("block") * block_words)))
-    mix = drawn_slots(sources, block_words, limit, seed).join(blocks, ["number", "block"]).select("shard", "slot", "place", "key", "start", "words")
+    # Spark cannot foresee how many slots are drawn and might send them all to every task.
+    mix = drawn_slots(sources, block_words, limit, seed).hint("merge").join(blocks, ["number", "block"]).select("shard", "slot", "place", "key", "start", "words")
     return mix, placed.select("key", "source", "size", "source_size", "target")
 
 
