@@ -235,20 +235,27 @@ def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount
                                     tz: str = DEFAULT_TZ, run_date=None, output: str | None = None) -> DataFrame:
     """Largest debit or credit per pair and day / month / year over a
     threshold, appended to the high-value insights table (partitioned by
-    ``time_period``) under ``output`` or a fresh scratch folder.  Keys that the
-    table holds already are not written again."""
+    ``time_period``) under ``output`` or a fresh scratch folder.  A later run
+    appends only new keys and those whose largest amount has grown; of several
+    rows of a key the largest amount is in force."""
     rows = insights.high_value_insights(_model(spark, folder, tz=tz).categorised_lean, min_amount, tz, run_date)
     from .session import new_scratch_folder
     table = f"{output or new_scratch_folder(spark, 'high-value')}/high_value_transaction_insights"
     key = ["customer_id", "category", "transaction_type", "time_period", "period_date"]
+
+    def in_force() -> DataFrame:
+        stored = spark.read.schema(rows.schema).parquet(table)
+        row = F.struct("transaction_amount", "insight_message", "created_at")
+        return stored.groupBy(*key).agg(F.max_by(row, "transaction_amount").alias("row")).select(*key, "row.*").select(*rows.columns)
     try:
-        new = rows.join(spark.read.parquet(table).select(*key), key, "left_anti").select(*rows.columns)
+        stored = in_force().select(*key, F.col("transaction_amount").alias("_largest"))
+        new = rows.join(stored, key, "left").where("_largest IS NULL OR transaction_amount > _largest").select(*rows.columns)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         new = rows
     new.write.partitionBy("time_period").mode("append").parquet(table)
-    return spark.read.parquet(table).select(*rows.columns)
+    return in_force()
 
 
 # reports --------------------------------------------------------------------
@@ -418,13 +425,10 @@ def _store(spark: SparkSession, name: str, output: str | None):
     return TableStore(spark, output or new_scratch_folder(spark, name))
 
 
-def _categorise_new(store, m: SpendModel) -> int:
-    """Categorise what arrived since the last run on the same tables; returns
-    the number of the next version."""
+def _categorise_new(store, m: SpendModel) -> None:
+    """Categorise what arrived since the last run on the same tables."""
     from .plans import stages
-    version = store.next_version(stages.TABLES)
-    incremental_run(store, m.tables.transactions, m, version)
-    return version + 1
+    stages.categorise_arrivals(store, m.tables.transactions, m.directory, m.directory_lookup)
 
 
 def categorise_transactions_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -444,7 +448,8 @@ def compare_budgets(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: s
     from .plans import stages
     m = _model(spark, folder, as_of, tz)
     store = _store(spark, "compare", output)
-    stages.run_compare(store, m.budgets, as_of, tz, _categorise_new(store, m), created_at)
+    _categorise_new(store, m)
+    stages.run_compare(store, m.budgets, as_of, tz, created_at)
     return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
 
 
@@ -455,9 +460,9 @@ def generate_customer_insights(spark: SparkSession, folder: str, as_of=DEFAULT_A
     from .plans import stages
     m = _model(spark, folder, as_of, tz)
     store = _store(spark, "insights", output)
-    version = _categorise_new(store, m)
-    stages.run_compare(store, m.budgets, as_of, tz, version, created_at)
-    stages.run_insights(store, version + 1, created_at)
+    _categorise_new(store, m)
+    stages.run_compare(store, m.budgets, as_of, tz, created_at)
+    stages.explain_comparisons(store, created_at)
     return stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message", "created_at")
 
 
@@ -507,11 +512,12 @@ def mark_processed_transactions(spark: SparkSession, folder: str, cut: int | Non
     cut = midpoint_seq(spark, folder) if cut is None else cut
     m = _model(spark, folder)
     store = _store(spark, "mark-processed", output)
-    version = _categorise_new(store, m)
+    _categorise_new(store, m)
     table = stages.read(store, stages.CATEGORISED)
     compared = (table.where(F.col("seq") < F.lit(cut))
                 .join(m.budgets.select("customer_id", "category"), ["customer_id", "category"], "left_semi"))
-    stages.mark_processed(store, compared, version, table)
+    version = store.next_version(stages.TABLES)
+    stages.mark_processed(store, compared, version, table.agg(F.max("seq")).first()[0])
     stages.fold_processed(store, version + 1)
     return stages.read(store, stages.CATEGORISED).select("seq", "transaction_id", "customer_id", "category",
                                                          "processed")
@@ -525,25 +531,11 @@ def incremental_categorisation(spark: SparkSession, folder: str, cut: int | None
     cut = midpoint_seq(spark, folder) if cut is None else cut
     m = _model(spark, folder)
     store = _store(spark, "incremental", output)
-    first = store.next_version(stages.TABLES)
-    for version, visible in ((first, m.tables.transactions.where(F.col("seq") < F.lit(cut))),
-                             (first + 1, m.tables.transactions)):
-        incremental_run(store, visible, m, version)
+    for visible in (m.tables.transactions.where(F.col("seq") < F.lit(cut)), m.tables.transactions):
+        stages.categorise_arrivals(store, visible, m.directory, m.directory_lookup)
     return stages.read(store, stages.CATEGORISED).select(*CATEGORISED_COLUMNS)
 
 
-def incremental_run(store, txns: DataFrame, model: SpendModel, version: int) -> None:
-    """Categorise the rows of ``txns`` that arrived after the stored mark."""
-    from .plans import stages
-    seen = store.read_mark("categorise_seq", before=version)
-    new = txns if seen is None else txns.where(F.col("seq") > F.lit(seen))
-    last = new.agg(F.max("seq").alias("s")).first()["s"]
-    if last is None:
-        return
-    stages.run_categorise(store, new, model.directory, version, model.directory_lookup)
-    store.write_mark("categorise_seq", version, last)
-
-
 def nights_in_thirds(tables) -> list[tuple[int, str]]:
     """Three nights that each take in a third of the arrival order."""
     seqs = tables.transactions.select("seq").unionByName(tables.directory_updates.select("seq")).unionByName(

@@ -62,5 +62,5 @@ def run_night(store: TableStore, tables: SpendTables, before_seq: int, run_time,
 
     budgeted = model.categorised_lean.join(model.budget_lookup(model.budgets.select(*PAIR)), PAIR, "left_semi")
     waiting = stages.read(store, stages.CATEGORISED, before=version).join(model.budget_lookup(first_budgets), PAIR, "left_semi")
-    stages.mark_processed(store, budgeted.select("transaction_id").unionByName(waiting.select("transaction_id")), version)
+    stages.mark_processed(store, budgeted.select("transaction_id").unionByName(waiting.select("transaction_id")), version, before_seq - 1)
     store.write_mark(PROGRESS, version, before_seq)

@@ -1,9 +1,10 @@
 """The three stages as table-writing runs, plus merges and backfills.
 
-Every run is numbered.  It reads each table as of the newest version below
-its own number and publishes version ``number``, so running the same number
-again (after a crash or a replayed micro-batch) rewrites identical rows and
-leaves every table as it was.
+Every run is numbered.  It reads the tables it writes as of the newest version
+below its own number and publishes version ``number``, so running the same
+number again (after a crash or a replayed micro-batch) replaces what the first
+attempt wrote.  A stage notes its number before the first write and how far it
+has read after the last one; a run that finds an unfinished number takes it up.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ INSIGHTS = "customer_insights"
 PROCESSED = "processed_ids"
 TABLES = [CATEGORISED, REJECTS, TOTALS, COMPARISONS, INSIGHTS, PROCESSED]
 
+# How far each stage has read, in arrivals.
+CATEGORISED_SEQ, COMPARED_SEQ, EXPLAINED = "categorise_seq", "compare_seq", "explained"
+
 _PART = [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 CATEGORISED_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("customer_id", T.StringType()),
@@ -64,7 +68,7 @@ def _utc_partition(df: DataFrame) -> DataFrame:
             .withColumn("month", F.coalesce(F.month(day), F.lit(0))))
 
 
-PROCESSED_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType())] + _PART)
+PROCESSED_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()), T.StructField("up_to_seq", T.LongType())] + _PART)
 
 
 def read(store: TableStore, name: str, before: int | None = None) -> DataFrame:
@@ -74,10 +78,9 @@ def read(store: TableStore, name: str, before: int | None = None) -> DataFrame:
     table = store.read(name, schema, before)
     if name != CATEGORISED:
         return table
-    ids = (store.read(PROCESSED, PROCESSED_SCHEMA, before).select("transaction_id").distinct()
-           .withColumn("_hit", F.lit(True)))
-    return (table.join(ids, "transaction_id", "left")
-            .withColumn("processed", F.col("processed") | F.coalesce("_hit", F.lit(False)))
+    marks = store.read(PROCESSED, PROCESSED_SCHEMA, before).groupBy("transaction_id").agg(F.max("up_to_seq").alias("_up_to"))
+    return (table.join(marks, "transaction_id", "left")
+            .withColumn("processed", F.col("processed") | F.coalesce(F.col("seq") <= F.col("_up_to"), F.lit(False)))
             .select(*CATEGORISED_SCHEMA.fieldNames()))
 
 
@@ -123,6 +126,16 @@ def run_categorise(store: TableStore, txns: DataFrame, directory: DataFrame, ver
     return rows
 
 
+def categorise_arrivals(store: TableStore, txns: DataFrame, directory: DataFrame, lookup=None) -> None:
+    """Stage one over the rows of ``txns`` that arrived since its last run."""
+    version, seen = store.begin(CATEGORISED_SEQ, TABLES)
+    new = txns if seen is None else txns.where(F.col("seq") > F.lit(seen))
+    last = new.agg(F.max("seq")).first()[0]
+    if last is not None:
+        run_categorise(store, new.where(F.col("seq") <= last), directory, version, lookup)
+        store.write_mark(CATEGORISED_SEQ, version, last)
+
+
 # stage two ------------------------------------------------------------------
 
 def pending_totals(pending: DataFrame, tz: str) -> DataFrame:
@@ -149,40 +162,48 @@ def totals_after(old: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame
     return rows, new
 
 
-def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, version: int,
-                created_at=None) -> DataFrame:
-    """Stage two over the unprocessed categorised rows.
+def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, created_at=None) -> None:
+    """Stage two over the categorised rows that arrived since its last run.
 
-    Budgeted rows are added to the durable month totals, their keys are
-    compared and upserted (keeping created_at), and every categorised row
-    sharing a compared transaction id is marked processed.  Rows without a
-    budget stay unprocessed for a later run."""
-    categorised = read(store, CATEGORISED, before=version)
-    pending = categorised.where(~F.col("processed"))
+    They are added to the stored month totals, whether they have a budget or
+    not.  Compared, and upserted keeping ``created_at``, are the months that
+    gained rows and those that waited for a budget and have one now.  Every
+    stored row that shares a transaction id with a compared row is marked
+    processed; rows without a budget stay unprocessed."""
+    version, seen = store.begin(COMPARED_SEQ, TABLES)
+    arrived = F.lit(True) if seen is None else F.col("seq") > seen
+    stored = store.read(CATEGORISED, CATEGORISED_SCHEMA)
+    rows = store.read(CATEGORISED, CATEGORISED_SCHEMA, since=store.read_mark(f"{COMPARED_SEQ}_categorised")).where(arrived)
+    last = rows.agg(F.max("seq")).first()[0]
     pairs = budgets.select("customer_id", "category")
-    budgeted = pending.join(pairs, ["customer_id", "category"], "left_semi")
-    batch = pending_totals(budgeted, tz)
 
-    totals, new_totals = totals_after(read(store, TOTALS, before=version), batch)
+    old_comparisons = read(store, COMPARISONS, before=version)
+    totals, gained = totals_after(read(store, TOTALS, before=version), pending_totals(rows, tz))
     store.publish(TOTALS, totals, version)
-
-    compared = spend.compare(new_totals, budgets, as_of)
-    merged, touched, _ = merge_by_key(read(store, COMPARISONS, before=version), compared, MONTH_KEY,
-                                      COMPARISON_VALUES, new_stamp=_stamp(created_at))
+    waited = read(store, TOTALS, before=version + 1).join(old_comparisons.select(*MONTH_KEY), MONTH_KEY, "left_anti").join(gained.select(*MONTH_KEY), MONTH_KEY, "left_anti")
+    due = gained.select(*TOTALS_SCHEMA.fieldNames()).unionByName(waited.select(*TOTALS_SCHEMA.fieldNames()))
+    merged, touched, changed = merge_by_key(old_comparisons, spend.compare(due, budgets, as_of), MONTH_KEY,
+                                            COMPARISON_VALUES, new_stamp=_stamp(created_at))
     store.publish(COMPARISONS, merged, version, touched=touched)
 
-    mark_processed(store, budgeted.select("transaction_id"), version, categorised)
-    return read(store, COMPARISONS)
+    released = changed.select("customer_id", "category").distinct().join(old_comparisons.select("customer_id", "category"), ["customer_id", "category"], "left_anti")
+    compared = rows.join(pairs, ["customer_id", "category"], "left_semi").select("transaction_id")
+    if seen is not None and not released.isEmpty():
+        compared = compared.unionByName(stored.join(released, ["customer_id", "category"], "left_semi").select("transaction_id"))
+    mark_processed(store, compared, version, seen if last is None else last)
+    store.write_mark(f"{COMPARED_SEQ}_categorised", version, store.version(CATEGORISED))
+    store.write_mark(COMPARED_SEQ, version, seen if last is None else last)
 
 
-def mark_processed(store: TableStore, ids: DataFrame, version: int, categorised: DataFrame | None = None) -> None:
-    """Mark processed every categorised row whose id is in ``ids``.
+def mark_processed(store: TableStore, ids: DataFrame, version: int, up_to_seq) -> None:
+    """Mark processed every categorised row whose id is in ``ids`` and that has
+    arrived by ``up_to_seq``; a row that comes later under the same id is new.
 
-    Marks are appended to a log of processed ids (cost grows with the ids,
-    not the table); readers of the categorised table apply them, and
-    ``fold_processed`` writes them into the table itself."""
-    log = ids.select("transaction_id").distinct().select("transaction_id", F.lit(0).alias("year"),
-                                                          F.lit(0).alias("month"))
+    Marks are appended to a log (cost grows with the ids, not the table);
+    readers of the categorised table apply them, and ``fold_processed`` writes
+    them into the table itself."""
+    log = ids.select("transaction_id").distinct().select("transaction_id", F.lit(up_to_seq).cast("long").alias("up_to_seq"),
+                                                          F.lit(0).alias("year"), F.lit(0).alias("month"))
     store.publish(PROCESSED, log, version, mode="append")
 
 
@@ -190,7 +211,7 @@ def fold_processed(store: TableStore, version: int) -> None:
     """Rewrite, in place of their old version, the categorised partitions
     whose rows gained a processed mark."""
     stored = store.read(CATEGORISED, CATEGORISED_SCHEMA, version)
-    flagged = read(store, CATEGORISED, version + 1)
+    flagged = read(store, CATEGORISED, version)
     changed = flagged.join(stored.where(~F.col("processed")).select("seq"), "seq", "left_semi") \
         .where(F.col("processed"))
     touched = changed.select(*PARTITIONS).distinct()
@@ -199,6 +220,13 @@ def fold_processed(store: TableStore, version: int) -> None:
 
 # stage three ----------------------------------------------------------------
 
+def explain_comparisons(store: TableStore, created_at=None) -> None:
+    """Stage three over the whole comparison table."""
+    version, _ = store.begin(EXPLAINED, TABLES)
+    run_insights(store, version, created_at, comparisons=read(store, COMPARISONS))
+    store.write_mark(EXPLAINED, version, None)
+
+
 def run_insights(store: TableStore, version: int, created_at=None,
                  comparisons: DataFrame | None = None) -> DataFrame:
     """Upsert one sentence per comparison (all of them, or the given ones)."""

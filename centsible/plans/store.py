@@ -87,11 +87,13 @@ class TableStore:
             self._manifests[name, version] = [r.asDict() for r in manifest.collect()]
         return self._manifests[name, version]
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType, before: int | None = None, since: int | None = None) -> DataFrame:
         """Rows in force (at the newest version below ``before``), with
         ``year`` and ``month`` as regular columns.  ``schema`` lists the
-        stored columns including ``year`` and ``month``."""
-        return self._folders(name, schema, self.in_force(name, before))
+        stored columns including ``year`` and ``month``.  With ``since``, only
+        folders written after that version are read: they hold all rows that
+        came later, and may hold older ones that were rewritten."""
+        return self._folders(name, schema, [e for e in self.in_force(name, before) if since is None or e["data_v"] > since])
 
     def _folders(self, name: str, schema: T.StructType, parts: list) -> DataFrame:
         if not parts:
@@ -171,6 +173,19 @@ class TableStore:
         row = marks.orderBy(F.col("v").desc()).select("v", "value").first()
         return (0, None) if row is None else (row["v"], row["value"])
 
+    def begin(self, stage: str, tables: list[str]) -> tuple[int, int | None]:
+        """The version that a run of ``stage`` writes, and the value its last
+        finished run recorded.  A run ends with ``write_mark(stage, version,
+        value)``; the next one after a run that did not writes the same version
+        again.  Otherwise the version is above those of all ``tables``."""
+        finished, value = self.latest_mark(stage)
+        started, _ = self.latest_mark(f"{stage}_started")
+        if started > finished:
+            return started, value
+        version = max(self.next_version(tables), finished + 1)
+        self.write_mark(f"{stage}_started", version, None)
+        return version, value
+
     def read_mark_at(self, name: str, version: int) -> int | None:
         """The value recorded by exactly ``version``, if any."""
         try:

@@ -205,8 +205,9 @@ class SpendTracker:
         if not released_pairs.isEmpty():
             waiting = stages.read(store, stages.CATEGORISED, before=version).join(released_pairs, PAIR, "left_semi")
             ids = ids.unionByName(waiting.select("transaction_id"))
+        last_seq = all_totals.agg(F.max("last_seq")).first()[0]
         _together(lambda: stages.run_insights(store, version, stamp_value, comparisons=changed),
-                  lambda: stages.mark_processed(store, ids, version))
+                  lambda: stages.mark_processed(store, ids, version, last_seq))
         compared.unpersist()
         rows.unpersist()
 

@@ -48,6 +48,6 @@ def test_compare_run_twice_changes_nothing(spark, small):
     out = tempfile.mkdtemp(prefix="compare-")
     first = sorted(jobs.compare_budgets(spark, small, output=out).collect())
     m = jobs._model(spark, small)
-    stages.run_compare(TableStore(spark, out), m.budgets, jobs.DEFAULT_AS_OF, "UTC", 3)
+    stages.run_compare(TableStore(spark, out), m.budgets, jobs.DEFAULT_AS_OF, "UTC")
     assert sorted(stages.read(TableStore(spark, out), stages.COMPARISONS)
                   .select(*first[0].__fields__).collect()) == first
