@@ -2,9 +2,9 @@
 
 Texts are cut where a rolling hash of the last characters hits a pattern, so a
 passage shared by several documents falls into the same chunks wherever it
-stands, and a task encodes each distinct chunk once.  A cut may split a word:
-the words at every join are encoded anew over both sides, out to the next white
-space.  The tokenizer must treat white space as a hard boundary that yields no
+stands, and a task puts each distinct chunk together once, from words that it
+encodes once each.  A cut may split a word: every join is put together anew over
+both sides, out to the next white space.  The tokenizer must treat white space as a hard boundary that yields no
 token, so that the pieces agree exactly with encoding the text whole;
 ``ChunkEncoder`` refuses any other.
 """
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from .words import by_size, codes
 
 CUT_EVERY = 256
-CACHE_ENTRIES = 400_000
+#: Characters of words, and of chunks, whose ids a task remembers.
+CACHED_CHARS = 2_000_000
 CACHED_LENGTH = 4 * CUT_EVERY
 ENCODED = "ids binary, decoded string"
 
@@ -55,15 +56,20 @@ class ChunkEncoder:
         spaced = self.tokenizer.encode(" ab \n\t cd ", add_special_tokens=False).ids
         if not whole == alone == spaced:
             raise ValueError(f"{path}: white space is not a boundary without tokens")
+        self.forget()
+
+    def forget(self) -> None:
         self.words: dict[str, bytes] = {"": b""}
         self.chunks: dict[str, bytes] = {}
+        self.word_chars = self.chunk_chars = 0
 
     def learn(self, words: set[str]) -> None:
         """Encode new words together, and split the ids where words begin."""
-        if len(self.words) > CACHE_ENTRIES:
-            self.words = {"": b""}
+        if self.word_chars > CACHED_CHARS:
+            self.words, self.word_chars = {"": b""}, 0
         missing = list(words.difference(self.words))
         if missing:
+            self.word_chars += sum(map(len, missing))
             encoded = self.tokenizer.encode(" ".join(missing), add_special_tokens=False)
             begins = np.cumsum([0, *(len(word) + 1 for word in missing)])
             ends = np.searchsorted([start for start, _ in encoded.offsets], begins).tolist()
@@ -78,10 +84,11 @@ class ChunkEncoder:
         found = self.chunks.get(chunk)
         if found is None:
             found = self.encode_words(chunk.split(" "))
-            if len(self.chunks) > CACHE_ENTRIES // 16:
-                self.chunks.clear()
+            if self.chunk_chars > CACHED_CHARS:
+                self.chunks, self.chunk_chars = {}, 0
             if len(chunk) <= CACHED_LENGTH:
                 self.chunks[chunk] = found
+                self.chunk_chars += len(chunk)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -121,6 +128,7 @@ def encode_and_decode(text: Column, tokenizer: str) -> Column:
             for part in by_size(texts):
                 ids = [with_cache.encode(t) for t in texts[part]]
                 yield pd.DataFrame({"ids": ids, "decoded": [with_cache.decode(i) for i in ids]})
+        with_cache.forget()
     return F.pandas_udf(run, ENCODED)(F.coalesce(text, F.lit("")))
 
 

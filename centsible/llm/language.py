@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,18 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .sampling import rows_per_label
-from .words import codes, mix, word_characters
+from .words import codes, mix
 
 BUCKETS = 1 << 15
 LONGEST_GRAM = 3
 UNKNOWN = "und"
 
 
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.frombuffer(b"".join(b"\1" if chr(c).isalpha() else b"\0" for c in range(0x110000)), np.bool_)
+
+
 def gram_counts(text: str) -> np.ndarray:
     """How often each hashed n-gram of one to three letters occurs; every run
     of other characters counts as one blank."""
     c = codes(text.lower())
-    letter = word_characters()[c] & ~((c >= 48) & (c <= 57))
+    letter = letters()[c]
     if not letter.any():
         return np.zeros(BUCKETS, np.int64)
     keep = letter.copy()

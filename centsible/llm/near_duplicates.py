@@ -12,7 +12,9 @@ with the bucket's best connected document and with its neighbours in sorted
 order.  Links found this way are joined into groups by connected components.
 Where that leaves a bucket in several groups, as for texts that share a long
 template, an exact search finds every link between these groups: two similar
-documents always share one of the shingles that are rarest among them.
+documents always share one of the shingles that are rarest among them.  Groups
+that share such a shingle are first compared by one document each, which joins
+what belongs together, so that few pairs of documents are left to compare.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from .words import by_size, hash_words, mix
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 10, 4
+#: Buckets of so many documents are compared fully.
+SMALL_BUCKET = 3
 FREQUENCY_BUCKETS = 1 << 16
 #: Shingles in fewer than this share of documents all get the largest weight, so
 #: that a group of near copies this large does not lose weight by its own size.
@@ -138,7 +142,10 @@ def shared_buckets(distinct: DataFrame) -> DataFrame:
 
 def candidates(held: DataFrame) -> DataFrame:
     """Pairs ``a, b`` to verify first, a few for each document and band."""
+    small = held.where(F.col("n") <= SMALL_BUCKET).select("bucket", "doc")
+    in_small = small.join(small.withColumnRenamed("doc", "other"), "bucket").select("doc", "other")
     known = held.groupBy("doc").agg(F.sum("n").alias("links"))
+    held = held.where(F.col("n") > SMALL_BUCKET)
     ranked = held.join(known, "doc").select("bucket", "doc", "order", F.struct("links", "doc").alias("standing"))
     leaders = ranked.groupBy("bucket").agg(F.max("standing").alias("leader"))
     to_leader = ranked.join(leaders, "bucket").select("doc", F.col("leader.doc").alias("other"))
@@ -154,15 +161,15 @@ def candidates(held: DataFrame) -> DataFrame:
     partitions = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     beside = (held.select("bucket", "doc", "order").repartitionByRange(partitions, "bucket", "order", "doc")
               .sortWithinPartitions("bucket", "order", "doc").mapInPandas(neighbours, "doc long, other long"))
-    return (to_leader.unionByName(beside).where("doc <> other")
+    return (to_leader.unionByName(beside).unionByName(in_small).where("doc <> other")
             .select(F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b")).distinct())
 
 
 def divided_buckets(held: DataFrame, components: DataFrame) -> DataFrame:
     """``doc, component, apart`` for the documents of buckets that hold several
     groups; ``apart`` are those outside the largest group of such a bucket.  In
-    buckets of up to three documents all pairs have been compared."""
-    placed = (held.where("n > 3").join(components, F.col("doc") == F.col("node"), "left")
+    small buckets all pairs have been compared."""
+    placed = (held.where(F.col("n") > SMALL_BUCKET).join(components, F.col("doc") == F.col("node"), "left")
               .select("bucket", "doc", F.coalesce("component", "doc").alias("component")))
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
@@ -170,30 +177,46 @@ def divided_buckets(held: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(largest, "bucket").groupBy("doc", "component").agg(F.max(F.col("component") != F.col("largest")).alias("apart"))
 
 
-def links_between_groups(divided: DataFrame, rows: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` to verify, among them every pair of different groups that
-    reaches the threshold and has a document that is ``apart``.
+def rare_shingles(divided: DataFrame, rows: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``doc, apart, shingle, rest, total, early``: the shingles by which the
+    ``divided`` documents can be found.
 
     With shingles in one order, rarest first, the weight that two documents
-    share is at most what either has from their first common shingle on.  That
-    shingle so lies in the first ``1 - t`` of the weight of both, and in the
-    first ``(1 - t) / (1 + t)`` of the lighter one, for a threshold ``t``."""
-    texts = rows.join(divided, "doc").groupBy("doc", "component", "apart").agg(F.max("text").alias("text")).checkpoint()
+    share is at most what either has from their first common shingle on
+    (``rest``).  That shingle so lies in the first ``1 - t`` of the weight of
+    both, and in the first ``(1 - t) / (1 + t)`` of the lighter one (``early``),
+    for a threshold ``t``."""
+    texts = rows.join(divided, "doc").groupBy("doc", "apart").agg(F.max("text").alias("text")).checkpoint()
     frequency = document_frequencies(texts)[:-1]
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, component, apart, (hashes, counts) in zip(batch["doc"], batch["component"], batch["apart"], shingles(batch["text"].tolist())):
+            for doc, apart, (hashes, counts) in zip(batch["doc"], batch["apart"], shingles(batch["text"].tolist())):
                 bucket = frequency_bucket(hashes)
                 order = np.lexsort((hashes, frequency[bucket]))
                 weights = (counts * idf[bucket].astype(float))[order]
                 total = weights.sum()
                 before = np.cumsum(weights) - weights
                 first = before <= (1 - threshold + 1e-6) * total
-                yield pd.DataFrame({"doc": doc, "component": component, "apart": apart, "shingle": hashes[order][first].view(np.int64),
+                yield pd.DataFrame({"doc": doc, "apart": apart, "shingle": hashes[order][first].view(np.int64),
                                     "rest": total - before[first], "total": total,
                                     "early": before[first] <= ((1 - threshold) / (1 + threshold) + 1e-6) * total})
-    found = texts.mapInPandas(rarest, "doc long, component long, apart boolean, shingle long, rest double, total double, early boolean").checkpoint()
+    return texts.mapInPandas(rarest, "doc long, apart boolean, shingle long, rest double, total double, early boolean").checkpoint()
+
+
+def in_groups(found: DataFrame, components: DataFrame) -> DataFrame:
+    return found.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
+def one_of_each_group(found: DataFrame) -> DataFrame:
+    """For every shingle the document of each group that reaches furthest."""
+    row = F.struct(F.col("rest") / F.col("total"), "doc", "apart", "rest", "total", "early")
+    return found.groupBy("shingle", "component").agg(F.max(row).alias("row")).select("shingle", "component", "row.*")
+
+
+def links_between_groups(found: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` to verify, among them every pair of different groups that
+    reaches the threshold and has a document that is ``apart``."""
     least = threshold / (1 + threshold) - 1e-6
 
     def meeting(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -248,9 +271,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     components = connected_components(links)
     divided = divided_buckets(held, components).checkpoint()
     if not divided.isEmpty():
-        between = verified(links_between_groups(divided, rows, idf, threshold), rows, idf, threshold)
-        links = links.unionByName(between).distinct().checkpoint()
-        components = connected_components(links)
+        rare = rare_shingles(divided, rows, idf, threshold)
+        for chosen in (one_of_each_group, lambda everything: everything):
+            pairs = links_between_groups(chosen(in_groups(rare, components)), threshold)
+            links = links.unionByName(verified(pairs, rows, idf, threshold)).distinct().checkpoint()
+            components = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     texts = (first.join(components.join(degree, "node"), F.col("doc") == F.col("node"), "left")
              .select("content", F.coalesce("component", "doc").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links")))

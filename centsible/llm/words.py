@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -28,9 +28,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def _new_power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(BASE, size), _powers(pow(BASE, -1, 1 << 64), size)
+
+
 @lru_cache(maxsize=1)
+def _usual_power_tables() -> tuple[np.ndarray, np.ndarray]:
+    return _new_power_tables(2 * BATCH_CHARS)
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(BASE, size), _powers(pow(BASE, -1, 1 << 64), size)
+    """Tables of at least ``size`` powers; those for longer texts are not kept."""
+    return _usual_power_tables() if size <= 2 * BATCH_CHARS else _new_power_tables(size)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -56,7 +65,7 @@ def hash_words(texts: list[str], longest: int | None = None) -> tuple[np.ndarray
     starts, ends = edges[::2], edges[1::2]
     if longest:
         ends = np.minimum(ends, starts + longest)
-    power, inverse = _power_tables(max(BATCH_CHARS * 2, 1 << (len(chars) + 1).bit_length()))
+    power, inverse = _power_tables(len(chars) + 1)
     sums = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * power[:len(chars)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])

@@ -13,7 +13,7 @@ def test_languages_of_held_out_documents(spark, corpus, medium):
 
 
 def test_texts_without_letters_have_no_language(make_documents):
-    docs = make_documents([None, "", "12 34!", "some plain words", "more plain words"])
+    docs = make_documents([None, "", "12 ٤٢ ½!", "some plain words", "more plain words"])
     found = lambda model: [r.p.lang_pred for r in docs.select("doc_id", language.predicted_language(F.col("text"), model).alias("p")).orderBy("doc_id").collect()]
     assert found(language.train(docs)) == ["und", "und", "und", "en", "en"]
     assert found(language.train(docs.limit(0))) == ["und"] * 5

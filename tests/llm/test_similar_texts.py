@@ -47,6 +47,17 @@ def test_near_copies_among_texts_with_one_template(make_documents):
     assert [got[i] for i in range(len(texts))] == expected
 
 
+def test_all_links_in_small_buckets(make_documents):
+    """Three versions each of 300 texts, every pair of which is similar."""
+    rng = random.Random(9)
+    texts = []
+    for _ in range(300):
+        words = sentence(rng, 120)
+        texts += [" ".join(words), " ".join(altered(rng, words, 1)), " ".join(altered(rng, words, 1))]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(make_documents(texts)).collect()}
+    assert [got[i] for i in range(900)] == [i // 3 * 3 for i in range(900)]
+
+
 def test_one_of_equal_texts_without_words_stays(spark, make_documents):
     docs = make_documents(["", "one two three", "", "- -", None, "- -", "One two three!", "...", ""])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
@@ -64,8 +75,15 @@ def test_benchmark_passages_with_replaced_words(spark, make_documents):
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
     docs = make_documents(texts)
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, benchmark.union(benchmark)).collect()}
-    assert found == {(2, 0), (3, 0), (4, 1), (5, 2), (8, 2), *((i, 0) for i in range(29, 69))}
+    assert found == {(2, 0), (3, 0), (4, 1), (5, 2), (6, 3), (8, 2), *((i, 0) for i in range(29, 69))}
     kept = decontamination.without_benchmark(docs, benchmark)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.select("doc_id").collect()} == {0, 1, 6, 7, *range(9, 29)}
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {0, 1, 7, *range(9, 29)}
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_must_stand_whole(spark, make_documents):
+    benchmark = spark.createDataFrame([(0, "What is the red planet?"), (1, "Two plus two"), (2, "name the seven largest cities of that country")], "item_id long, text string")
+    docs = make_documents(["so, what is THE red planet", "what is the blue planet", "two plus two", "name the seven largest cities of this country",
+                           "name the seven largest cities of", "name the seven largest cities of that country", None])
+    assert {(r.doc_id, r.item_id, r.first_word) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()} == {(0, 0, 1), (5, 2, 0)}
