@@ -215,15 +215,16 @@ def one_of_each_group(found: DataFrame) -> DataFrame:
 
 
 def links_between_groups(found: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` to verify, among them every pair of different groups that
-    reaches the threshold and has a document that is ``apart``."""
+    """Pairs ``a, b`` to verify with their ``groups``, among them every pair of
+    different groups that reaches the threshold and has a document ``apart``."""
     least = threshold / (1 + threshold) - 1e-6
 
     def meeting(one: DataFrame, other: DataFrame) -> DataFrame:
         reachable = F.expr("one.shingle = other.shingle AND one.component <> other.component "
                            f"AND least(one.rest, other.rest) >= {least} * (one.total + other.total)")
         return (one.alias("one").join(other.alias("other"), reachable)
-                .select(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b")))
+                .select(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b"),
+                        F.array_sort(F.array("one.component", "other.component")).alias("groups")))
     apart = found.where("apart")
     return meeting(apart.where("early"), found).unionByName(meeting(apart, found.where("early"))).distinct()
 
@@ -272,9 +273,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     divided = divided_buckets(held, components).checkpoint()
     if not divided.isEmpty():
         rare = rare_shingles(divided, rows, idf, threshold)
-        for chosen in (one_of_each_group, lambda everything: everything):
-            pairs = links_between_groups(chosen(in_groups(rare, components)), threshold)
-            links = links.unionByName(verified(pairs, rows, idf, threshold)).distinct().checkpoint()
+        for by_group in (True, False):
+            found = in_groups(rare, components)
+            pairs = links_between_groups(one_of_each_group(found) if by_group else found, threshold)
+            if by_group:
+                pairs = pairs.groupBy("groups").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+            links = links.unionByName(verified(pairs.select("a", "b"), rows, idf, threshold)).distinct().checkpoint()
             components = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     texts = (first.join(components.join(degree, "node"), F.col("doc") == F.col("node"), "left")
