@@ -32,6 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = (larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                    .unionByName(smallest.withColumnRenamed("least", "b")))
         edges = smaller.where("a <> b").distinct().checkpoint()
+        # Shuffle files of finished rounds go when the JVM finds them unused.
+        links.sparkSession.sparkContext._jvm.System.gc()
         before, now = now, state(edges)
     return (nodes.join(edges.withColumnRenamed("a", "node"), "node", "left")
             .select("node", F.coalesce("b", "node").alias("component")))
