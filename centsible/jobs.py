@@ -310,7 +310,8 @@ def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
 
 # broker feed ----------------------------------------------------------------
 
-def _ingest(spark: SparkSession, folder: str, decode, name: str, output: str | None) -> DataFrame:
+def _ingest(spark: SparkSession, folder: str, decode, name: str, output: str | None, source: str = "txn_feed",
+            key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode one topic, append the typed rows to table ``name`` and the
     undecodable messages (raw bytes and reason) to the quarantine table;
     return the typed rows read back.  Offsets stored by an earlier run are
@@ -318,7 +319,7 @@ def _ingest(spark: SparkSession, folder: str, decode, name: str, output: str | N
     from .functions.columns import local_date
     from .plans.store import TableStore
     from .session import new_scratch_folder
-    decoded = decode(read_table(spark, folder, "txn_feed"))
+    decoded = decode(read_table(spark, folder, source))
     store = TableStore(spark, output or new_scratch_folder(spark, "ingest"))
     version = store.next_version([name, "quarantined_messages"])
 
@@ -333,7 +334,7 @@ def _ingest(spark: SparkSession, folder: str, decode, name: str, output: str | N
         typed = rows.select("*", *by_month)
     else:
         typed = rows.select("*", F.year("ts").alias("year"), F.month("ts").alias("month"))
-    store.publish(name, not_stored(name, typed, ["partition", "offset"]), version, mode="append")
+    store.publish(name, not_stored(name, typed, list(key)), version, mode="append")
     schema = typed.schema
     return store.read(name, schema).select(*rows.columns)
 
@@ -359,6 +360,13 @@ def ingest_budget_feed(spark: SparkSession, folder: str, output: str | None = No
     return _ingest(spark, folder, feed.decode_budgets, "budget_changelog", output)
 
 
+def ingest_avro_transaction_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed rows of all three topics from a feed of binary Avro messages;
+    undecodable messages go to the quarantine table."""
+    from .sources import avro
+    return _ingest(spark, folder, avro.decode, "avro_messages", output, "avro_feed", ("topic", "partition", "offset"))
+
+
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rejects of landed rows and undecodable messages, by reason."""
     from .operators import monitoring

@@ -11,6 +11,7 @@ so messages may arrive however late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ OUT_OF_RANGE = "out_of_range"
 LATEST_MILLIS = 253_402_300_799_999
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+QUARANTINED = ["topic", "partition", "offset", "timestamp", "key", "value", "reason"]
 
 STRING = "string"
 NUMBER = "number"
@@ -80,15 +82,22 @@ def _typed(v: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(v, path, "double")
 
 
+def _worked_out(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that Spark works out once: it copies expressions into every
+    place that uses them, but not those inside a generator."""
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
 def decode(messages: DataFrame, topic: str, fields, extra: list[str]) -> Decoded:
     """Typed rows and quarantined messages of one topic."""
     msgs = messages.where(F.col("topic") == topic)
     v = F.col("_v")
     text = F.col("value").cast("string")
     # As the only element of an array, a value followed by anything else is invalid or has company.
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    msgs = _worked_out(msgs, "_alone", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    alone = F.col("_alone")
     only = F.is_valid_utf8(text) & text.rlike(r"\}\s*$") & F.variant_get(alone, "$[1]", "variant").isNull()
-    parsed = msgs.withColumn("_v", F.when(F.coalesce(only, F.lit(False)), F.variant_get(alone, "$[0]", "variant")))
+    parsed = _worked_out(msgs, "_v", F.when(F.coalesce(only, F.lit(False)), F.variant_get(alone, "$[0]", "variant")))
     missing = F.lit(False)
     too_large = F.lit(False)
     wrong = F.lit(False)
@@ -105,32 +114,32 @@ def decode(messages: DataFrame, topic: str, fields, extra: list[str]) -> Decoded
               .when(missing, F.lit(MISSING_FIELD))
               .when(wrong, F.lit(WRONG_TYPE))
               .when(too_large, F.lit(OUT_OF_RANGE)))
-    checked = parsed.withColumn("reason", reason)
+    checked = _worked_out(parsed, "reason", reason)
     rows = (checked.where(F.col("reason").isNull())
             .select(*[_typed(v, name, kind).alias(col) for name, kind, col in fields], *extra))
     quarantine = (checked.where(F.col("reason").isNotNull())
-                  .select("topic", "partition", "offset", "timestamp", "key", "value", "reason"))
+                  .select(*QUARANTINED))
     return Decoded(rows, quarantine)
 
 
-def _once(messages: DataFrame) -> DataFrame:
+def once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def decode_transactions(messages: DataFrame, keep_broker_time: bool = False) -> Decoded:
     """Transactions topic -> transaction rows with ``partition`` and ``offset``."""
     extra = ["partition", "offset"] + (["timestamp"] if keep_broker_time else [])
-    return decode(_once(messages), TRANSACTIONS_TOPIC, TRANSACTION_FIELDS, extra)
+    return decode(once(messages), TRANSACTIONS_TOPIC, TRANSACTION_FIELDS, extra)
 
 
 def decode_categories(messages: DataFrame) -> Decoded:
     """Categories topic -> directory changelog rows in arrival order."""
-    return decode(_once(messages), CATEGORIES_TOPIC, CATEGORY_FIELDS, ["partition", "offset", "timestamp"])
+    return decode(once(messages), CATEGORIES_TOPIC, CATEGORY_FIELDS, ["partition", "offset", "timestamp"])
 
 
 def decode_budgets(messages: DataFrame) -> Decoded:
     """Categories-budget topic -> budget changelog rows in arrival order."""
-    return decode(_once(messages), BUDGETS_TOPIC, BUDGET_FIELDS, ["partition", "offset", "timestamp"])
+    return decode(once(messages), BUDGETS_TOPIC, BUDGET_FIELDS, ["partition", "offset", "timestamp"])
 
 
 _FIELDS = {TRANSACTIONS_TOPIC: (TRANSACTION_FIELDS, ["partition", "offset"]),
@@ -147,23 +156,31 @@ def kafka_messages(spark, bootstrap_servers: str, topics: list[str], starting_of
 
 
 def ingest_stream(stream: DataFrame, topic: str, output: str, checkpoint: str, available_now: bool = True):
-    """Decode a stream of broker rows into ``output/rows`` and
-    ``output/quarantine``.  A message delivered again, in the same batch or any
-    later one, is dropped because its offset is stored already.  Each
-    micro-batch overwrites its own ``batch=<id>`` folders, so a batch replayed
-    after a restart from the checkpoint rewrites the same files."""
-    def stored_offsets(batch: DataFrame, batch_id: int) -> DataFrame:
-        """Offsets that earlier batches stored, within the range of this one."""
+    """Decode a stream of broker rows of one topic into ``output/rows`` and
+    ``output/quarantine``, each message once."""
+    def decode_topic(messages: DataFrame) -> Decoded:
+        return decode(messages, topic, *_FIELDS[topic])
+    return ingest_batches(stream.where(F.col("topic") == topic), decode_topic, ["partition", "offset"], output, checkpoint, available_now)
+
+
+def ingest_batches(stream: DataFrame, decoder: Callable[[DataFrame], Decoded], key: list[str], output: str, checkpoint: str,
+                   available_now: bool = True):
+    """Store what ``decoder`` makes of each micro-batch.  A message delivered
+    again, in the same batch or any later one, is dropped because its ``key`` is
+    stored already.  Each micro-batch overwrites its own ``batch=<id>`` folders,
+    so a batch replayed after a restart from the checkpoint rewrites the same
+    files."""
+    def stored_messages(batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keys that earlier batches stored, within the offsets of this one."""
         low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-        tables = [batch.sparkSession.read.parquet(f"{output}/{name}").select("partition", "offset", "batch")
-                  for name in ("rows", "quarantine")]
+        tables = [batch.sparkSession.read.parquet(f"{output}/{name}").select(*key, "batch") for name in ("rows", "quarantine")]
         return (tables[0].unionByName(tables[1])
                 .where((F.col("batch") < batch_id) & F.col("offset").between(low, high)).drop("batch"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = _once(batch.where(F.col("topic") == topic)).persist()
-        new = batch.join(stored_offsets(batch, batch_id), ["partition", "offset"], "left_anti") if batch_id else batch
-        decoded = decode(new, topic, *_FIELDS[topic])
+        batch = once(batch).persist()
+        new = batch.join(stored_messages(batch, batch_id), key, "left_anti") if batch_id else batch
+        decoded = decoder(new)
         decoded.rows.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id}")
         decoded.quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
         batch.unpersist()

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "content_catalogue": schemas.CONTENT,
     "offer_catalogue": schemas.OFFERS,
     "txn_feed": schemas.BROKER_MESSAGES,
+    "avro_feed": schemas.BROKER_MESSAGES,
 }
 
 
