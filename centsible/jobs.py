@@ -608,6 +608,26 @@ def refresh_comparisons_for_budget_edits(spark: SparkSession, folder: str, as_of
     return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
 
 
+def restate_history_for_directory_changes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                                          output: str | None = None, created_at=None) -> DataFrame:
+    """Correct the tables of the live job in ``output`` after merchants were
+    re-filed or newly listed; returns the comparison table.  Where there are no
+    tables yet, they are first filled with what the live job would have left."""
+    from .plans import restatement, stages
+    m = _model(spark, folder, as_of, tz)
+    store = _store(spark, "restated-history", output)
+    if store.version(stages.INSIGHTS) is None:
+        rows = stages._utc_partition(m.categorised_as_of_arrival).select(*stages.CATEGORISED_SCHEMA.fieldNames())
+        store.publish(stages.CATEGORISED, rows, 1)
+        totals = stages.pending_totals(stages.read(store, stages.CATEGORISED), tz)
+        store.publish(stages.TOTALS, totals.select(*stages.TOTALS_SCHEMA.fieldNames()), 1)
+        compared = spend.compare_as_of(stages.read(store, stages.TOTALS), m.budget_versions, as_of, m.budget_lookup)
+        store.publish(stages.COMPARISONS, compared.withColumn("created_at", stages._stamp(created_at)), 1)
+        store.publish(stages.INSIGHTS, insights.customer_insights(stages.read(store, stages.COMPARISONS), created_at), 1)
+    restatement.refile_history(store, m, created_at)
+    return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS)
+
+
 def backfill_budget_comparisons(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
                                 output: str | None = None, created_at=None) -> DataFrame:
     """Categorise, compare and explain the whole history, then publish the
