@@ -40,10 +40,11 @@ from ..schemas import MONTH_KEY
 TXN, DIRECTORY_UPDATE, BUDGET_UPDATE = "txn", "directory_update", "budget_update"
 DIRECTORY_LOG = "directory_changelog"
 BUDGET_LOG = "budget_changelog"
+#: The baseline budgets as first read, and what was edited in them since.
+BASELINE_BUDGETS, BUDGET_EDITS = "baseline_budgets", "budget_edits"
 PAIR = ["customer_id", "category"]
 
 
-
 def _zero_part() -> list:
     """Changelogs are not split by month: one constant partition."""
     return [F.lit(0).alias("year"), F.lit(0).alias("month")]
@@ -53,6 +54,8 @@ DIRECTORY_LOG_SCHEMA = T.StructType(schemas.DIRECTORY_UPDATES.fields + [
 BUDGET_LOG_SCHEMA = T.StructType(schemas.BUDGET_UPDATES.fields + [
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 
+BASELINE_SCHEMA = T.StructType([field for field in BUDGET_LOG_SCHEMA.fields if field.name != "seq"])
+
 
 @dataclass
 class TrackerInputs:
@@ -63,6 +66,7 @@ class TrackerInputs:
     budget_updates: DataFrame     # streaming, schema BUDGET_UPDATES
     directory: DataFrame          # static baseline
     budgets: DataFrame            # static baseline
+    reread_budgets: Callable[[], DataFrame] | None = None  # the baseline as it is now
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -103,8 +107,10 @@ class SpendTracker:
     """``foreachBatch`` handler holding the job's settings."""
 
     def __init__(self, store_root: str, directory: DataFrame, budgets: DataFrame, as_of, tz: str = "UTC",
-                 created_at=None, after_batch: Callable[[int], None] | None = None, compare: bool = True):
+                 created_at=None, after_batch: Callable[[int], None] | None = None, compare: bool = True,
+                 reread_budgets: Callable[[], DataFrame] | None = None):
         self.compare = compare
+        self.reread_budgets = reread_budgets
         self.store_root = store_root
         self.directory = directory
         self.budgets = budgets
@@ -185,8 +191,15 @@ class SpendTracker:
         _together(*writes, lambda: store.publish(stages.TOTALS, totals_rows, version))
 
         # 4. compare touched and released keys with budgets as of arrival
-        versions = dim.budget_history(self.budgets, budget_log, with_release=True)
-        released_pairs = self._released_pairs(budget_updates, budget_log)
+        budgets = self.budgets
+        if self.reread_budgets:
+            budgets, edits = self._edited_budgets(store, batch, version)
+            edits = edits.alias("e").join(budget_log.alias("l"), F.expr(
+                "e.customer_id = l.customer_id AND e.category = l.category AND l.seq <= e.seq"), "left_anti")
+            budget_updates = budget_updates.unionByName(edits.where(F.col("version") == version).drop("version"))
+            budget_log = budget_log.unionByName(edits.drop("version"))
+        versions = dim.budget_history(budgets, budget_log, with_release=True)
+        released_pairs = self._released_pairs(budgets, budget_updates, budget_log)
         all_totals = stages.read(store, stages.TOTALS, before=version + 1)
         due = (all_totals.join(touched_keys, MONTH_KEY, "left_semi")
                .unionByName(all_totals.join(released_pairs, PAIR, "left_semi"))
@@ -219,14 +232,35 @@ class SpendTracker:
         stored = [stages.read(store, name, before=version).select("seq") for name in (stages.CATEGORISED, stages.REJECTS)]
         return txns.join(stored[0].unionByName(stored[1]).where(F.col("seq").between(low, high)), "seq", "left_anti").select(*txns.columns)
 
-    def _released_pairs(self, budget_updates: DataFrame, budget_log: DataFrame) -> DataFrame:
+    def _edited_budgets(self, store: TableStore, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """The baseline budgets as the first batch read them, and all edits made
+        to them since, with the ``version`` of the batch that noticed each.
+
+        An edit counts as a budget update that arrives just before the batch's
+        first row, unless a streamed update came earlier: those win over the
+        baseline.  A pair that vanishes from the table keeps its budget."""
+        current = dim.chosen_baseline_budgets(self.reread_budgets())
+        if store.version(BASELINE_BUDGETS, version) is None:
+            store.publish(BASELINE_BUDGETS, current.select("*", *_zero_part()), version)
+            first, edits = store.read(BASELINE_BUDGETS, BASELINE_SCHEMA, version + 1), store.read(BUDGET_EDITS, BUDGET_LOG_SCHEMA, version)
+            return first.drop("year", "month"), edits.withColumnRenamed("year", "version").drop("month")
+        first = store.read(BASELINE_BUDGETS, BASELINE_SCHEMA, version).drop("year", "month")
+        known = dim.effective_budgets(first, store.read(BUDGET_EDITS, BUDGET_LOG_SCHEMA, version)).withColumnRenamed("monthly_budget", "_known")
+        arrival = batch.agg(F.min("seq")).first()[0]
+        edited = (current.join(known, PAIR, "left").where(~F.col("monthly_budget").eqNullSafe(F.col("_known")))
+                  .select(*PAIR, "monthly_budget", F.lit(arrival).cast("long").alias("seq"), F.lit(version).alias("year"), F.lit(0).alias("month")))
+        store.publish(BUDGET_EDITS, edited, version)
+        edits = store.read(BUDGET_EDITS, BUDGET_LOG_SCHEMA, version + 1)
+        return first, edits.withColumnRenamed("year", "version").drop("month")
+
+    def _released_pairs(self, budgets: DataFrame, budget_updates: DataFrame, budget_log: DataFrame) -> DataFrame:
         """Pairs whose first budget ever arrived in this batch and that have no
         baseline budget: their waiting month keys are compared now."""
         in_batch = budget_updates.groupBy(*PAIR).agg(F.min("seq").alias("first_here"))
         first_ever = budget_log.groupBy(*PAIR).agg(F.min("seq").alias("first_ever"))
         return (in_batch.join(first_ever, PAIR)
                 .where(F.col("first_here") == F.col("first_ever"))
-                .join(self.budgets.select(*PAIR), PAIR, "left_anti")
+                .join(budgets.select(*PAIR), PAIR, "left_anti")
                 .select(*PAIR))
 
 
@@ -235,7 +269,7 @@ def start(spark: SparkSession, inputs: TrackerInputs, store_root: str, checkpoin
           after_batch: Callable[[int], None] | None = None, compare: bool = True):
     """Start the tracker; with ``available_now`` it stops once input is consumed."""
     handler = SpendTracker(store_root, inputs.directory, inputs.budgets, as_of, tz, created_at, after_batch,
-                           compare)
+                           compare, inputs.reread_budgets)
     writer = (tagged(inputs).writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
