@@ -28,27 +28,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Element names, and words in class or id, of page parts that are not main text.
-BOILERPLATE = set("""head title script style noscript template iframe svg canvas object select option button textarea
+BOILERPLATE = set("""head script style noscript template iframe svg canvas object select option button textarea
 form dialog nav menu header footer aside ad ads advert advertisement banner sponsored promo sidebar comment comments
 cookie cookies consent notice newsletter subscribe share social related breadcrumb breadcrumbs popup modal""".split())
 BLOCKS = set("""address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that their class or id never marks: it describes the page or the
+#: text (``<body class="right-sidebar">``), not a part to leave out.
+UNMARKED = set("html body main article title p h1 h2 h3 h4 h5 h6".split())
+#: A class or id with one of these words names what lies inside or is missing.
+ABOUT_OTHERS = set("has with no without".split())
 PRIOR = 5.0
 SEPARATION = 8.0
 PLAIN_COST = 0.1
 
 
-def kind_of(tag: str, attributes: list[tuple[str, str | None]]) -> str:
-    if not attributes:
+def kind_of(tag: str, attributes: list[tuple[str, str | None]], in_article: bool = False) -> str:
+    """Element name and the names in its class and id, without their numbers.
+    The header of an article is its headline, not that of the page."""
+    tag = "headline" if in_article and tag == "header" else tag
+    if not attributes or tag in UNMARKED:
         return tag
     names = " ".join(v.lower() for k, v in attributes if k in ("class", "id") and v).split()
-    return ".".join([tag, *sorted(set(names))])
+    if in_article:
+        names = [name for name in names if "header" not in name]
+    return ".".join([tag, *sorted({re.sub(r"[0-9]+", "", name) for name in names})])
 
 
 @lru_cache(maxsize=1 << 14)
 def looks_like_boilerplate(kind: str) -> bool:
-    return any(word in BOILERPLATE for word in re.split(r"[^a-z0-9]+", kind))
+    tag, *names = kind.split(".")
+    words = [re.split(r"[^a-z]+", name) for name in names]
+    return tag == "title" or tag in BOILERPLATE or any(not ABOUT_OTHERS.intersection(own) and BOILERPLATE.intersection(own) for own in words)
 
 
 @dataclass
@@ -86,9 +98,11 @@ class Page(HTMLParser):
         self.parts.append((None, PLAIN_COST if article else self.weights.cost_of(kind), self.block, element))
 
     def handle_starttag(self, name, attributes):
-        kind = kind_of(name, attributes)
-        self.tag(name, kind)
         _, parent, share, article = self.open[-1]
+        kind = kind_of(name, attributes, article)
+        self.tag(name, kind)
+        if name == "article" and not article and not any("comment" in self.elements[e][0] for _, e, _, _ in self.open):
+            share = 1.0  # whatever the elements around it are called
         if name == "br":
             self.parts.append((" ", share, self.block, parent))
         main = (self.elements[parent][2] or name == "article") and not looks_like_boilerplate(kind)
@@ -96,6 +110,10 @@ class Page(HTMLParser):
         if name not in VOID:
             self.open.append((name, len(self.elements) - 1, min(share, self.weights.share_of(kind)), article or name == "article"))
 
+    def parse_marked_section(self, i, report=1):
+        """Skip markup such as ``<![if IE]>`` up to its end, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_endtag(self, name):
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == name), 0)
         kind = self.elements[self.open[at][1]][0] if at else name

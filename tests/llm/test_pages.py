@@ -40,6 +40,26 @@ def test_articles_keep_links_and_lists(spark, corpus):
         assert extraction.Page(around.format(article), weights).main_text() == expected
 
 
+def test_names_do_not_outweigh_the_article(spark, corpus):
+    """Class names of the kind that page templates use, none of them in the labelled pages."""
+    pages = spark.createDataFrame([(i, PAGE.format(i)) for i in range(300)], "page_id long, html string")
+    words = "<p>Some twenty words of text that nobody would want to lose, whatever the elements around it may be called here.</p>"
+    text = "Some twenty words of text that nobody would want to lose, whatever the elements around it may be called here."
+    menu = "<nav><ul><li><a>Home page</a></li></ul></nav>"
+    page = '<html><body class="single right-sidebar">' + menu + "{}<footer>Somebody</footer></body></html>"
+    with_headline = "Headline here\n\n" + text
+    cases = [(f"<article>{words}</article>", text), (f"<div class='has-sidebar'>{words}</div>", text),
+             (f"<div class='share-wrap'><article class='post-8812 header-image'>{words}</article></div>", text),
+             (f"<article><h1 class='entry-title'>Headline here</h1>{words}</article>", with_headline),
+             (f"<article><header class='entry-header'><h1>Headline here</h1></header>{words}</article>", with_headline),
+             (f"<article>{words}<![foo]></article>", text), (f"<article>{words}</article><div class='comments'><article>{words}</article></div>", text)]
+    for weights in (extraction.learn(pages), extraction.Weights()):
+        for body, expected in cases:
+            assert extraction.Page(page.format(body), weights).main_text() == expected, body
+    for odd in ("<![", "<![foo", "<!", "<!-- open", "</", "<a href='"):
+        assert isinstance(extraction.Page(odd, extraction.Weights()).main_text(), str)
+
+
 def test_archives_return_every_page(spark, corpus, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     settings = dict(file_bytes=3000, rows_per_range=10, smallest_revisit=1)
