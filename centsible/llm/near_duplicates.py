@@ -12,15 +12,15 @@ with the bucket's best connected document and with its neighbours in sorted
 order.  Links found this way are joined into groups by connected components.
 Where that leaves a bucket in several groups, as for texts that share a long
 template, an exact search finds every link between these groups: two similar
-documents always share one of the shingles that are rarest among them.  Groups
-that share such a shingle are first compared by one document each, which joins
-what belongs together, so that few pairs of documents are left to compare.
+documents always share one of the shingles that are rarest among them.  Before
+that, every group is compared with the largest one that has such a shingle too,
+by one document each, so that few pairs of documents are left to compare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -208,23 +208,27 @@ def in_groups(found: DataFrame, components: DataFrame) -> DataFrame:
     return found.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
 
-def one_of_each_group(found: DataFrame) -> DataFrame:
-    """For every shingle the document of each group that reaches furthest."""
-    row = F.struct(F.col("rest") / F.col("total"), "doc", "apart", "rest", "total", "early")
-    return found.groupBy("shingle", "component").agg(F.max(row).alias("row")).select("shingle", "component", "row.*")
+def links_to_largest_groups(found: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` to verify first: for every shingle, each group meets the
+    largest one that has it, and any two groups are compared by one pair."""
+    sizes = found.groupBy("component").agg(F.count_distinct("doc").alias("size"))
+    one = found.groupBy("shingle", "component").agg(F.min_by("doc", F.xxhash64("doc", "shingle")).alias("doc")).join(sizes, "component")
+    largest = one.groupBy("shingle").agg(F.max(F.struct("size", "component", "doc")).alias("largest"))
+    pairs = one.join(largest, "shingle").where(F.col("component") != F.col("largest.component"))
+    chosen = pairs.groupBy("component", "largest.component").agg(F.min(F.struct("doc", F.col("largest.doc").alias("other"))).alias("pair"))
+    return chosen.select(F.greatest("pair.doc", "pair.other").alias("a"), F.least("pair.doc", "pair.other").alias("b")).distinct()
 
 
 def links_between_groups(found: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` to verify with their ``groups``, among them every pair of
-    different groups that reaches the threshold and has a document ``apart``."""
+    """Pairs ``a, b`` to verify, among them every pair of different groups that
+    reaches the threshold and has a document that is ``apart``."""
     least = threshold / (1 + threshold) - 1e-6
 
     def meeting(one: DataFrame, other: DataFrame) -> DataFrame:
         reachable = F.expr("one.shingle = other.shingle AND one.component <> other.component "
                            f"AND least(one.rest, other.rest) >= {least} * (one.total + other.total)")
         return (one.alias("one").join(other.alias("other"), reachable)
-                .select(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b"),
-                        F.array_sort(F.array("one.component", "other.component")).alias("groups")))
+                .select(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b")))
     apart = found.where("apart")
     return meeting(apart.where("early"), found).unionByName(meeting(apart, found.where("early"))).distinct()
 
@@ -273,12 +277,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     divided = divided_buckets(held, components).checkpoint()
     if not divided.isEmpty():
         rare = rare_shingles(divided, rows, idf, threshold)
-        for by_group in (True, False):
-            found = in_groups(rare, components)
-            pairs = links_between_groups(one_of_each_group(found) if by_group else found, threshold)
-            if by_group:
-                pairs = pairs.groupBy("groups").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-            links = links.unionByName(verified(pairs.select("a", "b"), rows, idf, threshold)).distinct().checkpoint()
+        for meet in (links_to_largest_groups, links_to_largest_groups, partial(links_between_groups, threshold=threshold)):
+            pairs = meet(in_groups(rare, components))
+            links = links.unionByName(verified(pairs, rows, idf, threshold)).distinct().checkpoint()
             components = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     texts = (first.join(components.join(degree, "node"), F.col("doc") == F.col("node"), "left")
