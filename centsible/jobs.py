@@ -301,6 +301,12 @@ def merchant_directory_coverage(spark: SparkSession, folder: str, tz: str = DEFA
     return reports.merchant_directory_coverage(rows, m.directory, tz, m.directory_lookup)
 
 
+def peer_spend_comparison(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each customer's monthly spend in a category against everybody else's."""
+    from .operators import peers
+    return peers.peer_comparison(_model(spark, folder, tz=tz).totals.select(*MONTH_KEY, "spent_amount"))
+
+
 def spend_by_amount_type(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return reports.spend_by_amount_type(_model(spark, folder, tz=tz).categorised_lean, tz)
 
@@ -730,6 +736,17 @@ def live_insight_refresh_stream(spark: SparkSession, folder: str, as_of=DEFAULT_
 
 
 
+def overspend_alert_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                           output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per customer, category and month, raised at the transaction
+    that takes its spend over the prorated budget."""
+    from .streaming import alerts, tracker
+    root = _stream_root(spark, "overspend-alerts", output)
+    alerts.start(spark, tracker.file_inputs(spark, folder, max_files_per_trigger), f"{root}/tables", f"{root}/checkpoint",
+                 as_of, tz).awaitTermination()
+    return alerts.alert_table(spark, f"{root}/tables")
+
+
 # models and forecasts -------------------------------------------------------
 
 def merchant_name_clusters(spark: SparkSession, folder: str) -> DataFrame:

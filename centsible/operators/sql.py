@@ -175,6 +175,11 @@ def spend_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     return {
         "effective_merchant_directory": v + "SELECT merchant_code, category, merchant_name FROM eff_dir",
         "effective_budgets": v + "SELECT customer_id, category, monthly_budget FROM eff_budget",
+        "peer_spend_comparison": v + """
+SELECT customer_id, category, month, year, spent AS spent_amount, count(*) OVER peers - 1 AS peers,
+       (rank() OVER (PARTITION BY category, month, year ORDER BY spent) - 1)::DOUBLE / nullif(count(*) OVER peers - 1, 0) AS share_below,
+       median(spent::DOUBLE) OVER peers AS median_spend
+FROM totals WINDOW peers AS (PARTITION BY category, month, year)""",
         "reconcile_transaction_outcomes": _views(as_of) + """
 , fate AS (
   SELECT k.day, k.cents, CASE
@@ -485,6 +490,18 @@ FROM c JOIN first_row r ON c.customer_id = r.customer_id AND c.category = r.cate
  AND c.year = r.year
 JOIN first_budget f ON c.customer_id = f.customer_id AND c.category = f.category
 WHERE r.first_seq < f.released_by""",
+        "overspend_alert_stream": vv + _as_of_arrival(as_of) + f"""
+, spent_so_far AS (
+  SELECT *, (sum(amount) OVER (PARTITION BY customer_id, category, month, year ORDER BY seq))::DOUBLE AS spent_amount
+  FROM categorised_at_arrival
+), judged AS (
+  SELECT r.*, (b.monthly_budget::DOUBLE / day(last_day(r.day))::DOUBLE)
+           * (CASE WHEN DATE '{as_of}' < r.day THEN day(DATE '{as_of}') ELSE day(r.day) END)::DOUBLE AS budget
+  FROM spent_so_far r JOIN bv b ON r.customer_id = b.customer_id AND r.category = b.category
+   AND (b.starts_at IS NULL OR b.starts_at <= r.seq) AND (b.valid_to IS NULL OR r.seq < b.valid_to)
+)
+SELECT customer_id, category, month, year, seq, transaction_id, spent_amount, budget FROM judged WHERE spent_amount > budget
+QUALIFY row_number() OVER (PARTITION BY customer_id, category, month, year ORDER BY seq) = 1""",
     }
 
 

@@ -180,6 +180,7 @@ class SpendTracker:
         ]
         if not self.compare:
             _together(*writes)
+            self.after_categorising(store, rows, budget_updates, budget_log, version)
             rows.unpersist()
             return
 
@@ -224,6 +225,10 @@ class SpendTracker:
         compared.unpersist()
         rows.unpersist()
 
+    def after_categorising(self, store: TableStore, rows: DataFrame, budget_updates: DataFrame, budget_log: DataFrame,
+                           version: int) -> None:
+        """What a job that only categorises does with a batch's new rows."""
+
     def _not_stored(self, store: TableStore, txns: DataFrame, version: int) -> DataFrame:
         """Rows whose arrival number no earlier batch has stored."""
         low, high = txns.agg(F.min("seq"), F.max("seq")).first()
