@@ -634,6 +634,25 @@ def restate_history_for_directory_changes(spark: SparkSession, folder: str, as_o
     return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS)
 
 
+def publish_customer_messages(spark: SparkSession, folder: str, cut: int | None = None, as_of=DEFAULT_AS_OF,
+                              tz: str = DEFAULT_TZ, sent_at=SECOND_WRITE, output: str | None = None) -> DataFrame:
+    """Avro messages with the insights and offers that customers have not been
+    sent yet.  Where nothing has been sent from ``output``, a first run sends what
+    the transactions before ``cut`` give; returned is what the last run sends."""
+    from .plans import messages
+    cut = midpoint_seq(spark, folder) if cut is None else cut
+    m, before, after = _comparison_before_and_after(spark, folder, cut, as_of, tz)
+    store = _store(spark, "customer-messages", output)
+    runs = [(after, sent_at)]
+    if store.latest_mark(messages.SENT)[0] == 0:
+        runs.insert(0, (before, FIRST_WRITE))
+    for comparison, time in runs:
+        given = messages.customer_messages(insights.content_insights(comparison, m.tables.content),
+                                           insights.discount_offers(comparison, m.tables.offers))
+        sent = messages.send_new(store, given, str(time))
+    return sent
+
+
 def backfill_budget_comparisons(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
                                 output: str | None = None, created_at=None) -> DataFrame:
     """Categorise, compare and explain the whole history, then publish the

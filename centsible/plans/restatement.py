@@ -52,18 +52,18 @@ def refile_history(store: TableStore, model: SpendModel, created_at=None) -> Non
                 .select(*MONTH_KEY).distinct().checkpoint())
     rows = spend.with_month_key(store.read(stages.CATEGORISED, stages.CATEGORISED_SCHEMA, before=version + 1), model.tz)
     totals = stages.pending_totals(rows.join(affected, MONTH_KEY, "left_semi"), model.tz).checkpoint()
-    _replace(store, stages.TOTALS, totals, affected, version)
+    replace_keys(store, stages.TOTALS, totals, affected, version)
 
     compared = spend.compare(totals, model.budgets, model.as_of, model.budget_lookup)
     stamp = stages._stamp(created_at)
     old = stages.read(store, stages.COMPARISONS, before=version).select(*MONTH_KEY, "created_at")
     compared = compared.join(old, MONTH_KEY, "left").withColumn("created_at", F.coalesce("created_at", stamp)).checkpoint()
-    _replace(store, stages.COMPARISONS, compared, affected, version)
-    _replace(store, stages.INSIGHTS, stages.insights.with_insight_message(compared), affected, version)
+    replace_keys(store, stages.COMPARISONS, compared, affected, version)
+    replace_keys(store, stages.INSIGHTS, stages.insights.with_insight_message(compared), affected, version)
     store.write_mark(RESTATED, version, None)
 
 
-def _replace(store: TableStore, name: str, rows: DataFrame, keys: DataFrame, version: int) -> None:
+def replace_keys(store: TableStore, name: str, rows: DataFrame, keys: DataFrame, version: int) -> None:
     """Put ``rows`` in place of everything stored under ``keys``."""
     stored = stages.read(store, name, before=version)
     months = keys.select(*PARTITIONS).distinct()

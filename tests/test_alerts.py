@@ -11,17 +11,17 @@ PARTS = 4
 
 def test_batches_and_replays_leave_the_alerts_alone(spark, odd, tmp_path):
     tables = read_spend_tables(spark, odd)
-    last = tables.transactions.agg(F.max("seq")).first()[0]
+    first, last = tables.transactions.agg(F.min("seq"), F.max("seq")).first()
     handler = alerts.OverspendAlerts(str(tmp_path / "parts"), tables.directory, tables.budgets, jobs.DEFAULT_AS_OF, created_at="2025-01-01", compare=False)
     everything = tracker.tagged(tracker.TrackerInputs(tables.transactions, tables.directory_updates, tables.budget_updates, tables.directory, tables.budgets))
     seen = set()
     for part in range(PARTS):
         # Budgets and directory entries arrive with the transactions, so rows wait in one batch and are released in a later one.
-        low, high = last * part // PARTS, last * (part + 1) // PARTS if part < PARTS - 1 else 1 << 62
-        batch = everything.where((F.col("seq") > low if part else F.lit(True)) & (F.col("seq") <= high))
+        low, high = (first + (last - first) * n // PARTS for n in (part, part + 1))
+        batch = everything.where((F.col("seq") > (low if part else 0)) & (F.col("seq") <= high))
         handler(batch, part)
         now = set(alerts.alert_table(spark, str(tmp_path / "parts")).collect())
-        assert seen <= now
+        assert seen < now
         seen = now
         if part == 1:
             handler(batch, part)
