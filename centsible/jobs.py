@@ -24,6 +24,16 @@ def _model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFA
     return SpendModel(read_spend_tables(spark, folder), as_of, tz)
 
 
+def _model_around(spark: SparkSession, folder: str, as_of, tz: str) -> SpendModel:
+    """A model that scans only transactions near the month of ``as_of``: that
+    month is whole, with two days to spare at both ends for any time zone."""
+    m = _model(spark, folder, as_of, tz)
+    today = F.lit(str(as_of)).cast("date")
+    begin, end = F.date_sub(F.trunc(today, "month"), 2), F.date_add(F.last_day(today), 3)
+    m.tables.transactions = m.tables.transactions.where((F.col("ts") >= begin.cast("timestamp")) & (F.col("ts") < end.cast("timestamp")))
+    return m
+
+
 # dimensions -----------------------------------------------------------------
 
 def effective_merchant_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +174,7 @@ def flag_flip_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 def overspent_this_month(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                          tz: str = DEFAULT_TZ) -> DataFrame:
     """Who is over budget in the month of ``as_of``, where and by how much."""
-    return spend.overspent_in_month(_model(spark, folder, as_of, tz).comparison, as_of)
+    return spend.overspent_in_month(_model_around(spark, folder, as_of, tz).comparison, as_of)
 
 
 def proration_day_drift(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -189,7 +199,7 @@ def overspend_streaks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 def unused_budgets(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                    tz: str = DEFAULT_TZ) -> DataFrame:
     """Budgets with no spend in the month of ``as_of``."""
-    m = _model(spark, folder, as_of, tz)
+    m = _model_around(spark, folder, as_of, tz)
     return spend.unused_budgets(m.budgets, m.categorised_lean, as_of, tz)
 
 
@@ -263,13 +273,13 @@ def high_value_transaction_insights(spark: SparkSession, folder: str, min_amount
 def customer_month_statement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                              tz: str = DEFAULT_TZ) -> DataFrame:
     m = _model(spark, folder, as_of, tz)
-    return reports.customer_month_statement(m.categorised_lean, m.comparison, tz)
+    return reports.customer_month_statement(spend.flagged_totals(m.totals, m.budgets, as_of, m.budget_lookup))
 
 
 def category_month_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                           tz: str = DEFAULT_TZ) -> DataFrame:
     m = _model(spark, folder, as_of, tz)
-    return reports.category_month_totals(m.categorised_lean, m.comparison, tz)
+    return reports.category_month_totals(spend.flagged_totals(m.totals, m.budgets, as_of, m.budget_lookup))
 
 
 def top_merchants_by_spend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -15,35 +15,22 @@ from ..schemas import MONTH_KEY
 from .spend import with_month_key
 
 
-def _zero() -> F.Column:
-    return F.lit(0).cast("long")
+def _spent() -> F.Column:
+    return F.sum("spent_amount").cast("decimal(25,2)")
 
 
-def _overspent_counts(comparison: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return (comparison.where(F.col("flag") == OVERSPENT)
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+def customer_month_statement(totals: DataFrame) -> DataFrame:
+    """One line per customer and month, from ``spend.flagged_totals``."""
+    return (totals.groupBy("customer_id", "month", "year")
+            .agg(_spent().alias("total_spent"), F.sum("txn_count").alias("txn_count"), F.count(F.lit(1)).alias("categories"),
+                 F.count_if(F.col("flag") == OVERSPENT).alias("overspent_categories")))
 
 
-def customer_month_statement(categorised: DataFrame, comparison: DataFrame, tz: str = "UTC") -> DataFrame:
-    keys = ["customer_id", "month", "year"]
-    lines = (with_month_key(categorised, tz).groupBy(*keys)
-             .agg(F.sum("amount").alias("total_spent"), F.count(F.lit(1)).alias("txn_count"),
-                  F.count_distinct("category").alias("categories")))
-    over = _overspent_counts(comparison, keys, "overspent_categories")
-    return (lines.join(over, keys, "left")
-            .select(*keys, "total_spent", "txn_count", "categories",
-                    F.coalesce("overspent_categories", _zero()).alias("overspent_categories")))
-
-
-def category_month_totals(categorised: DataFrame, comparison: DataFrame, tz: str = "UTC") -> DataFrame:
-    keys = ["category", "month", "year"]
-    totals = (with_month_key(categorised, tz).groupBy(*keys)
-              .agg(F.sum("amount").alias("spent"), F.count(F.lit(1)).alias("txn_count"),
-                   F.count_distinct("customer_id").alias("customers")))
-    over = _overspent_counts(comparison, keys, "overspent_customers")
-    return (totals.join(over, keys, "left")
-            .select(*keys, "spent", "txn_count", "customers",
-                    F.coalesce("overspent_customers", _zero()).alias("overspent_customers")))
+def category_month_totals(totals: DataFrame) -> DataFrame:
+    """One line per category and month, from ``spend.flagged_totals``."""
+    return (totals.groupBy("category", "month", "year")
+            .agg(_spent().alias("spent"), F.sum("txn_count").alias("txn_count"), F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("flag") == OVERSPENT).alias("overspent_customers")))
 
 
 def top_merchants_by_spend(categorised: DataFrame, directory: DataFrame, tz: str = "UTC",

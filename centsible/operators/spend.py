@@ -85,6 +85,12 @@ def compare(totals: DataFrame, budgets: DataFrame, as_of, lookup: Lookup = _no_h
     return _comparison_columns(joined, as_of)
 
 
+def flagged_totals(totals: DataFrame, budgets: DataFrame, as_of, lookup: Lookup = _no_hint) -> DataFrame:
+    """All totals with the ``flag`` of their comparison; without a budget none is OVERSPENT."""
+    joined = totals.join(lookup(budgets.select(*PAIR, "monthly_budget")), PAIR, "left")
+    return joined.withColumn("flag", budget_flag(F.col("spent_amount").cast("double"), prorated_budget("monthly_budget", "last_day", as_of)))
+
+
 def _comparison_columns(joined: DataFrame, as_of) -> DataFrame:
     spent = F.col("spent_amount").cast("double")
     budget = prorated_budget("monthly_budget", "last_day", as_of)
@@ -221,15 +227,14 @@ def unused_budgets(budgets: DataFrame, categorised: DataFrame, as_of, tz: str =
 
 
 def month_over_month(spend: DataFrame) -> DataFrame:
-    """Each month's spend beside the previous calendar month's."""
-    prev = spend.select(
-        *PAIR,
-        F.when(F.col("month") == 12, 1).otherwise(F.col("month") + 1).alias("month"),
-        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).alias("year"),
-        F.col("spent_amount").alias("previous_spent"))
-    return (spend.join(prev, MONTH_KEY, "left")
-            .select(*MONTH_KEY, "spent_amount", "previous_spent",
-                    (F.col("spent_amount") - F.col("previous_spent")).alias("change")))
+    """Each month's spend beside the previous calendar month's.
+
+    The window holds one row per month of a customer and category."""
+    month = F.col("year") * 12 + F.col("month")
+    last = F.lag(F.struct(month.alias("at"), "spent_amount")).over(Window.partitionBy(*PAIR).orderBy(month))
+    previous = F.when(F.col("last.at") == month - 1, F.col("last.spent_amount"))
+    return (spend.withColumn("last", last)
+            .select(*MONTH_KEY, "spent_amount", previous.alias("previous_spent"), (F.col("spent_amount") - previous).alias("change")))
 
 
 def late_data_restatement(categorised: DataFrame, tz: str = "UTC") -> DataFrame:
