@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 MANIFEST = "file string, records long, compressed_bytes long, sha1 string"
 RECORDS = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
+#: Tasks that read archives; each takes several files where there are more.
+MOST_READERS = 10_000
 
 
 def location(folder: str) -> tuple[fs.FileSystem, str]:
@@ -158,4 +160,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             held, size = [], 0
                     yield pd.DataFrame(held, columns=names).astype({"refers_to": "Int64"})
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInPandas(read, RECORDS)
+    # A given number of tasks: without one, adaptive execution would put all these short names into a single task.
+    return files.repartition(max(1, min(files.count(), MOST_READERS))).mapInPandas(read, RECORDS)
