@@ -218,10 +218,10 @@ def late_data_restatement(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ
     store = _store(spark, "restatement", output)
     version = store.next_version([stages.COMPARISONS])
     fresh = m.comparison.join(restated.select(*MONTH_KEY), MONTH_KEY, "left_semi")
-    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version), fresh,
-                                             MONTH_KEY, stages.COMPARISON_VALUES,
-                                             new_stamp=stages._stamp(created_at))
-    store.publish(stages.COMPARISONS, merged, version, touched=touched)
+    changed = stages.changed_rows(stages.read(store, stages.COMPARISONS, before=version), fresh,
+                                  MONTH_KEY, stages.COMPARISON_VALUES,
+                                  new_stamp=stages._stamp(created_at))
+    stages.upsert(store, stages.COMPARISONS, changed, version)
     return restated
 
 
@@ -506,9 +506,9 @@ def upsert_budget_comparisons(spark: SparkSession, folder: str, cut: int | None
     _, target, update = _comparison_before_and_after(spark, folder, cut, as_of, tz)
     store = _store(spark, "upsert-comparisons", output)
     store.publish(stages.COMPARISONS, target.withColumn("created_at", F.lit(t1).cast("timestamp")), 1)
-    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.COMPARISONS), update, MONTH_KEY,
-                                             stages.COMPARISON_VALUES, new_stamp=F.lit(t2).cast("timestamp"))
-    store.publish(stages.COMPARISONS, merged, 2, touched=touched)
+    changed = stages.changed_rows(stages.read(store, stages.COMPARISONS), update, MONTH_KEY,
+                                  stages.COMPARISON_VALUES, new_stamp=F.lit(t2).cast("timestamp"))
+    stages.upsert(store, stages.COMPARISONS, changed, 2)
     return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
 
 
@@ -522,9 +522,9 @@ def upsert_customer_insights(spark: SparkSession, folder: str, cut: int | None =
     store = _store(spark, "upsert-insights", output)
     store.publish(stages.INSIGHTS, insights.customer_insights(target, t1), 1)
     fresh = insights.with_insight_message(update).select(*MONTH_KEY, "insight_message")
-    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.INSIGHTS), fresh, MONTH_KEY,
-                                             ["insight_message"], new_stamp=F.lit(t2).cast("timestamp"))
-    store.publish(stages.INSIGHTS, merged, 2, touched=touched)
+    changed = stages.changed_rows(stages.read(store, stages.INSIGHTS), fresh, MONTH_KEY,
+                                  ["insight_message"], new_stamp=F.lit(t2).cast("timestamp"))
+    stages.upsert(store, stages.INSIGHTS, changed, 2)
     return stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message", "created_at")
 
 
@@ -617,9 +617,9 @@ def refresh_comparisons_for_budget_edits(spark: SparkSession, folder: str, as_of
                .where(~F.col("monthly_budget").eqNullSafe(F.col("_was")))
                .select("customer_id", "category", "monthly_budget"))
     fresh = spend.compare(m.totals, changed, as_of)
-    merged, touched, delta = stages.merge_by_key(stages.read(store, stages.COMPARISONS), fresh, MONTH_KEY,
-                                                 stages.COMPARISON_VALUES, new_stamp=F.lit(t2).cast("timestamp"))
-    store.publish(stages.COMPARISONS, merged, 2, touched=touched)
+    delta = stages.changed_rows(stages.read(store, stages.COMPARISONS), fresh, MONTH_KEY,
+                                stages.COMPARISON_VALUES, new_stamp=F.lit(t2).cast("timestamp"))
+    stages.upsert(store, stages.COMPARISONS, delta, 2)
     stages.run_insights(store, 2, t2, comparisons=delta)
     return stages.read(store, stages.COMPARISONS).select(*COMPARISON_COLUMNS, "created_at")
 
@@ -678,9 +678,9 @@ def backfill_budget_comparisons(spark: SparkSession, folder: str, as_of=DEFAULT_
         cat.oversized_entry_rejects(m.accepted, m.directory, m.directory_lookup)))
     store.publish(stages.REJECTS, rejects.select(*stages.REJECTS_SCHEMA.fieldNames()), version)
     stamp = stages._stamp(created_at)
-    merged, touched, _ = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version), m.comparison,
-                                             MONTH_KEY, stages.COMPARISON_VALUES, new_stamp=stamp)
-    store.publish(stages.COMPARISONS, merged, version, touched=touched)
+    changed = stages.changed_rows(stages.read(store, stages.COMPARISONS, before=version), m.comparison,
+                                  MONTH_KEY, stages.COMPARISON_VALUES, new_stamp=stamp)
+    stages.upsert(store, stages.COMPARISONS, changed, version)
     stages.run_insights(store, version, created_at, comparisons=m.comparison)
     comparisons = stages.read(store, stages.COMPARISONS)
     messages = stages.read(store, stages.INSIGHTS).select(*MONTH_KEY, "insight_message")
@@ -725,6 +725,21 @@ def spend_tracker_from_broker(spark: SparkSession, folder: str, as_of=DEFAULT_AS
             .select(*COMPARISON_COLUMNS, "insight_message"))
 
 
+def live_transaction_corrections(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                                 output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live job where a re-sent transaction replaces its earlier version:
+    comparisons with their sentences, counting each transaction id once."""
+    from .plans import stages
+    from .plans.store import TableStore
+    from .streaming import corrections, tracker
+    root = _stream_root(spark, "corrections", output)
+    corrections.start(spark, tracker.file_inputs(spark, folder, max_files_per_trigger), f"{root}/tables", f"{root}/checkpoint",
+                      as_of, tz).awaitTermination()
+    sentences = stages.read(TableStore(spark, f"{root}/tables"), stages.INSIGHTS).select(*MONTH_KEY, "insight_message")
+    return (tracker.comparisons(spark, f"{root}/tables").join(sentences, MONTH_KEY)
+            .select(*COMPARISON_COLUMNS, "insight_message"))
+
+
 def live_budget_tracking_stream(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
                                 output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running month totals over the categorised stream, re-compared on every

@@ -44,8 +44,7 @@ def run_night(store: TableStore, tables: SpendTables, before_seq: int, run_time,
 
     stages.run_categorise(store, model.tables.transactions, model.directory, version, model.directory_lookup)
     batch = model.totals.select(*stages.TOTALS_SCHEMA.fieldNames())
-    totals, _ = stages.totals_after(stages.read(store, stages.TOTALS, before=version), batch)
-    store.publish(stages.TOTALS, totals, version)
+    stages.upsert(store, stages.TOTALS, stages.totals_after(stages.read(store, stages.TOTALS, before=version), batch), version)
 
     first_budgets = (model.tables.budget_updates.groupBy(*PAIR).agg(F.min("seq").alias("seq")).where(arrived)
                      .join(tables.budgets, PAIR, "left_anti").select(*PAIR))
@@ -53,11 +52,11 @@ def run_night(store: TableStore, tables: SpendTables, before_seq: int, run_time,
     gained_rows = arrived if read_before is None else F.col("last_seq") >= read_before
     due = stored.where(gained_rows).unionByName(
         stored.where(~gained_rows).join(model.budget_lookup(first_budgets), PAIR, "left_semi"))
-    merged, touched, changed = stages.merge_by_key(
+    changed = stages.changed_rows(
         stages.read(store, stages.COMPARISONS, before=version),
         spend.compare(due, model.budgets, model.as_of, model.budget_lookup),
         MONTH_KEY, stages.COMPARISON_VALUES, new_stamp=stages._stamp(run_time))
-    store.publish(stages.COMPARISONS, merged, version, touched=touched)
+    stages.upsert(store, stages.COMPARISONS, changed, version)
     stages.run_insights(store, version, run_time, comparisons=changed)
 
     budgeted = model.categorised_lean.join(model.budget_lookup(model.budgets.select(*PAIR)), PAIR, "left_semi")

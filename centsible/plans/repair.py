@@ -30,14 +30,14 @@ def repair_totals(store: TableStore, tz: str = "UTC", created_at=None) -> DataFr
     scratch_root(store.spark)
     version, _ = store.begin(REPAIRED, stages.TABLES)
     comparisons = stages.read(store, stages.COMPARISONS, before=version)
-    totals = stages.pending_totals(store.read(stages.CATEGORISED, stages.CATEGORISED_SCHEMA, version), tz)
+    totals = stages.pending_totals(stages.categorised_rows(store, version), tz)
     spent = totals.select(*MONTH_KEY, F.col("spent_amount").cast("double").alias("_spent"))
     wrong = (comparisons.withColumnsRenamed({"spent_amount": "stored_spent_amount", "flag": "stored_flag"}).join(spent, MONTH_KEY)
              .where(~F.col("stored_spent_amount").eqNullSafe(F.col("_spent"))).withColumnRenamed("_spent", "spent_amount")
              .withColumn("flag", budget_flag("spent_amount", "budget")).checkpoint())
 
-    merged, touched, changed = stages.merge_by_key(comparisons, wrong, MONTH_KEY, stages.COMPARISON_VALUES)
-    store.publish(stages.COMPARISONS, merged, version, touched=touched)
+    changed = stages.changed_rows(comparisons, wrong, MONTH_KEY, stages.COMPARISON_VALUES)
+    stages.upsert(store, stages.COMPARISONS, changed, version)
     stages.run_insights(store, version, created_at, comparisons=changed)
     if store.version(stages.TOTALS, version) is not None:
         keys = wrong.select(*MONTH_KEY)

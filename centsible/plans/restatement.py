@@ -26,7 +26,8 @@ RESTATED = "directory_restated"
 def refile_history(store: TableStore, model: SpendModel, created_at=None) -> None:
     """Bring the tables in ``store`` in line with the current directory.
 
-    Only months with corrected transactions are rewritten.  Comparisons of other
+    Only months with corrected transactions are rewritten, and of totals,
+    comparisons and insights only the customers and categories concerned.  Comparisons of other
     months stay as they are, even if a budget has changed since; so does
     everything on a second run."""
     scratch_root(store.spark)
@@ -50,7 +51,7 @@ def refile_history(store: TableStore, model: SpendModel, created_at=None) -> Non
     renamed = refiled.where(F.col("category") == F.col("_category")).select("seq")
     affected = (spend.with_month_key(refiled.select(*columns).unionByName(corrected).join(renamed, "seq", "left_anti"), model.tz)
                 .select(*MONTH_KEY).distinct().checkpoint())
-    rows = spend.with_month_key(store.read(stages.CATEGORISED, stages.CATEGORISED_SCHEMA, before=version + 1), model.tz)
+    rows = spend.with_month_key(stages.categorised_rows(store, before=version + 1), model.tz)
     totals = stages.pending_totals(rows.join(affected, MONTH_KEY, "left_semi"), model.tz).checkpoint()
     replace_keys(store, stages.TOTALS, totals, affected, version)
 
@@ -65,7 +66,5 @@ def refile_history(store: TableStore, model: SpendModel, created_at=None) -> Non
 
 def replace_keys(store: TableStore, name: str, rows: DataFrame, keys: DataFrame, version: int) -> None:
     """Put ``rows`` in place of everything stored under ``keys``."""
-    stored = stages.read(store, name, before=version)
-    months = keys.select(*PARTITIONS).distinct()
-    kept = stored.join(months, PARTITIONS, "left_semi").join(keys, MONTH_KEY, "left_anti").select(*stored.columns)
-    store.publish(name, kept.unionByName(rows.select(*stored.columns)), version, touched=months)
+    gone = keys.join(rows.select(*MONTH_KEY), MONTH_KEY, "left_anti")
+    stages.upsert(store, name, rows, version, removed=gone)

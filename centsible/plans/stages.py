@@ -28,7 +28,8 @@ TOTALS = "monthly_totals"
 COMPARISONS = "budget_comparisons"
 INSIGHTS = "customer_insights"
 PROCESSED = "processed_ids"
-TABLES = [CATEGORISED, REJECTS, TOTALS, COMPARISONS, INSIGHTS, PROCESSED]
+SUPERSEDED = "superseded_transactions"
+TABLES = [CATEGORISED, REJECTS, TOTALS, COMPARISONS, INSIGHTS, PROCESSED, SUPERSEDED]
 
 # How far each stage has read, in arrivals.
 CATEGORISED_SEQ, COMPARED_SEQ, EXPLAINED = "categorise_seq", "compare_seq", "explained"
@@ -69,45 +70,66 @@ def _utc_partition(df: DataFrame) -> DataFrame:
 
 
 PROCESSED_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()), T.StructField("up_to_seq", T.LongType())] + _PART)
+#: Categorised rows that a later arrival under their id has replaced, filed as they are.
+SUPERSEDED_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("customer_id", T.StringType()), T.StructField("category", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("by_version", T.LongType())] + _PART)
+SCHEMAS = {CATEGORISED: CATEGORISED_SCHEMA, REJECTS: REJECTS_SCHEMA, TOTALS: TOTALS_SCHEMA, COMPARISONS: COMPARISONS_SCHEMA,
+           INSIGHTS: INSIGHTS_SCHEMA, PROCESSED: PROCESSED_SCHEMA, SUPERSEDED: SUPERSEDED_SCHEMA}
+#: Tables upserted by month key, with a column that only removed keys leave null.
+PRESENT = {TOTALS: "txn_count", COMPARISONS: "created_at", INSIGHTS: "created_at"}
 
 
 def read(store: TableStore, name: str, before: int | None = None) -> DataFrame:
     """A stored table; the categorised table comes with its processed flags."""
-    schema = {CATEGORISED: CATEGORISED_SCHEMA, REJECTS: REJECTS_SCHEMA, TOTALS: TOTALS_SCHEMA,
-              COMPARISONS: COMPARISONS_SCHEMA, INSIGHTS: INSIGHTS_SCHEMA, PROCESSED: PROCESSED_SCHEMA}[name]
-    table = store.read(name, schema, before)
+    if name in PRESENT:
+        return store.read(name, SCHEMAS[name], before, key=MONTH_KEY).where(F.col(PRESENT[name]).isNotNull())
     if name != CATEGORISED:
-        return table
+        return store.read(name, SCHEMAS[name], before)
+    table = categorised_rows(store, before)
     marks = store.read(PROCESSED, PROCESSED_SCHEMA, before).groupBy("transaction_id").agg(F.max("up_to_seq").alias("_up_to"))
     return (table.join(marks, "transaction_id", "left")
             .withColumn("processed", F.col("processed") | F.coalesce(F.col("seq") <= F.col("_up_to"), F.lit(False)))
             .select(*CATEGORISED_SCHEMA.fieldNames()))
 
 
+def categorised_rows(store: TableStore, before: int | None = None, since: int | None = None) -> DataFrame:
+    """The categorised table as written, without superseded rows."""
+    rows = store.read(CATEGORISED, CATEGORISED_SCHEMA, before, since)
+    if store.version(SUPERSEDED, before) is None:
+        return rows
+    gone = store.read(SUPERSEDED, SUPERSEDED_SCHEMA, before).select("seq", *PARTITIONS)
+    return rows.join(gone, ["seq", *PARTITIONS], "left_anti").select(*rows.columns)
+
+
+def upsert(store: TableStore, name: str, rows: DataFrame, version: int, removed: DataFrame | None = None) -> None:
+    """Write ``rows`` in place of those stored under the same month keys, and
+    take the keys in ``removed`` out of the table.  Only these rows are written."""
+    rows = rows.select(*SCHEMAS[name].fieldNames())
+    if removed is not None:
+        rows = rows.unionByName(removed.select(*MONTH_KEY), allowMissingColumns=True)
+    store.publish(name, rows, version, mode="upsert", key=MONTH_KEY)
+
+
 # merge ----------------------------------------------------------------------
 
-def merge_by_key(target: DataFrame, updates: DataFrame, key: list[str], values: list[str],
-                 stamp: str = "created_at", new_stamp: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Upsert ``updates`` into ``target`` on ``key``.
+def changed_rows(target: DataFrame, updates: DataFrame, key: list[str], values: list[str],
+                 stamp: str = "created_at", new_stamp: Column | None = None) -> DataFrame:
+    """Rows to upsert so that ``target`` takes in ``updates``.
 
     A key in both takes the update's ``values`` and keeps its ``stamp``; a new
-    key gets ``new_stamp``.  Returns (contents of every touched partition,
-    touched partitions, changed rows).  Keys whose values are unchanged touch
-    nothing, so a repeated merge is a no-op.  The changed rows are worked out
-    once and stored with ``checkpoint``, as all three results need them."""
+    key gets ``new_stamp``.  Keys whose values are unchanged are left out, so a
+    repeated merge is a no-op.  The rows are worked out once and stored with
+    ``checkpoint``, as later steps need them too."""
     scratch_root(target.sparkSession)
     old = target.select(*key, *[F.col(c).alias(f"_old_{c}") for c in values], F.col(stamp).alias("_old_stamp"))
     joined = updates.select(*key, *values).join(old, key, "left")
     differs = F.lit(False)
     for c in values:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    changed = (joined.where(F.col("_old_stamp").isNull() | differs)
-               .select(*key, *values, F.coalesce(F.col("_old_stamp"), new_stamp if new_stamp is not None else F.current_timestamp()).alias(stamp))
-               .checkpoint())
-    touched = changed.select(*PARTITIONS).distinct()
-    kept = (target.join(touched, PARTITIONS, "left_semi")
-            .join(changed.select(*key), key, "left_anti"))
-    return kept.unionByName(changed.select(*target.columns)), touched, changed
+    return (joined.where(F.col("_old_stamp").isNull() | differs)
+            .select(*key, *values, F.coalesce(F.col("_old_stamp"), new_stamp if new_stamp is not None else F.current_timestamp()).alias(stamp))
+            .checkpoint())
 
 
 # stage one ------------------------------------------------------------------
@@ -151,15 +173,9 @@ def add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
                  F.max_by("last_day", "last_seq").alias("last_day")))
 
 
-def totals_after(old: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored totals with a batch added: (contents of every touched partition,
-    new totals of the batch's own keys)."""
-    keys = batch.select(*MONTH_KEY)
-    new = add_totals(old.join(keys, MONTH_KEY, "left_semi"), batch)
-    rows = (old.join(new.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
-            .join(keys, MONTH_KEY, "left_anti")
-            .unionByName(new.select(*old.columns)))
-    return rows, new
+def totals_after(old: DataFrame, batch: DataFrame) -> DataFrame:
+    """New totals of the batch's own keys: the stored ones with the batch added."""
+    return add_totals(old.join(batch.select(*MONTH_KEY), MONTH_KEY, "left_semi"), batch)
 
 
 def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, created_at=None) -> None:
@@ -172,19 +188,19 @@ def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, created_a
     processed; rows without a budget stay unprocessed."""
     version, seen = store.begin(COMPARED_SEQ, TABLES)
     arrived = F.lit(True) if seen is None else F.col("seq") > seen
-    stored = store.read(CATEGORISED, CATEGORISED_SCHEMA)
-    rows = store.read(CATEGORISED, CATEGORISED_SCHEMA, since=store.read_mark(f"{COMPARED_SEQ}_categorised")).where(arrived)
+    stored = categorised_rows(store)
+    rows = categorised_rows(store, since=store.read_mark(f"{COMPARED_SEQ}_categorised")).where(arrived)
     last = rows.agg(F.max("seq")).first()[0]
     pairs = budgets.select("customer_id", "category")
 
     old_comparisons = read(store, COMPARISONS, before=version)
-    totals, gained = totals_after(read(store, TOTALS, before=version), pending_totals(rows, tz))
-    store.publish(TOTALS, totals, version)
+    gained = totals_after(read(store, TOTALS, before=version), pending_totals(rows, tz))
+    upsert(store, TOTALS, gained, version)
     waited = read(store, TOTALS, before=version + 1).join(old_comparisons.select(*MONTH_KEY), MONTH_KEY, "left_anti").join(gained.select(*MONTH_KEY), MONTH_KEY, "left_anti")
     due = gained.select(*TOTALS_SCHEMA.fieldNames()).unionByName(waited.select(*TOTALS_SCHEMA.fieldNames()))
-    merged, touched, changed = merge_by_key(old_comparisons, spend.compare(due, budgets, as_of), MONTH_KEY,
-                                            COMPARISON_VALUES, new_stamp=_stamp(created_at))
-    store.publish(COMPARISONS, merged, version, touched=touched)
+    changed = changed_rows(old_comparisons, spend.compare(due, budgets, as_of), MONTH_KEY,
+                           COMPARISON_VALUES, new_stamp=_stamp(created_at))
+    upsert(store, COMPARISONS, changed, version)
 
     released = changed.select("customer_id", "category").distinct().join(old_comparisons.select("customer_id", "category"), ["customer_id", "category"], "left_anti")
     compared = rows.join(pairs, ["customer_id", "category"], "left_semi").select("transaction_id")
@@ -210,7 +226,7 @@ def mark_processed(store: TableStore, ids: DataFrame, version: int, up_to_seq) -
 def fold_processed(store: TableStore, version: int) -> None:
     """Rewrite, in place of their old version, the categorised partitions
     whose rows gained a processed mark."""
-    stored = store.read(CATEGORISED, CATEGORISED_SCHEMA, version)
+    stored = categorised_rows(store, version)
     flagged = read(store, CATEGORISED, version)
     changed = flagged.join(stored.where(~F.col("processed")).select("seq"), "seq", "left_semi") \
         .where(F.col("processed"))
@@ -228,11 +244,12 @@ def explain_comparisons(store: TableStore, created_at=None) -> None:
 
 
 def run_insights(store: TableStore, version: int, created_at=None,
-                 comparisons: DataFrame | None = None) -> DataFrame:
-    """Upsert one sentence per comparison (all of them, or the given ones)."""
+                 comparisons: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:
+    """Upsert one sentence per comparison (all of them, or the given ones) and
+    drop those of ``removed`` keys."""
     source = comparisons if comparisons is not None else read(store, COMPARISONS, before=version + 1)
     fresh = insights.with_insight_message(source).select(*MONTH_KEY, "insight_message")
-    merged, touched, _ = merge_by_key(read(store, INSIGHTS, before=version), fresh, MONTH_KEY,
-                                      ["insight_message"], new_stamp=_stamp(created_at))
-    store.publish(INSIGHTS, merged, version, touched=touched)
+    changed = changed_rows(read(store, INSIGHTS, before=version), fresh, MONTH_KEY,
+                           ["insight_message"], new_stamp=_stamp(created_at))
+    upsert(store, INSIGHTS, changed, version, removed)
     return read(store, INSIGHTS)

@@ -15,12 +15,16 @@ Appends leave a partition with many small folders.  Whenever ``FANOUT`` of one
 level have gathered, the next append rewrites them as one folder of the level
 above, so their number grows with the logarithm of the number of appends and
 each row is rewritten only that often.
+
+A table with a key can also be upserted: the version holds only the new and
+changed rows, and readers take each key's newest row.  So changing one key costs
+one row, not a rewrite of its whole partition.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +56,13 @@ def folders_to_merge(entries: list) -> dict[tuple[int, int], tuple[list, int]]:
     return due
 
 
+def newest_rows(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """The row of each key that the greatest version ``v`` wrote."""
+    values = [c for c in columns if c not in key]
+    return (rows.groupBy(*key).agg(F.max_by(F.struct(*values), "v").alias("_row"))
+            .select(*key, "_row.*").select(*columns))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -87,39 +98,52 @@ class TableStore:
             self._manifests[name, version] = [r.asDict() for r in manifest.collect()]
         return self._manifests[name, version]
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None, since: int | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType, before: int | None = None, since: int | None = None,
+             key: list[str] | None = None) -> DataFrame:
         """Rows in force (at the newest version below ``before``), with
         ``year`` and ``month`` as regular columns.  ``schema`` lists the
         stored columns including ``year`` and ``month``.  With ``since``, only
         folders written after that version are read: they hold all rows that
-        came later, and may hold older ones that were rewritten."""
-        return self._folders(name, schema, [e for e in self.in_force(name, before) if since is None or e["data_v"] > since])
+        came later, and may hold older ones that were rewritten.  An upserted table
+        needs its ``key``, which includes ``year`` and ``month``."""
+        parts = [e for e in self.in_force(name, before) if since is None or e["data_v"] > since]
+        folders = Counter((e["year"], e["month"]) for e in parts)
+        several = [e for e in parts if key and folders[e["year"], e["month"]] > 1]
+        if not several:
+            return self._folders(name, schema, parts).drop("v")
+        newest = newest_rows(self._folders(name, schema, several), key, schema.fieldNames())
+        if len(several) == len(parts):
+            return newest
+        return newest.unionByName(self._folders(name, schema, [e for e in parts if e not in several]).drop("v"))
 
     def _folders(self, name: str, schema: T.StructType, parts: list) -> DataFrame:
+        """Rows of some folders, with the version ``v`` that wrote them."""
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).withColumn("v", F.lit(0))
         data = f"{self._table(name)}/data"
         paths = [f"{data}/v={p['data_v']}/year={p['year']}/month={p['month']}" for p in parts]
         full = T.StructType(schema.fields + [T.StructField("v", T.LongType())])
         return (self.spark.read.schema(full).option("basePath", data).parquet(*paths)
-                .select(*schema.fieldNames()))
+                .select(*schema.fieldNames(), "v"))
 
     def publish(self, name: str, rows: DataFrame, version: int, mode: str = "replace",
-                touched: DataFrame | None = None) -> None:
+                touched: DataFrame | None = None, key: list[str] | None = None) -> None:
         """Publish ``rows`` as version ``version``.
 
         ``replace``: the partitions holding ``rows`` (plus any listed in
         ``touched``) afterwards hold exactly ``rows``.  ``append``: ``rows``
-        are added to whatever their partitions already hold.  The previous
+        are added to whatever their partitions already hold.  ``upsert``: as
+        ``append``, but rows replace those of the same ``key``.  The previous
         state is the newest version below ``version``, so a replay of the
         same version gives the same table.  The manifest is metadata (one
         entry per partition), kept on the driver."""
         data = f"{self._table(name)}/data"
         old = self.in_force(name, version)
-        merged = folders_to_merge(old) if mode == "append" else {}
+        merged = folders_to_merge(old) if mode != "replace" else {}
         absorbed = [entry for entries, _ in merged.values() for entry in entries]
         if absorbed:
-            rows = rows.unionByName(self._folders(name, rows.schema, absorbed))
+            both = rows.withColumn("v", F.lit(version)).unionByName(self._folders(name, rows.schema, absorbed))
+            rows = newest_rows(both, key, rows.columns) if mode == "upsert" else both.drop("v")
         # Rebalance by partition: adaptive execution merges small outputs and
         # splits a hot month, so each partition gets a few large files.
         (rows.hint("rebalance", *PARTITIONS)
@@ -130,7 +154,7 @@ class TableStore:
             replaced |= {(r["year"], r["month"]) for r in touched.select(*PARTITIONS).distinct().collect()}
         if not replaced:
             return
-        kept = [e for e in old if e not in absorbed and (mode == "append" or (e["year"], e["month"]) not in replaced)]
+        kept = [e for e in old if e not in absorbed and (mode != "replace" or (e["year"], e["month"]) not in replaced)]
         entries = kept + [{"year": y, "month": m, "data_v": version, "level": merged.get((y, m), ([], 0))[1]}
                           for y, m in sorted(written)]
         (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")

@@ -172,6 +172,8 @@ class SpendTracker:
                            | (F.char_length("merchant_name") > quality.MAX_NAME_CHARS))
                     .select(*schemas.TRANSACTION_COLUMNS, F.lit(quality.TOO_LONG).alias("reason")))
         rejects = quality.rejected_transactions(txns).unionByName(too_long)
+        arrived = rows
+        rows = self._counting(store, accepted.join(too_long.select("seq"), "seq", "left_anti"), rows, version)
         writes = [
             lambda: store.publish(stages.CATEGORISED, stages._utc_partition(rows).select(
                 *stages.CATEGORISED_SCHEMA.fieldNames()), version, mode="append"),
@@ -181,15 +183,14 @@ class SpendTracker:
         if not self.compare:
             _together(*writes)
             self.after_categorising(store, rows, budget_updates, budget_log, version)
-            rows.unpersist()
+            arrived.unpersist()
             return
 
         # 3. durable monthly totals of every categorised key (written
         # alongside the categorised rows and rejects)
-        batch_totals = stages.pending_totals(rows, self.tz)
-        touched_keys = batch_totals.select(*MONTH_KEY)
-        totals_rows, _ = stages.totals_after(stages.read(store, stages.TOTALS, before=version), batch_totals)
-        _together(*writes, lambda: store.publish(stages.TOTALS, totals_rows, version))
+        totals, emptied = self._changed_totals(store, rows, version)
+        touched_keys = totals.select(*MONTH_KEY)
+        _together(*writes, lambda: stages.upsert(store, stages.TOTALS, totals, version, emptied))
 
         # 4. compare touched and released keys with budgets as of arrival
         budgets = self.budgets
@@ -207,10 +208,9 @@ class SpendTracker:
                .dropDuplicates(MONTH_KEY))
         compared = spend.compare_as_of(due, versions, self.as_of).persist()
         stamp = stages._stamp(stamp_value)
-        merged, touched, changed = stages.merge_by_key(stages.read(store, stages.COMPARISONS, before=version),
-                                                       compared, MONTH_KEY, stages.COMPARISON_VALUES,
-                                                       new_stamp=stamp)
-        store.publish(stages.COMPARISONS, merged, version, touched=touched)
+        changed = stages.changed_rows(stages.read(store, stages.COMPARISONS, before=version),
+                                      compared, MONTH_KEY, stages.COMPARISON_VALUES, new_stamp=stamp)
+        stages.upsert(store, stages.COMPARISONS, changed, version, emptied)
 
         # 5. insights of changed keys, and processed marks (append-only id
         # log) for the compared transactions, written side by side
@@ -220,10 +220,19 @@ class SpendTracker:
             waiting = stages.read(store, stages.CATEGORISED, before=version).join(released_pairs, PAIR, "left_semi")
             ids = ids.unionByName(waiting.select("transaction_id"))
         last_seq = all_totals.agg(F.max("last_seq")).first()[0]
-        _together(lambda: stages.run_insights(store, version, stamp_value, comparisons=changed),
+        _together(lambda: stages.run_insights(store, version, stamp_value, comparisons=changed, removed=emptied),
                   lambda: stages.mark_processed(store, ids, version, last_seq))
         compared.unpersist()
-        rows.unpersist()
+        arrived.unpersist()
+
+    def _counting(self, store: TableStore, accepted: DataFrame, rows: DataFrame, version: int) -> DataFrame:
+        """Which of the batch's categorised ``rows`` count: here, all."""
+        return rows
+
+    def _changed_totals(self, store: TableStore, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame | None]:
+        """New totals of the month keys that the batch changes, and the keys it
+        leaves without rows, if there can be any."""
+        return stages.totals_after(stages.read(store, stages.TOTALS, before=version), stages.pending_totals(rows, self.tz)), None
 
     def after_categorising(self, store: TableStore, rows: DataFrame, budget_updates: DataFrame, budget_log: DataFrame,
                            version: int) -> None:
