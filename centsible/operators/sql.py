@@ -12,7 +12,8 @@ AS_OF = "2024-12-31"
 TZ = "UTC"
 
 
-def _views(as_of: str = AS_OF, tz: str = TZ, txn_filter: str = "TRUE", budgets: str = "eff_budget") -> str:
+def _views(as_of: str = AS_OF, tz: str = TZ, txn_filter: str = "TRUE", budgets: str = "eff_budget",
+           counting: str = "") -> str:
     return f"""
 WITH txn AS (
   SELECT * FROM card_txns WHERE {txn_filter} QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
@@ -29,7 +30,7 @@ WITH txn AS (
     (ts AT TIME ZONE '{tz}')::DATE AS day
   FROM txn
 ), accepted AS (
-  SELECT * FROM checked WHERE reason IS NULL
+  SELECT * FROM checked WHERE reason IS NULL {counting}
 ), base_dir AS (
   SELECT merchant_code, category, merchant_name FROM merchant_directory
   QUALIFY row_number() OVER (PARTITION BY merchant_code ORDER BY category DESC, merchant_name DESC) = 1
@@ -470,7 +471,11 @@ FROM categorised""",
 def stream_queries(as_of: str = AS_OF, tz: str = TZ) -> dict[str, str]:
     q = spend_queries(as_of, tz)
     vv = _views(as_of, tz) + _versions()
+    latest = "QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1"
     return {
+        "live_transaction_corrections": _views(as_of, tz, counting=latest) + _versions() + _as_of_arrival(as_of) + f"""
+, flagged AS (SELECT *, CASE WHEN spent_amount > budget THEN 'OVERSPENT' ELSE 'UNDERSPENT' END AS flag FROM c)
+SELECT *, {_message()} AS insight_message FROM flagged""",
         "spend_tracker_stream": q["comparisons_as_of_arrival"],
         "spend_tracker_restart": q["comparisons_as_of_arrival"],
         "live_budget_tracking_stream": q["comparisons_as_of_arrival"],
