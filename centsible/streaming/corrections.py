@@ -9,6 +9,9 @@ rows that are left.  A month without rows loses its comparison and its sentence.
 ``latest_arrivals`` remembers where the row of each id stands.  It is filed by a
 hash of the id, so a small batch reads few of its files.  A batch replayed after
 a crash writes the same rows again, and batches may come in any order.
+
+To restate these tables after directory changes, give ``refile_history`` only the
+counting transactions: among all of them it would take replaced ones for missed.
 """
 
 from __future__ import annotations
