@@ -87,12 +87,16 @@ def read(store: TableStore, name: str, before: int | None = None) -> DataFrame:
     if name != CATEGORISED:
         return store.read(name, SCHEMAS[name], before)
     table = categorised_rows(store, before)
-    marks = store.read(PROCESSED, PROCESSED_SCHEMA, before).groupBy("transaction_id").agg(F.max("up_to_seq").alias("_up_to"))
-    return (table.join(marks, "transaction_id", "left")
+    return (table.join(processed_marks(store, before), "transaction_id", "left")
             .withColumn("processed", F.col("processed") | F.coalesce(F.col("seq") <= F.col("_up_to"), F.lit(False)))
             .select(*CATEGORISED_SCHEMA.fieldNames()))
 
 
+def processed_marks(store: TableStore, before: int | None = None) -> DataFrame:
+    """Up to which arrival ``_up_to`` the rows of each marked id are processed."""
+    return store.read(PROCESSED, PROCESSED_SCHEMA, before).groupBy("transaction_id").agg(F.max("up_to_seq").alias("_up_to"))
+
+
 def categorised_rows(store: TableStore, before: int | None = None, since: int | None = None) -> DataFrame:
     """The categorised table as written, without superseded rows."""
     rows = store.read(CATEGORISED, CATEGORISED_SCHEMA, before, since)
@@ -215,23 +219,23 @@ def mark_processed(store: TableStore, ids: DataFrame, version: int, up_to_seq) -
     """Mark processed every categorised row whose id is in ``ids`` and that has
     arrived by ``up_to_seq``; a row that comes later under the same id is new.
 
-    Marks are appended to a log (cost grows with the ids, not the table);
-    readers of the categorised table apply them, and ``fold_processed`` writes
+    Marks are appended to a log (cost grows with the ids, not the table), which
+    may name an id more than once; readers of the categorised table apply them, and ``fold_processed`` writes
     them into the table itself."""
-    log = ids.select("transaction_id").distinct().select("transaction_id", F.lit(up_to_seq).cast("long").alias("up_to_seq"),
-                                                          F.lit(0).alias("year"), F.lit(0).alias("month"))
+    log = ids.select("transaction_id", F.lit(up_to_seq).cast("long").alias("up_to_seq"), F.lit(0).alias("year"), F.lit(0).alias("month"))
     store.publish(PROCESSED, log, version, mode="append")
 
 
 def fold_processed(store: TableStore, version: int) -> None:
     """Rewrite, in place of their old version, the categorised partitions
     whose rows gained a processed mark."""
-    stored = categorised_rows(store, version)
-    flagged = read(store, CATEGORISED, version)
-    changed = flagged.join(stored.where(~F.col("processed")).select("seq"), "seq", "left_semi") \
-        .where(F.col("processed"))
-    touched = changed.select(*PARTITIONS).distinct()
-    store.publish(CATEGORISED, flagged.join(touched, PARTITIONS, "left_semi"), version, touched=touched)
+    scratch_root(store.spark)
+    unmarked = categorised_rows(store, version).where(~F.col("processed")).select("transaction_id", "seq", *PARTITIONS)
+    touched = (unmarked.join(processed_marks(store, version), "transaction_id").where("seq <= _up_to")
+               .select(*PARTITIONS).distinct().checkpoint())
+    # One row for each stored month.
+    flagged = read(store, CATEGORISED, version).join(F.broadcast(touched), PARTITIONS, "left_semi")
+    store.publish(CATEGORISED, flagged, version, touched=touched)
 
 
 # stage three ----------------------------------------------------------------

@@ -63,6 +63,12 @@ def newest_rows(rows: DataFrame, key: list[str], columns: list[str]) -> DataFram
             .select(*key, "_row.*").select(*columns))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` rebalanced by partition: adaptive execution merges small outputs
+    and splits a hot month, so each partition gets a few large files."""
+    return rows.hint("rebalance", *PARTITIONS)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -119,7 +125,8 @@ class TableStore:
     def _folders(self, name: str, schema: T.StructType, parts: list) -> DataFrame:
         """Rows of some folders, with the version ``v`` that wrote them."""
         if not parts:
-            return self.spark.createDataFrame([], schema).withColumn("v", F.lit(0))
+            # The filter shows Spark that there are no rows, so it plans no join with them.
+            return self.spark.createDataFrame([], schema).withColumn("v", F.lit(0)).where(F.lit(False))
         data = f"{self._table(name)}/data"
         paths = [f"{data}/v={p['data_v']}/year={p['year']}/month={p['month']}" for p in parts]
         full = T.StructType(schema.fields + [T.StructField("v", T.LongType())])
@@ -127,7 +134,7 @@ class TableStore:
                 .select(*schema.fieldNames(), "v"))
 
     def publish(self, name: str, rows: DataFrame, version: int, mode: str = "replace",
-                touched: DataFrame | None = None, key: list[str] | None = None) -> None:
+                touched: DataFrame | None = None, key: list[str] | None = None, gather: bool = True) -> None:
         """Publish ``rows`` as version ``version``.
 
         ``replace``: the partitions holding ``rows`` (plus any listed in
@@ -136,7 +143,10 @@ class TableStore:
         ``append``, but rows replace those of the same ``key``.  The previous
         state is the newest version below ``version``, so a replay of the
         same version gives the same table.  The manifest is metadata (one
-        entry per partition), kept on the driver."""
+        entry per partition), kept on the driver.
+
+        Rows are gathered by partition first; without ``gather`` each task writes
+        those it holds, which suits rows read from this store's own folders."""
         data = f"{self._table(name)}/data"
         old = self.in_force(name, version)
         merged = folders_to_merge(old) if mode != "replace" else {}
@@ -144,9 +154,7 @@ class TableStore:
         if absorbed:
             both = rows.withColumn("v", F.lit(version)).unionByName(self._folders(name, rows.schema, absorbed))
             rows = newest_rows(both, key, rows.columns) if mode == "upsert" else both.drop("v")
-        # Rebalance by partition: adaptive execution merges small outputs and
-        # splits a hot month, so each partition gets a few large files.
-        (rows.hint("rebalance", *PARTITIONS)
+        ((gathered(rows) if gather else rows)
          .write.partitionBy(*PARTITIONS).mode("overwrite").parquet(f"{data}/v={version}"))
         written = self._written_partitions(f"{data}/v={version}", rows.schema)
         replaced = set(written)

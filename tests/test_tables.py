@@ -71,3 +71,10 @@ def test_compare_run_twice_changes_nothing(spark, small):
     stages.run_compare(TableStore(spark, out), m.budgets, jobs.DEFAULT_AS_OF, "UTC")
     assert sorted(stages.read(TableStore(spark, out), stages.COMPARISONS)
                   .select(*first[0].__fields__).collect()) == first
+
+
+def test_tables_without_rows_cost_no_join(spark, tmp_path):
+    marks = TableStore(spark, str(tmp_path)).read(stages.PROCESSED, stages.PROCESSED_SCHEMA).select("transaction_id", "up_to_seq")
+    joined = spark.range(3).withColumn("transaction_id", F.lit("a")).join(marks, "transaction_id", "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.up_to_seq for r in joined.collect()] == [None] * 3
