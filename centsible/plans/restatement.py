@@ -18,7 +18,7 @@ from ..operators import spend
 from ..schemas import MONTH_KEY
 from ..session import scratch_root
 from . import stages
-from .store import PARTITIONS, TableStore
+from .store import PARTITIONS, TableStore, gathered
 
 RESTATED = "directory_restated"
 
@@ -34,22 +34,26 @@ def refile_history(store: TableStore, model: SpendModel, created_at=None) -> Non
     version, _ = store.begin(RESTATED, stages.TABLES)
     stored = stages.read(store, stages.CATEGORISED, before=version)
     entries = model.directory_lookup(model.directory.select("merchant_code", F.col("category").alias("_category"), F.col("merchant_name").alias("_name")))
-    refiled = (stored.join(entries, "merchant_code")
-               .where((F.col("category") != F.col("_category")) | (F.col("merchant_name") != F.col("_name"))).checkpoint())
+    differs = F.coalesce((F.col("category") != F.col("_category")) | (F.col("merchant_name") != F.col("_name")), F.lit(False))
+    listed = stored.join(entries, "merchant_code", "left").withColumn("_refiled", differs)
+    refiled = listed.where("_refiled").drop("_refiled").checkpoint()
     updated = model.directory_lookup(model.tables.directory_updates.select("merchant_code").distinct())
     missed = (model.accepted.join(updated, "merchant_code", "left_semi").join(stored.select("seq"), "seq", "left_anti")
               .select(*model.accepted.columns))
     columns = stages.CATEGORISED_SCHEMA.fieldNames()
-    corrected = (refiled.withColumn("category", F.col("_category")).withColumn("merchant_name", F.col("_name")).where(cat.fits()).select(*columns)
-                 .unionByName(stages._utc_partition(cat.categorise(missed, model.directory, model.directory_lookup)).select(*columns))
-                 .checkpoint())
-    months = refiled.select(*PARTITIONS).unionByName(corrected.select(*PARTITIONS)).distinct()
-    kept = stored.join(months, PARTITIONS, "left_semi").join(refiled.select("seq"), "seq", "left_anti")
-    store.publish(stages.CATEGORISED, kept.select(*columns).unionByName(corrected), version, touched=months)
-
     # Rows that only got another name lose and gain nothing.
-    renamed = refiled.where(F.col("category") == F.col("_category")).select("seq")
-    affected = (spend.with_month_key(refiled.select(*columns).unionByName(corrected).join(renamed, "seq", "left_anti"), model.tz)
+    moved = (F.col("category") != F.col("_category")).alias("_moved")
+    renewed = refiled.select(*[c for c in columns if c not in ("category", "merchant_name")], F.col("_category").alias("category"),
+                             F.col("_name").alias("merchant_name"), moved).where(cat.fits())
+    added = stages._utc_partition(cat.categorise(missed, model.directory, model.directory_lookup)).withColumn("_moved", F.lit(True))
+    corrected = renewed.select(*columns, "_moved").unionByName(added.select(*columns, "_moved")).checkpoint()
+    months = refiled.select(*PARTITIONS).unionByName(corrected.select(*PARTITIONS)).distinct().checkpoint()
+    # One row for each stored month.
+    kept = listed.where(~F.col("_refiled")).join(F.broadcast(months), PARTITIONS, "left_semi")
+    store.publish(stages.CATEGORISED, kept.select(*columns).unionByName(gathered(corrected.select(*columns))), version, touched=months, gather=False)
+
+    lost, gained = refiled.where(moved), corrected.where("_moved")
+    affected = (spend.with_month_key(lost.select("customer_id", "category", "ts").unionByName(gained.select("customer_id", "category", "ts")), model.tz)
                 .select(*MONTH_KEY).distinct().checkpoint())
     rows = spend.with_month_key(stages.categorised_rows(store, before=version + 1), model.tz)
     totals = stages.pending_totals(rows.join(affected, MONTH_KEY, "left_semi"), model.tz).checkpoint()

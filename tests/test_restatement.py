@@ -35,3 +35,13 @@ def test_history_follows_the_directory(spark, odd, tmp_path):
     versions = {name: store.version(name) for name in stages.TABLES}
     assert by_key(jobs.restate_history_for_directory_changes(spark, odd, output=str(tmp_path))) == want
     assert {name: TableStore(spark, str(tmp_path)).version(name) for name in stages.TABLES} == versions
+
+
+def test_rows_in_their_months_are_written_without_a_shuffle(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "2024 AS year", "1 AS month")
+    store.publish("gathered", rows, 1)
+    store.publish("as_held", rows, 1, gather=False)
+    stored = {name: store.read(name, rows.schema) for name in ("gathered", "as_held")}
+    assert len(stored["gathered"].inputFiles()) == 1 and len(stored["as_held"].inputFiles()) == 4
+    assert sorted(r.id for r in stored["as_held"].collect()) == list(range(40))
