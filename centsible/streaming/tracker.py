@@ -161,19 +161,17 @@ class SpendTracker:
         budget_log = read_changelog(store, BUDGET_LOG, version + 1)
 
         # 2. categorise as of arrival, append rows and rejects
-        history = dim.directory_history(self.directory, dir_log)
+        history = dim.directory_history(self.directory, dir_log).persist()
+        entries = history.count()
+
+        def lookup(listed: DataFrame) -> DataFrame:
+            return dim.lookup_side(listed, entries)
         accepted = quality.accepted_transactions(txns)
-        rows = cat.categorise_as_of_arrival(accepted, history).persist()
-        too_long = (accepted.join(history.select("merchant_code", F.col("valid_from").alias("_f"),
-                                                 F.col("valid_to").alias("_t"), "category", "merchant_name"),
-                                  "merchant_code")
-                    .where(dim.in_force(F.col("seq"), F.col("_f"), F.col("_t")))
-                    .where((F.char_length("category") > quality.MAX_NAME_CHARS)
-                           | (F.char_length("merchant_name") > quality.MAX_NAME_CHARS))
-                    .select(*schemas.TRANSACTION_COLUMNS, F.lit(quality.TOO_LONG).alias("reason")))
-        rejects = quality.rejected_transactions(txns).unionByName(too_long)
+        rows = cat.categorise_as_of_arrival(accepted, history, lookup).persist()
+        rejects = quality.rejected_transactions(txns).unionByName(
+            cat.oversized_entry_rejects_as_of_arrival(accepted, history, lookup))
         arrived = rows
-        rows = self._counting(store, accepted.join(too_long.select("seq"), "seq", "left_anti"), rows, version)
+        rows = self._counting(store, cat.arrivals_with_category(txns, history, lookup), rows, version)
         writes = [
             lambda: store.publish(stages.CATEGORISED, stages._utc_partition(rows).select(
                 *stages.CATEGORISED_SCHEMA.fieldNames()), version, mode="append"),
@@ -184,12 +182,13 @@ class SpendTracker:
             _together(*writes)
             self.after_categorising(store, rows, budget_updates, budget_log, version)
             arrived.unpersist()
+            history.unpersist()
             return
 
         # 3. durable monthly totals of every categorised key (written
         # alongside the categorised rows and rejects)
         totals, emptied = self._changed_totals(store, rows, version)
-        touched_keys = totals.select(*MONTH_KEY)
+        totals = totals.persist()
         _together(*writes, lambda: stages.upsert(store, stages.TOTALS, totals, version, emptied))
 
         # 4. compare touched and released keys with budgets as of arrival
@@ -202,10 +201,10 @@ class SpendTracker:
             budget_log = budget_log.unionByName(edits.drop("version"))
         versions = dim.budget_history(budgets, budget_log, with_release=True)
         released_pairs = self._released_pairs(budgets, budget_updates, budget_log)
-        all_totals = stages.read(store, stages.TOTALS, before=version + 1)
-        due = (all_totals.join(touched_keys, MONTH_KEY, "left_semi")
-               .unionByName(all_totals.join(released_pairs, PAIR, "left_semi"))
-               .dropDuplicates(MONTH_KEY))
+        rewritten = totals.select(*MONTH_KEY) if emptied is None else totals.select(*MONTH_KEY).unionByName(emptied.select(*MONTH_KEY))
+        waited = (stages.read(store, stages.TOTALS, before=version).join(released_pairs, PAIR, "left_semi")
+                  .join(rewritten, MONTH_KEY, "left_anti"))
+        due = totals.unionByName(waited.select(*totals.columns))
         compared = spend.compare_as_of(due, versions, self.as_of).persist()
         stamp = stages._stamp(stamp_value)
         changed = stages.changed_rows(stages.read(store, stages.COMPARISONS, before=version),
@@ -217,16 +216,17 @@ class SpendTracker:
         compared_keys = compared.select(*MONTH_KEY)
         ids = spend.with_month_key(rows, self.tz).join(compared_keys, MONTH_KEY, "left_semi").select("transaction_id")
         if not released_pairs.isEmpty():
-            waiting = stages.read(store, stages.CATEGORISED, before=version).join(released_pairs, PAIR, "left_semi")
+            waiting = stages.categorised_rows(store, version).join(released_pairs, PAIR, "left_semi")
             ids = ids.unionByName(waiting.select("transaction_id"))
-        last_seq = all_totals.agg(F.max("last_seq")).first()[0]
+        last_seq = store.read(stages.TOTALS, stages.TOTALS_SCHEMA, version + 1).agg(F.max("last_seq")).first()[0]
         _together(lambda: stages.run_insights(store, version, stamp_value, comparisons=changed, removed=emptied),
                   lambda: stages.mark_processed(store, ids, version, last_seq))
-        compared.unpersist()
-        arrived.unpersist()
+        for used in (compared, totals, arrived, history):
+            used.unpersist()
 
-    def _counting(self, store: TableStore, accepted: DataFrame, rows: DataFrame, version: int) -> DataFrame:
-        """Which of the batch's categorised ``rows`` count: here, all."""
+    def _counting(self, store: TableStore, arrivals: DataFrame, rows: DataFrame, version: int) -> DataFrame:
+        """Which of the batch's categorised ``rows`` count: here, all.  ``arrivals``
+        also holds those whose merchant is not listed."""
         return rows
 
     def _changed_totals(self, store: TableStore, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame | None]:
@@ -243,7 +243,7 @@ class SpendTracker:
         low, high = txns.agg(F.min("seq"), F.max("seq")).first()
         if low is None or version == 1:
             return txns
-        stored = [stages.read(store, name, before=version).select("seq") for name in (stages.CATEGORISED, stages.REJECTS)]
+        stored = [store.read(name, stages.SCHEMAS[name], version).select("seq") for name in (stages.CATEGORISED, stages.REJECTS)]
         return txns.join(stored[0].unionByName(stored[1]).where(F.col("seq").between(low, high)), "seq", "left_anti").select(*txns.columns)
 
     def _edited_budgets(self, store: TableStore, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
@@ -337,7 +337,8 @@ def released_backlog(spark: SparkSession, tables: str, budgets: DataFrame, tz: s
     log = read_changelog(store, BUDGET_LOG, 1 << 62)
     first_budget = (log.groupBy(*PAIR).agg(F.min("seq").alias("released_by"))
                     .join(budgets.select(*PAIR), PAIR, "left_anti"))
-    first_row = (spend.with_month_key(stages.read(store, stages.CATEGORISED), tz)
+    released = dim.lookup_side(first_budget.select(*PAIR), log.count())
+    first_row = (spend.with_month_key(stages.categorised_rows(store).join(released, PAIR, "left_semi"), tz)
                  .groupBy(*MONTH_KEY).agg(F.min("seq").alias("first_seq")))
     return (stages.read(store, stages.COMPARISONS).join(first_row, MONTH_KEY).join(first_budget, PAIR)
             .where(F.col("first_seq") < F.col("released_by"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from centsible import jobs, schemas
 from centsible.model import SpendModel
+from centsible.operators import categorise as cat
+from centsible.operators import dimensions as dim
 from centsible.operators import quality
 from centsible.plans import stages
 from centsible.plans.store import TableStore
@@ -76,3 +78,11 @@ def test_odd_tables_equal_the_batch_replay(spark, odd):
     m.tables.transactions = quality.latest_per_transaction_id(m.accepted)
     want = SpendModel(m.tables, jobs.DEFAULT_AS_OF).comparison_as_of_arrival
     assert sorted(map(str, got.drop("insight_message").collect())) == sorted(map(str, want.select(*COMPARISON_COLUMNS).collect()))
+
+
+def test_oversized_entries_are_looked_up_before_copies_are_removed(spark):
+    given = golden.tables(spark)
+    history = dim.directory_history(given.directory, given.directory_updates)
+    rejects = cat.oversized_entry_rejects_as_of_arrival(quality.accepted_transactions(given.transactions), history, F.broadcast)
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
