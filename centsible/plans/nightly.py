@@ -43,7 +43,9 @@ def run_night(store: TableStore, tables: SpendTables, before_seq: int, run_time,
                        local_date(stages._stamp(run_time), tz), tz)
 
     stages.run_categorise(store, model.tables.transactions, model.directory, version, model.directory_lookup)
-    batch = model.totals.select(*stages.TOTALS_SCHEMA.fieldNames())
+    # The later steps read what the first one stored, instead of categorising again.
+    categorised = stages.categorised_rows(store, version + 1, since=version - 1).where(arrived)
+    batch = stages.pending_totals(categorised, tz)
     stages.upsert(store, stages.TOTALS, stages.totals_after(stages.read(store, stages.TOTALS, before=version), batch), version)
 
     first_budgets = (model.tables.budget_updates.groupBy(*PAIR).agg(F.min("seq").alias("seq")).where(arrived)
@@ -59,7 +61,7 @@ def run_night(store: TableStore, tables: SpendTables, before_seq: int, run_time,
     stages.upsert(store, stages.COMPARISONS, changed, version)
     stages.run_insights(store, version, run_time, comparisons=changed)
 
-    budgeted = model.categorised_lean.join(model.budget_lookup(model.budgets.select(*PAIR)), PAIR, "left_semi")
+    budgeted = categorised.join(model.budget_lookup(model.budgets.select(*PAIR)), PAIR, "left_semi")
     waiting = stages.read(store, stages.CATEGORISED, before=version).join(model.budget_lookup(first_budgets), PAIR, "left_semi")
     stages.mark_processed(store, budgeted.select("transaction_id").unionByName(waiting.select("transaction_id")), version, before_seq - 1)
     store.write_mark(PROGRESS, version, before_seq)

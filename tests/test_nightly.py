@@ -47,3 +47,10 @@ def test_appended_folders_are_merged(spark, tmp_path):
     read = lambda before=None: sorted(r.value for r in store.read("numbers", rows(0).schema, before).collect())
     assert read() == list(range(1, 2 * FANOUT + 5))
     assert read(before=FANOUT + 2) == list(range(1, FANOUT + 2))
+
+
+def test_a_night_categorises_once(spark, tmp_path, monkeypatch):
+    runs, categorise = [], stages.cat.categorise
+    monkeypatch.setattr(stages.cat, "categorise", lambda *given: runs.append(1) or categorise(*given))
+    nightly.run_night(TableStore(spark, str(tmp_path)), golden.tables(spark), *NIGHTS[0])
+    assert len(runs) == 1
