@@ -166,10 +166,12 @@ class SpendTracker:
 
         def lookup(listed: DataFrame) -> DataFrame:
             return dim.lookup_side(listed, entries)
-        accepted = quality.accepted_transactions(txns)
+        accepted = quality.without_copies(txns.where(quality.reject_reason().isNull()), dim.MAX_BROADCAST_ROWS)
         rows = cat.categorise_as_of_arrival(accepted, history, lookup).persist()
         rejects = quality.rejected_transactions(txns).unionByName(
             cat.oversized_entry_rejects_as_of_arrival(accepted, history, lookup))
+        # Several writes run side by side below; none is to categorise again.
+        rows.count()
         arrived = rows
         rows = self._counting(store, cat.arrivals_with_category(txns, history, lookup), rows, version)
         writes = [

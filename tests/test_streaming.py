@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from centsible import schemas
 from centsible.model import SpendModel
+from centsible.operators import quality
 from centsible.schemas import COMPARISON_COLUMNS
 from centsible.streaming import tracker
 
@@ -142,3 +143,12 @@ def test_copies_in_a_later_batch_count_once(spark):
     run(_batch(spark, txns=[5]), 1)
     assert _comparison(spark, root, "00000002", "food").spent_amount == before
     assert tracker.categorised_table(spark, root).count() == 1
+
+
+def test_only_copied_rows_are_compared_whole(spark):
+    """Invented rows: one landed twice, two different ones under one number."""
+    rows = golden.transactions(spark, [ROW[1], ROW[2], ROW[2], ROW[3], (3, *ROW[4][1:])])
+    for most_repeated in (10, 0):
+        assert sorted(quality.without_copies(rows, most_repeated).collect()) == sorted(rows.distinct().collect())
+    once = golden.transactions(spark, [ROW[1], ROW[2], ROW[3]])
+    assert "Exchange" not in quality.without_copies(once, 10)._jdf.queryExecution().executedPlan().toString()
