@@ -246,7 +246,10 @@ class SpendTracker:
         if low is None or version == 1:
             return txns
         stored = [store.read(name, stages.SCHEMAS[name], version).select("seq") for name in (stages.CATEGORISED, stages.REJECTS)]
-        return txns.join(stored[0].unionByName(stored[1]).where(F.col("seq").between(low, high)), "seq", "left_anti").select(*txns.columns)
+        again = stored[0].unionByName(stored[1]).where(F.col("seq").between(low, high))
+        # Batches come mostly in arrival order, so few stored rows lie in this range, or none.
+        known = again.count()
+        return txns.join(dim.lookup_side(again, known), "seq", "left_anti").select(*txns.columns) if known else txns
 
     def _edited_budgets(self, store: TableStore, batch: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """The baseline budgets as the first batch read them, and all edits made

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from centsible import schemas
 from centsible.model import SpendModel
 from centsible.operators import quality
+from centsible.plans.store import TableStore
 from centsible.schemas import COMPARISON_COLUMNS
 from centsible.streaming import tracker
 
@@ -152,3 +153,12 @@ def test_only_copied_rows_are_compared_whole(spark):
         assert sorted(quality.without_copies(rows, most_repeated).collect()) == sorted(rows.distinct().collect())
     once = golden.transactions(spark, [ROW[1], ROW[2], ROW[3]])
     assert "Exchange" not in quality.without_copies(once, 10)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_batches_in_arrival_order_are_not_joined_with_stored_rows(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    run = _handler(spark, root)
+    run(_batch(spark, txns=[1, 2, 3]), 0)
+    later = golden.transactions(spark, [ROW[5], ROW[6]])
+    plan = run._not_stored(TableStore(spark, root), later, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
