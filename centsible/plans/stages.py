@@ -19,7 +19,7 @@ from ..operators import categorise as cat
 from ..operators import dimensions as dim
 from ..operators import insights, quality, spend
 from ..schemas import MONTH_KEY
-from ..session import scratch_root
+from ..session import scratch_root, shuffles_for
 from .store import PARTITIONS, TableStore
 
 CATEGORISED = "categorised_transactions"
@@ -156,9 +156,10 @@ def categorise_arrivals(store: TableStore, txns: DataFrame, directory: DataFrame
     """Stage one over the rows of ``txns`` that arrived since its last run."""
     version, seen = store.begin(CATEGORISED_SEQ, TABLES)
     new = txns if seen is None else txns.where(F.col("seq") > F.lit(seen))
-    last = new.agg(F.max("seq")).first()[0]
+    last, arrived = new.agg(F.max("seq"), F.count(F.lit(1))).first()
     if last is not None:
-        run_categorise(store, new.where(F.col("seq") <= last), directory, version, lookup)
+        with shuffles_for(store.spark, arrived):
+            run_categorise(store, new.where(F.col("seq") <= last), directory, version, lookup)
         store.write_mark(CATEGORISED_SEQ, version, last)
 
 
@@ -192,27 +193,31 @@ def run_compare(store: TableStore, budgets: DataFrame, as_of, tz: str, created_a
     processed; rows without a budget stay unprocessed."""
     version, seen = store.begin(COMPARED_SEQ, TABLES)
     arrived = F.lit(True) if seen is None else F.col("seq") > seen
-    stored = categorised_rows(store)
     rows = categorised_rows(store, since=store.read_mark(f"{COMPARED_SEQ}_categorised")).where(arrived)
     last = rows.agg(F.max("seq")).first()[0]
-    pairs = budgets.select("customer_id", "category")
+    with shuffles_for(store.spark, store.read(CATEGORISED, CATEGORISED_SCHEMA).count()):
+        _compare_arrivals(store, rows, budgets, as_of, tz, created_at, version, seen, seen if last is None else last)
+    store.write_mark(f"{COMPARED_SEQ}_categorised", version, store.version(CATEGORISED))
+    store.write_mark(COMPARED_SEQ, version, seen if last is None else last)
+
 
-    old_comparisons = read(store, COMPARISONS, before=version)
-    gained = totals_after(read(store, TOTALS, before=version), pending_totals(rows, tz))
+def _compare_arrivals(store: TableStore, rows: DataFrame, budgets: DataFrame, as_of, tz: str, created_at, version: int, seen, last) -> None:
+    pairs = budgets.select("customer_id", "category")
+    old_totals, old_comparisons = read(store, TOTALS, before=version), read(store, COMPARISONS, before=version)
+    gained = totals_after(old_totals, pending_totals(rows, tz)).persist()
     upsert(store, TOTALS, gained, version)
-    waited = read(store, TOTALS, before=version + 1).join(old_comparisons.select(*MONTH_KEY), MONTH_KEY, "left_anti").join(gained.select(*MONTH_KEY), MONTH_KEY, "left_anti")
+    waited = old_totals.join(old_comparisons.select(*MONTH_KEY), MONTH_KEY, "left_anti").join(gained.select(*MONTH_KEY), MONTH_KEY, "left_anti")
     due = gained.select(*TOTALS_SCHEMA.fieldNames()).unionByName(waited.select(*TOTALS_SCHEMA.fieldNames()))
     changed = changed_rows(old_comparisons, spend.compare(due, budgets, as_of), MONTH_KEY,
                            COMPARISON_VALUES, new_stamp=_stamp(created_at))
+    gained.unpersist()
     upsert(store, COMPARISONS, changed, version)
 
     released = changed.select("customer_id", "category").distinct().join(old_comparisons.select("customer_id", "category"), ["customer_id", "category"], "left_anti")
     compared = rows.join(pairs, ["customer_id", "category"], "left_semi").select("transaction_id")
     if seen is not None and not released.isEmpty():
-        compared = compared.unionByName(stored.join(released, ["customer_id", "category"], "left_semi").select("transaction_id"))
-    mark_processed(store, compared, version, seen if last is None else last)
-    store.write_mark(f"{COMPARED_SEQ}_categorised", version, store.version(CATEGORISED))
-    store.write_mark(COMPARED_SEQ, version, seen if last is None else last)
+        compared = compared.unionByName(categorised_rows(store).join(released, ["customer_id", "category"], "left_semi").select("transaction_id"))
+    mark_processed(store, compared, version, last)
 
 
 def mark_processed(store: TableStore, ids: DataFrame, version: int, up_to_seq) -> None:
