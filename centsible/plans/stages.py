@@ -248,7 +248,8 @@ def fold_processed(store: TableStore, version: int) -> None:
 def explain_comparisons(store: TableStore, created_at=None) -> None:
     """Stage three over the whole comparison table."""
     version, _ = store.begin(EXPLAINED, TABLES)
-    run_insights(store, version, created_at, comparisons=read(store, COMPARISONS))
+    with shuffles_for(store.spark, store.read(COMPARISONS, COMPARISONS_SCHEMA).count()):
+        run_insights(store, version, created_at, comparisons=read(store, COMPARISONS))
     store.write_mark(EXPLAINED, version, None)
 
 
