@@ -54,14 +54,14 @@ def send_new(store: TableStore, messages: DataFrame, sent_at: str) -> DataFrame:
     under its own number, in place of what it had written."""
     version, _ = store.begin(SENT, [KNOWN, OUTBOX])
     folder = [F.lit(0).alias("year"), F.lit(0).alias("month")]
-    known = store.read(KNOWN, KNOWN_SCHEMA, version)
-    new = (messages.unionByName(known.select(*MESSAGE, (-F.col("times")).alias("times")))
+    store.publish(KNOWN, messages.select("*", *folder), version, touched=store.spark.range(1).select(*folder))
+    known, given = (store.read(KNOWN, KNOWN_SCHEMA, before) for before in (version, version + 1))
+    new = (given.select(*MESSAGE, "times").unionByName(known.select(*MESSAGE, (-F.col("times")).alias("times")))
            .groupBy(*MESSAGE).agg(F.sum("times").alias("times")).where("times > 0")
            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))))
     fields = ["customer_id", "category", "text", F.coalesce("content_id", F.lit("")), F.lit(sent_at)]
     # Each run has a folder of its own, so that its messages can be read alone.
     store.publish(OUTBOX, new.select("record", F.col("customer_id").cast("binary").alias("key"), F.concat(*map(avro_string, fields)).alias("value"),
                                      F.lit(version).alias("year"), F.lit(0).alias("month")), version)
-    store.publish(KNOWN, messages.select("*", *folder), version, touched=store.spark.range(1).select(*folder))
     store.write_mark(SENT, version, None)
     return store.read(OUTBOX, OUTBOX_SCHEMA).where(F.col("year") == version).select("record", "key", "value")

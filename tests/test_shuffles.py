@@ -3,7 +3,8 @@
 import pytest
 
 from centsible import jobs, session
-from centsible.plans import stages
+from centsible.plans import messages, stages
+from centsible.plans.store import TableStore
 
 PARTS = "spark.sql.shuffle.partitions"
 
@@ -17,7 +18,8 @@ def test_parts_grow_with_the_rows_and_are_put_back(spark):
     assert int(spark.conf.get(PARTS)) == own
 
 
-@pytest.mark.parametrize("job, step", [(jobs.compare_budgets, (stages, "changed_rows"))])
+@pytest.mark.parametrize("job, step", [(jobs.compare_budgets, (stages, "changed_rows")), (jobs.generate_customer_insights, (stages, "run_insights")),
+                                       (jobs.publish_customer_messages, (messages, "send_new"))])
 def test_table_jobs_cut_their_shuffles_by_size(spark, small, monkeypatch, job, step):
     monkeypatch.setattr(session, "TASK_ROWS", 20)
     seen, run = [], getattr(*step)
@@ -29,3 +31,9 @@ def test_table_jobs_cut_their_shuffles_by_size(spark, small, monkeypatch, job, s
     monkeypatch.setattr(*step, watched)
     job(spark, small)
     assert seen[0] > 8
+
+
+def test_processed_marks_are_written_where_they_are(spark, tmp_path):
+    ids = spark.range(300).selectExpr("cast(id AS string) AS transaction_id").repartition(3)
+    stages.mark_processed(TableStore(spark, str(tmp_path)), ids, 1, 7)
+    assert len(list(tmp_path.glob(f"{stages.PROCESSED}/data/v=1/*/*/*.parquet"))) == 3
