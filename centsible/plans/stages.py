@@ -228,7 +228,8 @@ def mark_processed(store: TableStore, ids: DataFrame, version: int, up_to_seq) -
     may name an id more than once; readers of the categorised table apply them, and ``fold_processed`` writes
     them into the table itself."""
     log = ids.select("transaction_id", F.lit(up_to_seq).cast("long").alias("up_to_seq"), F.lit(0).alias("year"), F.lit(0).alias("month"))
-    store.publish(PROCESSED, log, version, mode="append")
+    # All marks share one folder, so there is nothing to gather them by.
+    store.publish(PROCESSED, log, version, mode="append", gather=False)
 
 
 def fold_processed(store: TableStore, version: int) -> None:
