@@ -36,6 +36,7 @@ from ..operators import insights, quality, spend
 from ..plans import stages
 from ..plans.store import TableStore
 from ..schemas import MONTH_KEY
+from ..session import shuffles_for
 
 TXN, DIRECTORY_UPDATE, BUDGET_UPDATE = "txn", "directory_update", "budget_update"
 DIRECTORY_LOG = "directory_changelog"
@@ -125,7 +126,9 @@ class SpendTracker:
         version = batch_id + 1
         batch = batch.persist()
         try:
-            self._process(store, batch, version)
+            stored = store.read(stages.CATEGORISED, stages.CATEGORISED_SCHEMA, version)
+            with shuffles_for(spark, batch.count() + stored.count()):
+                self._process(store, batch, version)
         finally:
             batch.unpersist()
         if self.after_batch:
@@ -166,10 +169,11 @@ class SpendTracker:
 
         def lookup(listed: DataFrame) -> DataFrame:
             return dim.lookup_side(listed, entries)
-        accepted = quality.without_copies(txns.where(quality.reject_reason().isNull()), dim.MAX_BROADCAST_ROWS)
+        valid = txns.where(quality.reject_reason().isNull())
+        accepted = quality.without_copies(valid, dim.MAX_BROADCAST_ROWS)
         rows = cat.categorise_as_of_arrival(accepted, history, lookup).persist()
         rejects = quality.rejected_transactions(txns).unionByName(
-            cat.oversized_entry_rejects_as_of_arrival(accepted, history, lookup))
+            cat.oversized_entry_rejects_as_of_arrival(valid, history, lookup).distinct())
         # Several writes run side by side below; none is to categorise again.
         rows.count()
         arrived = rows
@@ -214,9 +218,10 @@ class SpendTracker:
         stages.upsert(store, stages.COMPARISONS, changed, version, emptied)
 
         # 5. insights of changed keys, and processed marks (append-only id
-        # log) for the compared transactions, written side by side
-        compared_keys = compared.select(*MONTH_KEY)
-        ids = spend.with_month_key(rows, self.tz).join(compared_keys, MONTH_KEY, "left_semi").select("transaction_id")
+        # log) for the compared transactions: those whose pair has any budget, as
+        # its first one holds from the start.  Both are written side by side
+        budgeted = budgets.select(*PAIR).unionByName(budget_log.select(*PAIR))
+        ids = rows.join(budgeted, PAIR, "left_semi").select("transaction_id")
         if not released_pairs.isEmpty():
             waiting = stages.categorised_rows(store, version).join(released_pairs, PAIR, "left_semi")
             ids = ids.unionByName(waiting.select("transaction_id"))
