@@ -85,19 +85,22 @@ class OverspendAlerts(tracker.SpendTracker):
                   .withColumn("month", F.month("day")).withColumn("year", F.year("day")).select(*ROW))
 
         versions = dim.budget_history(self.budgets, budget_log, with_release=True)
-        budgeted = versions.select(*PAIR).distinct()
+        budgeted = self.budgets.select(*PAIR).unionByName(budget_log.select(*PAIR)).distinct().withColumn("budgeted", F.lit(True))
+        new = new.join(budgeted, PAIR, "left").persist()
         alerted = store.read(ALERTS, ALERTS_SCHEMA, version).select(*MONTH_KEY)
-        due = new.unionByName(waited).join(budgeted, PAIR, "left_semi").join(alerted, MONTH_KEY, "left_anti")
+        # A released row has had a budget since this batch.
+        due = new.where("budgeted").select(*ROW).unionByName(waited).join(alerted, MONTH_KEY, "left_anti")
         # Waited rows are summed again with the new ones, so their months start from zero.
         earlier = (store.read(SPEND, SPEND_SCHEMA, version).join(new.select(*MONTH_KEY).distinct(), MONTH_KEY, "left_semi")
                    .join(released, PAIR, "left_anti").groupBy(*MONTH_KEY).agg(F.sum("cents").alias("cents")))
         alerts = first_overspent(due, earlier, versions, self.as_of)
 
-        waiting = new.join(budgeted, PAIR, "left_anti").withColumn("year", F.lit(0)).withColumn("month", _bucket())
+        waiting = new.where("budgeted IS NULL").withColumn("year", F.lit(0)).withColumn("month", _bucket())
         added = new.groupBy(*MONTH_KEY).agg(F.sum("cents").alias("cents"))
         tracker._together(*[
             lambda name=name, table=table, schema=schema: store.publish(name, table.select(*schema.fieldNames()), version, mode="append")
             for name, table, schema in ((ALERTS, alerts, ALERTS_SCHEMA), (WAITING, waiting, WAITING_SCHEMA), (SPEND, added, SPEND_SCHEMA))])
+        new.unpersist()
 
 
 def start(spark: SparkSession, inputs: tracker.TrackerInputs, store_root: str, checkpoint: str, as_of, tz: str = "UTC", available_now: bool = True):

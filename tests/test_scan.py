@@ -60,3 +60,15 @@ def test_as_of_lookup_matches_brute_force(spark):
         if live:
             want[seq] = (max(live)[1], payload)
     assert got == want
+
+
+def test_scans_keep_all_digits_beside_nulls(spark):
+    from centsible.operators.scan import as_of_lookup
+
+    rows = [("a", 1, 2 ** 60 + 1), ("a", 2, None), ("b", 3, 2 ** 60 + 3)]
+    df = spark.createDataFrame(rows, "key string, seq long, note long")
+    ran = running_totals(df, ["key"], "seq", "seq", partitions=1)
+    assert sorted(ran.select("key", "seq", "note").collect()) == rows
+    versions = spark.createDataFrame([("a", None, "x"), ("b", 3, None), ("b", 2, "y")], "key string, valid_from long, value string")
+    found = as_of_lookup(df, versions, ["key"], "seq", ["value"], partitions=2)
+    assert sorted(found.select("seq", "note", "value").collect()) == [(1, 2 ** 60 + 1, "x"), (2, None, "x"), (3, 2 ** 60 + 3, None)]
