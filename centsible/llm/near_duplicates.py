@@ -12,22 +12,22 @@ with the bucket's best connected document and with its neighbours in sorted
 order.  Links found this way are joined into groups by connected components.
 Where that leaves a bucket in several groups, as for texts that share a long
 template, an exact search finds every link between these groups: two similar
-documents always share one of the shingles that are rarest among them.  Before
-that, every group is compared with the largest one that has such a shingle too,
-by one document each, so that few pairs of documents are left to compare.
+documents always share one of the shingles that are rarest among them.  Where
+very many share one, they are near copies of one text, and two of them can only
+be similar if both are similar to that text or differ from it in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.components import connected_components
+from ..operators.components import connected_components, with_links
 from ..session import scratch_root
 from .words import by_size, hash_words, mix
 
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 10, 4
 #: Buckets of so many documents are compared fully.
 SMALL_BUCKET = 3
+#: So many documents with one rare shingle are compared with each other.
+SHORT_LIST = 16
 FREQUENCY_BUCKETS = 1 << 16
 #: Shingles in fewer than this share of documents all get the largest weight, so
 #: that a group of near copies this large does not lose weight by its own size.
@@ -177,16 +179,15 @@ def divided_buckets(held: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(largest, "bucket").groupBy("doc", "component").agg(F.max(F.col("component") != F.col("largest")).alias("apart"))
 
 
-def rare_shingles(divided: DataFrame, rows: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+def rare_shingles(texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """``doc, apart, shingle, rest, total, early``: the shingles by which the
-    ``divided`` documents can be found.
+    documents of ``texts`` can be found.
 
     With shingles in one order, rarest first, the weight that two documents
     share is at most what either has from their first common shingle on
     (``rest``).  That shingle so lies in the first ``1 - t`` of the weight of
     both, and in the first ``(1 - t) / (1 + t)`` of the lighter one (``early``),
     for a threshold ``t``."""
-    texts = rows.join(divided, "doc").groupBy("doc", "apart").agg(F.max("text").alias("text")).checkpoint()
     frequency = document_frequencies(texts)[:-1]
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,20 +209,9 @@ def in_groups(found: DataFrame, components: DataFrame) -> DataFrame:
     return found.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
 
-def links_to_largest_groups(found: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` to verify first: for every shingle, each group meets the
-    largest one that has it, and any two groups are compared by one pair."""
-    sizes = found.groupBy("component").agg(F.count_distinct("doc").alias("size"))
-    one = found.groupBy("shingle", "component").agg(F.min_by("doc", F.xxhash64("doc", "shingle")).alias("doc")).join(sizes, "component")
-    largest = one.groupBy("shingle").agg(F.max(F.struct("size", "component", "doc")).alias("largest"))
-    pairs = one.join(largest, "shingle").where(F.col("component") != F.col("largest.component"))
-    chosen = pairs.groupBy("component", "largest.component").agg(F.min(F.struct("doc", F.col("largest.doc").alias("other"))).alias("pair"))
-    return chosen.select(F.greatest("pair.doc", "pair.other").alias("a"), F.least("pair.doc", "pair.other").alias("b")).distinct()
-
-
-def links_between_groups(found: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` to verify, among them every pair of different groups that
-    reaches the threshold and has a document that is ``apart``."""
+def links_by_rare_shingles(found: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of different groups that have a shingle of ``found`` in
+    common and may reach the threshold, if one of them is ``apart``."""
     least = threshold / (1 + threshold) - 1e-6
 
     def meeting(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -230,7 +220,82 @@ def links_between_groups(found: DataFrame, threshold: float) -> DataFrame:
         return (one.alias("one").join(other.alias("other"), reachable)
                 .select(F.greatest("one.doc", "other.doc").alias("a"), F.least("one.doc", "other.doc").alias("b")))
     apart = found.where("apart")
-    return meeting(apart.where("early"), found).unionByName(meeting(apart, found.where("early"))).distinct()
+    return meeting(apart.where("early"), found).unionByName(meeting(apart.where("NOT early"), found.where("early")))
+
+
+def differences(members: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """For ``doc, hub, apart, component, home``: how each document differs from its hub.
+
+    A document lacks some weight of the hub and has some of its own.  With
+    ``s = t / (1 + t)``, two documents reach the threshold ``t`` exactly if their
+    differences have in common at least the sum of both ``distance`` less the
+    hub's ``reach``, where ``distance`` is ``1 - s`` of the weight lacked and ``s``
+    of the own.  A document is similar to the hub itself if its distance is
+    within reach.  So one that is not (``far``) is similar to no other unless
+    they differ from the hub in the same way.
+
+    One row per difference (``change``) that can be the first one in common,
+    with the weight from it on (``rest``), and one without ``change`` per document."""
+    share = threshold / (1 + threshold)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hubs = batch.drop_duplicates("hub")
+            known = dict(zip(hubs["hub"], shingles(hubs["hub_text"].tolist())))
+            for row, (hashes, counts) in zip(batch.itertuples(), shingles(batch["text"].tolist())):
+                hub_hashes, hub_counts = known[row.hub]
+                every = np.union1d(hashes, hub_hashes)
+                more = np.zeros(len(every), np.int64)
+                more[np.searchsorted(every, hashes)] += counts
+                more[np.searchsorted(every, hub_hashes)] -= hub_counts
+                # Own shingles come first: they are rarer than what a document lacks.
+                order = np.argsort(more < 0, kind="stable")
+                order = order[more[order] != 0]
+                own, weights = more[order] > 0, np.abs(more[order]) * idf[frequency_bucket(every[order])].astype(float)
+                reach = (1 - 2 * share) * float(hub_counts @ idf[frequency_bucket(hub_hashes)].astype(float))
+                distance = float(weights @ np.where(own, share, 1 - share))
+                slack = 1e-6 * (reach + distance)
+                far = distance > reach - slack
+                rest = np.cumsum(weights[::-1])[::-1]
+                first = rest >= distance - (reach if far else 0) - slack
+                changes = mix(every[order][first] + own[first]).view(np.int64)
+                yield pd.DataFrame({"doc": row.doc, "hub": row.hub, "apart": row.apart, "component": row.component, "home": row.home,
+                                    "change": pd.array([None, *changes], "Int64"), "rest": [0.0, *rest[first]],
+                                    "distance": distance, "reach": reach, "far": far})
+    hubs = (members.select(F.col("hub").alias("doc")).distinct().join(texts, "doc")
+            .select(F.col("doc").alias("hub"), F.col("text").alias("hub_text")).checkpoint())
+    return members.join(texts.select("doc", "text"), "doc").join(hubs, "hub").mapInPandas(
+        compare, "doc long, hub long, apart boolean, component long, home boolean, change long, rest double, distance double, reach double, far boolean").checkpoint()
+
+
+def links_around_hubs(members: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of different groups that share a hub and may reach the
+    threshold, if one of them is ``apart``.  ``home`` are those in the hub's group."""
+    changed = differences(members, texts, idf, threshold)
+    to_hub = changed.where("change IS NULL AND NOT home AND distance <= reach * (1 + 1e-5)").select("doc", F.col("hub").alias("other"))
+    # Documents similar to the hub are in its group, so one of a pair is far from it.
+    reachable = F.expr("one.hub = other.hub AND one.change = other.change AND one.component <> other.component AND (one.apart OR other.apart) "
+                       "AND (one.doc < other.doc OR NOT other.far) "
+                       "AND least(one.rest, other.rest) >= one.distance + other.distance - one.reach - 1e-5 * (one.distance + one.reach)")
+    between = changed.where("far").alias("one").join(changed.alias("other"), reachable).select("one.doc", F.col("other.doc").alias("other"))
+    return to_hub.unionByName(between).select(F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b"))
+
+
+def links_between_groups(found: DataFrame, links: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` to verify, among them a way to link any two groups with
+    documents that reach the threshold, one of them ``apart``.
+
+    Documents meet by the rare shingles they share.  Where many share one, as
+    near copies of one text do, each is compared with the best connected of them,
+    the hub, and then only with those that differ from the hub in the same way."""
+    known = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("links"))
+    standing = F.struct(F.coalesce("links", F.lit(0)).alias("links"), (-F.col("total")).alias("lightness"), "doc", "component")
+    lists = (found.join(known, "doc", "left").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(standing).alias("hub"))
+             .where("n > 1").select("shingle", "n", F.col("hub.doc").alias("hub"), F.col("hub.component").alias("hub_component")))
+    met = found.join(lists, "shingle").checkpoint()
+    members = met.where(F.col("n") > SHORT_LIST).select("doc", "hub", "apart", "component", F.expr("component = hub_component").alias("home")).distinct()
+    return (links_by_rare_shingles(met.where(F.col("n") <= SHORT_LIST), threshold)
+            .unionByName(links_around_hubs(members, texts, idf, threshold)).distinct())
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], idf: np.ndarray) -> float:
@@ -276,11 +341,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     components = connected_components(links)
     divided = divided_buckets(held, components).checkpoint()
     if not divided.isEmpty():
-        rare = rare_shingles(divided, rows, idf, threshold)
-        for meet in (links_to_largest_groups, links_to_largest_groups, partial(links_between_groups, threshold=threshold)):
-            pairs = meet(in_groups(rare, components))
-            links = links.unionByName(verified(pairs, rows, idf, threshold)).distinct().checkpoint()
-            components = connected_components(links)
+        texts = rows.join(divided, "doc").groupBy("doc", "apart").agg(F.max("text").alias("text")).checkpoint()
+        found = in_groups(rare_shingles(texts, idf, threshold), components)
+        further = verified(links_between_groups(found, links, texts, idf, threshold), texts, idf, threshold).checkpoint()
+        links = links.unionByName(further).distinct().checkpoint()
+        components = with_links(components, further)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     texts = (first.join(components.join(degree, "node"), F.col("doc") == F.col("node"), "left")
              .select("content", F.coalesce("component", "doc").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links")))

@@ -37,3 +37,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, now = now, state(edges)
     return (nodes.join(edges.withColumnRenamed("a", "node"), "node", "left")
             .select("node", F.coalesce("b", "node").alias("component")))
+
+
+def with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after further ``links`` (columns ``a, b``): only the
+    components that these join are worked out again."""
+    def placed(side: str) -> DataFrame:
+        return components.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+    between = (links.join(placed("a"), "a", "left").join(placed("b"), "b", "left")
+               .select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")).where("a <> b").distinct().checkpoint())
+    if between.isEmpty():
+        return components
+    joined = connected_components(between).checkpoint()
+    new = joined.join(components, "node", "left_anti")
+    moved = components.join(joined.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
+    return moved.select("node", F.coalesce("least", "component").alias("component")).unionByName(new).checkpoint()

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from centsible.llm import decontamination, near_duplicates
 
@@ -58,6 +60,29 @@ def test_all_links_in_small_buckets(make_documents):
     assert [got[i] for i in range(900)] == [i // 3 * 3 for i in range(900)]
 
 
+def test_near_copies_meet_only_where_they_differ_alike(spark, corpus):
+    """Copies of one text that are less than 0.8 similar to it: few pairs of
+    them are compared, among them all that are similar to each other."""
+    rng = random.Random(6)
+    origin = sentence(rng, 100)
+    texts = [origin]
+    for _ in range(60):
+        words = list(origin)
+        for at in rng.sample(range(5, 95, 10), 3):
+            words[at] = f"new{rng.randrange(10 ** 6)}"
+        texts += [words, altered(rng, words, 1)]
+    texts = [" ".join(words) for words in texts]
+    idf = np.ones(near_duplicates.FREQUENCY_BUCKETS, np.float32)
+    sets = list(near_duplicates.shingles(texts))
+    similar = {(a, b) for a in range(len(texts)) for b in range(a) if near_duplicates.similarity(sets[a], sets[b], idf) >= 0.8}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    members = rows.selectExpr("doc", "0L AS hub", "true AS apart", "doc AS component", "doc = 0 AS home")
+    near_duplicates.scratch_root(spark)
+    pairs = {(r.a, r.b) for r in near_duplicates.links_around_hubs(members, rows, idf, 0.8).collect()}
+    assert len(similar) >= 50 and similar <= pairs
+    assert len(pairs) < 4 * len(texts)
+
+
 def test_one_of_equal_texts_without_words_stays(spark, make_documents):
     docs = make_documents(["", "one two three", "", "- -", None, "- -", "One two three!", "...", ""])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
